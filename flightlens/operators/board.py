@@ -106,14 +106,16 @@ def _board_rows(
         query, F.col("flight_numbers"), F.col("origin"), F.col("destination"), F.col("airline_primary")))
 
 
-BOARD_ORDER = [
-    F.col("event_time").asc_nulls_last(),
-    F.col("flight_numbers").asc_nulls_last(),
-    F.col("origin").asc_nulls_last(),
-    F.col("destination").asc_nulls_last(),
-    F.col("actual_departure").asc_nulls_last(),
-    F.col("scheduled_departure").asc_nulls_last(),
-]
+def board_order() -> list[Column]:
+    """Earliest hub event first (NULL last), then numbers, route and departure times."""
+    return [
+        F.col("event_time").asc_nulls_last(),
+        F.col("flight_numbers").asc_nulls_last(),
+        F.col("origin").asc_nulls_last(),
+        F.col("destination").asc_nulls_last(),
+        F.col("actual_departure").asc_nulls_last(),
+        F.col("scheduled_departure").asc_nulls_last(),
+    ]
 
 
 def board_filter(
@@ -126,7 +128,7 @@ def board_filter(
     """All physical flights passing the board's filters, earliest hub event first, numbered."""
     board = with_hub_events(collapse_codeshares(flights), hub)
     rows = _board_rows(board, direction, status, query)
-    numbered = number_sorted(rows, BOARD_ORDER)
+    numbered = number_sorted(rows, board_order())
     return numbered.select(
         "position", *PHYSICAL_KEY, "flight_numbers", "airline_primary", "status", "direction",
         "event_time", "label")
@@ -152,5 +154,5 @@ def flight_board(
         *PHYSICAL_KEY, "flight_numbers", primary.alias("primary_number"), partners.alias("partner_numbers"),
         extra.cast("int").alias("extra_count"), "airline_primary", "status", "delay_minutes",
         band.alias("band"), badge.alias("badge"), "direction", "event_time", "label")
-    out = number_small(rows, BOARD_ORDER)
+    out = number_small(rows, board_order())
     return out.select(F.col("position").cast("int"), *[c for c in rows.columns])
