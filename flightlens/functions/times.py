@@ -22,10 +22,12 @@ OFFSET_PATTERN = r"^([+-])([0-9]{1,2})(?::?([0-9]{2}))?$"
 # ISO 8601 date, optionally followed by 'T' or a space and a clock of hours,
 # minutes, seconds and a fraction, then an ignored offset or 'Z'.
 ISO_PATTERN = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[T ]([0-9]{2})(?::([0-9]{2})(?::([0-9]{2})(?:[.,]([0-9]{1,6})[0-9]*)?)?)?)?"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(?:[T ][0-9]{2}(?::[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]{1,6})?)?)?)?"
     r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2}(?::?[0-9]{2}(?:\.[0-9]+)?)?)?)?$"
 )
+# The date and clock part of text of that shape.
+ISO_CLOCK = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9:.,]+)?)"
 
 MICROS_PER_MINUTE = 60_000_000
 
@@ -55,19 +57,11 @@ def local_clock(text: Column) -> Column:
     """Naive local clock (``timestamp_ntz``) from ISO date or date-time text.
 
     Any offset or ``Z`` after the clock is ignored; a date alone is midnight;
-    NULL, empty and malformed text (``junk``, ``2026``, impossible dates) is NULL.
+    NULL, empty and malformed text (``junk``, ``2026``, impossible dates) is
+    NULL. One shape check and one extraction per value.
     """
-    date = F.regexp_extract(text, ISO_PATTERN, 1)
-    hour = F.regexp_extract(text, ISO_PATTERN, 2)
-    minute = F.regexp_extract(text, ISO_PATTERN, 3)
-    second = F.regexp_extract(text, ISO_PATTERN, 4)
-    fraction = F.regexp_extract(text, ISO_PATTERN, 5)
-    pad = lambda c, d: F.when(c == "", F.lit(d)).otherwise(c)
-    clock = F.concat(
-        date, F.lit(" "), pad(hour, "00"), F.lit(":"), pad(minute, "00"), F.lit(":"), pad(second, "00"),
-        F.when(fraction == "", F.lit("")).otherwise(F.concat(F.lit("."), fraction)),
-    )
-    return F.when(date != "", clock.try_cast("timestamp_ntz"))
+    clock = F.translate(F.regexp_extract(text, ISO_CLOCK, 1), "T,", " .")
+    return F.when(text.rlike(ISO_PATTERN), clock.try_cast("timestamp_ntz"))
 
 
 def zone_offset_seconds(zone: Column) -> Column:

@@ -143,11 +143,12 @@ def _missing(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def normalize_flight_records(records: DataFrame, zone_names: list[str]) -> DataFrame:
+def normalize_flight_records(records: DataFrame, zone_names: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed flight rows from raw records: flight number, UTC times and departure delay.
 
     The flight number is the IATA number, else the ICAO one, else ``UNKNOWN``
     (empty text counts as missing). Each block's times use that block's zone.
+    ``keep`` names record columns (such as the poll's times) carried along.
     """
     number = (
         F.when(~_missing(F.col("flight_iata")), F.col("flight_iata"))
@@ -156,7 +157,7 @@ def normalize_flight_records(records: DataFrame, zone_names: list[str]) -> DataF
     )
     staged = _stage_zone(_stage_zone(records, "dep_timezone", "_dep", zone_names), "arr_timezone", "_arr", zone_names)
     rows = staged.select(
-        "poll_id", "position",
+        "poll_id", "position", *keep,
         number.alias("flight_number"),
         F.col("airline_name").alias("airline"),
         F.col("dep_iata").alias("origin"),
@@ -172,7 +173,7 @@ def normalize_flight_records(records: DataFrame, zone_names: list[str]) -> DataF
     return rows.withColumn(
         "delay_minutes", floor_minutes_between(F.col("scheduled_departure"), F.col("actual_departure"))
     ).select(
-        "poll_id", "position", "flight_number", "airline", "origin", "destination", "scheduled_departure",
+        "poll_id", "position", *keep, "flight_number", "airline", "origin", "destination", "scheduled_departure",
         "actual_departure", "scheduled_arrival", "actual_arrival", "aircraft_registration", "aircraft_icao24",
         "status", "delay_minutes", "zone_unresolved")
 

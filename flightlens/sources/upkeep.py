@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from flightlens.functions.numbering import number_sorted
 from flightlens.functions.times import floor_minutes_between
 from flightlens.operators.airports import broadcast_if_small
-from flightlens.session import scratch_path
 from flightlens.sources.tables import FLIGHT_COLUMNS, FLIGHTS_SCHEMA, WEATHER_COLUMNS, WEATHER_SCHEMA
 
 FLIGHT_KEY = ["flight_number", "scheduled_departure"]
@@ -84,6 +83,8 @@ def merge_flights(current: DataFrame, updates: DataFrame, first_new_id: int) ->
         F.min(F.col("_ord")).alias("_ord"),
     ).select(*FLIGHT_KEY, "_first.*", "_last.*", "aircraft_icao24", "_ord")
     rows = merged.select(*FLIGHT_COLUMNS, "_ord").unionByName(unkeyed.select(*FLIGHT_COLUMNS, "_ord"))
+    # Materialize the merge once: the id assignment reads it twice.
+    rows = rows.checkpoint(eager=True)
     with_ids = assign_new_ids(rows, first_new_id)
     # Ids are a pure function of the batch and ``first_new_id``, so a replayed
     # batch reproduces them; a row without departure time that is already
@@ -109,12 +110,6 @@ def next_id(table: DataFrame) -> int:
     return int(top or 0) + 1
 
 
-def records_with_poll(records: DataFrame, normalized: DataFrame) -> DataFrame:
-    """Normalized rows with their poll's times and page offset, keyed by (poll_id, position)."""
-    polls = records.select("poll_id", "position", "landed_at", "polled_at", "page_offset")
-    return normalized.join(polls, ["poll_id", "position"])
-
-
 def new_weather_rows(readings: DataFrame, first_new_id: int) -> DataFrame:
     """Readings of good responses as stored rows.
 
@@ -202,20 +197,30 @@ def with_partition(df: DataFrame, time_col: str) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.to_date(F.col(time_col)))
 
 
-def write_partitioned(df: DataFrame, path: str, time_col: str) -> None:
+def _by_partition(df: DataFrame, time_col: str, spread: int) -> DataFrame:
+    """Rows grouped into tasks by date, each date spread over ``spread`` tasks so a busy day is not one task."""
+    dated = with_partition(df, time_col)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(int(spread)))
+    return dated.repartition(F.col(PARTITION_COLUMN), salt)
+
+
+def write_partitioned(df: DataFrame, path: str, time_col: str, spread: int = 1) -> None:
     """Write a table partitioned by the date of ``time_col`` (NULL dates in their own partition)."""
-    with_partition(df, time_col).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+    _by_partition(df, time_col, spread).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+
 
+def publish_partitions(spark: SparkSession, rows: DataFrame, table_path: str, time_col: str,
+                       spread: int = 1) -> None:
+    """Replace exactly the date partitions present in ``rows`` (dynamic partition overwrite).
 
-def publish_partitions(spark: SparkSession, rows: DataFrame, table_path: str, time_col: str) -> None:
-    """Replace exactly the date partitions present in ``rows``, through a staging copy."""
-    staging = scratch_path(spark, "staging")
-    write_partitioned(rows, staging, time_col)
-    staged = spark.read.parquet(staging)
+    ``rows`` must not read ``table_path`` any more: pass a checkpointed or
+    staged frame, never a lazy plan over the files being replaced.
+    """
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(table_path)
+        _by_partition(rows, time_col, spread).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
+            table_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -105,9 +105,9 @@ def apply_flight_polls(
     fresh = polls.join(applied, "poll_id", "left_anti")
     fd.flight_poll_errors(fresh).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
         tables.path("poll_errors"))
-    records = fd.read_flight_feed(fresh).cache()
-    checked = fd.with_validation(fd.normalize_flight_records(records, zone_names))
-    checked = up.records_with_poll(records, checked).cache()
+    records = fd.read_flight_feed(fresh)
+    normalized = fd.normalize_flight_records(records, zone_names, keep=("landed_at", "polled_at", "page_offset"))
+    checked = fd.with_validation(normalized).cache()
     checked.where(~F.col("valid")).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
         tables.path("flight_rejects"))
     valid = checked.where(F.col("valid"))
@@ -122,6 +122,7 @@ def apply_flight_polls(
     ledger = tables.ledger(spark, "flights")
     high = ledger.agg(F.max("max_id")).first()[0]
     first_new_id = int(high) + 1 if high is not None else up.next_id(tables.flights(spark))
+    # The merge is checkpointed inside, so publishing does not read the files it replaces.
     merged = up.merge_flights(tables.flights_on(spark, touched), updates, first_new_id)
     up.publish_partitions(spark, merged, tables.path("flights"), "scheduled_departure")
     published = tables.flights_on(spark, touched).agg(F.max("id")).first()[0]
@@ -132,5 +133,4 @@ def apply_flight_polls(
     poll_ids.select(F.lit(batch_id).cast("long").alias("batch_id"), F.col("poll_id").cast("long"),
                     F.lit(top).cast("long").alias("max_id")).write.mode("append").parquet(
         tables.path("_ledger/flights"))
-    records.unpersist()
     checked.unpersist()
