@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightlens.functions.numbering import number_sorted
 from flightlens.functions.times import floor_minutes_between
@@ -226,7 +227,9 @@ def publish_partitions(spark: SparkSession, rows: DataFrame, table_path: str, ti
 
 
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+    """Read a date-partitioned table under its schema (an empty table reads as no rows)."""
+    stored = T.StructType(schema.fields + [T.StructField(PARTITION_COLUMN, T.DateType())])
+    return spark.read.schema(stored).parquet(path).select(*[f.name for f in schema.fields])
 
 
 def weather_schema():

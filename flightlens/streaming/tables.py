@@ -54,7 +54,8 @@ class StoredTables:
 
         The filter is on the partition column, so only those folders are read.
         """
-        raw = spark.read.parquet(self.path("flights"))
+        stored_schema = T.StructType(FLIGHTS_SCHEMA.fields + [T.StructField(up.PARTITION_COLUMN, T.DateType())])
+        raw = spark.read.schema(stored_schema).parquet(self.path("flights"))
         part = F.col(up.PARTITION_COLUMN)
         dated = [d for d in dates if d is not None]
         cond = part.isin(*dated) if dated else F.lit(False)
