@@ -414,6 +414,28 @@ SELECT count(*) AS labeled, count(*) FILTER (WHERE is_delayed = 1) AS delayed,
 FROM ({LABEL_DELAYS_SQL})
 """
 
+BOARD_FILTER_SQL = f"""
+WITH e AS ({HUB_EVENTS_SQL}),
+c AS ({_COLLAPSED})
+SELECT row_number() OVER (ORDER BY e.event_time NULLS LAST, c.flight_numbers NULLS LAST, c.origin NULLS LAST,
+                          c.destination NULLS LAST, c.actual_departure NULLS LAST,
+                          c.scheduled_departure NULLS LAST)::INTEGER AS position,
+       c.scheduled_departure, c.actual_departure, c.origin, c.destination, c.flight_numbers, c.airline_primary,
+       c.status, e.direction, e.event_time, e.label
+FROM c JOIN e
+  ON c.scheduled_departure IS NOT DISTINCT FROM e.scheduled_departure
+ AND c.actual_departure IS NOT DISTINCT FROM e.actual_departure
+ AND c.origin IS NOT DISTINCT FROM e.origin AND c.destination IS NOT DISTINCT FROM e.destination
+"""
+
+COMBINE_FEEDS_SQL = f"""
+SELECT r.poll_id, r.position, r.airport_code, r.direction,
+       row_number() OVER (ORDER BY r.polled_at NULLS LAST, t.poll_rank NULLS LAST,
+                          CASE r.direction WHEN 'dep' THEN 0 WHEN 'arr' THEN 1 ELSE 2 END,
+                          r.page_offset NULLS LAST, r.position, r.poll_id) AS arrival_order
+FROM ({READ_FLIGHT_FEED_SQL}) r JOIN tracked_airports t ON r.airport_code = t.code
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "delay_stats": DELAY_STATS_SQL,
     "distinct_physical": DISTINCT_PHYSICAL_SQL,
@@ -456,4 +478,6 @@ REFERENCE_SQL: dict[str, str] = {
     "calendar_features": CALENDAR_FEATURES_SQL,
     "label_delays": LABEL_DELAYS_SQL,
     "training_readiness": TRAINING_READINESS_SQL,
+    "board_filter": BOARD_FILTER_SQL,
+    "combine_feeds": COMBINE_FEEDS_SQL,
 }
