@@ -27,7 +27,8 @@ def upsert_flights(spark: SparkSession, data_dir: str, output_root: str | None =
     responses beside the tables.
     """
     ensure_utc(spark)
-    tables = StoredTables(output_root or scratch_path(spark, "tables")).initialize(spark, data_dir)
+    tables = StoredTables(output_root or scratch_path(spark, "tables")).initialize(
+        spark, data_dir, ("flights", "airports"))
     apply_flight_polls(spark, tables, load_table(spark, data_dir, "flight_polls"), 0, known_zone_names(spark))
     return tables.flights(spark)
 

@@ -75,13 +75,17 @@ class StoredTables:
             return spark.createDataFrame([], LEDGER_SCHEMA)
         return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
-    def initialize(self, spark: SparkSession, data_dir: str) -> "StoredTables":
-        """Copy the stored tables of a data folder into this layout (flights and weather by date)."""
+    def initialize(self, spark: SparkSession, data_dir: str,
+                   names: tuple[str, ...] = ("flights", "weather_snapshots", "airports")) -> "StoredTables":
+        """Copy stored tables of a data folder into this layout (flights and weather by date)."""
         ensure_utc(spark)
-        up.write_partitioned(load_table(spark, data_dir, "flights"), self.path("flights"), "scheduled_departure")
-        up.write_partitioned(load_table(spark, data_dir, "weather_snapshots"), self.path("weather_snapshots"),
-                             "recorded_at")
-        load_table(spark, data_dir, "airports").write.mode("overwrite").parquet(self.path("airports"))
+        if "flights" in names:
+            up.write_partitioned(load_table(spark, data_dir, "flights"), self.path("flights"), "scheduled_departure")
+        if "weather_snapshots" in names:
+            up.write_partitioned(load_table(spark, data_dir, "weather_snapshots"), self.path("weather_snapshots"),
+                                 "recorded_at")
+        if "airports" in names:
+            load_table(spark, data_dir, "airports").write.mode("overwrite").parquet(self.path("airports"))
         return self
 
 
