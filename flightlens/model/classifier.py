@@ -214,8 +214,8 @@ def classification_report(scored_split: DataFrame) -> DataFrame:
         F.count_if((F.col("is_delayed") == a) & (F.col("predicted_class") == p)).alias(f"c{a}{p}")
         for a in (0, 1) for p in (0, 1)
     ])
-    div = lambda a, b: F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
-    c = lambda a, p: F.col(f"c{a}{p}")
+    div = lambda a, b: F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
+    c = lambda a, p: F.col(f"c{a}{p}")
     total = c(0, 0) + c(0, 1) + c(1, 0) + c(1, 1)
     per = {}
     for k in (0, 1):
@@ -226,7 +226,7 @@ def classification_report(scored_split: DataFrame) -> DataFrame:
         f = div(p * 2 * r, p + r)
         per[k] = (p, r, f, tp + fn)
     acc = div(c(0, 0) + c(1, 1), total)
-    w = lambda i: per[0][i] * per[0][3] + per[1][i] * per[1][3]
+    w = lambda i: per[0][i] * per[0][3] + per[1][i] * per[1][3]
     rows = [
         F.struct(F.lit("0").alias("label"), per[0][0].alias("precision"), per[0][1].alias("recall"),
                  per[0][2].alias("f1"), per[0][3].cast("long").alias("support")),

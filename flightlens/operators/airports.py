@@ -73,7 +73,7 @@ def enrich_airports(airports: DataFrame, lookup: DataFrame) -> DataFrame:
     )
     joined = airports.join(broadcast_if_small(fill), airports["code"] == fill["_code"], "left")
     hit = is_stub() & F.col("_code").isNotNull()
-    pick = lambda new, old: F.when(hit, F.col(new)).otherwise(F.col(old))
+    pick = lambda new, old: F.when(hit, F.col(new)).otherwise(F.col(old))
     return joined.select(
         "code",
         pick("_name", "name").alias("name"),

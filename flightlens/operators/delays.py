@@ -84,7 +84,7 @@ def delay_stats(
         "Revisit after more ingestion.",
         F.col("count"),
     )
-    stat = lambda c: F.when(enough, c)
+    stat = lambda c: F.when(enough, c)
     return agg.select(
         F.col("physical_flights_total").cast("long"),
         F.col("physical_flights_with_delay_data").cast("long"),

@@ -53,7 +53,7 @@ def read_flight_feed(polls: DataFrame) -> DataFrame:
         F.col("pagination.offset").alias("page_offset"),
         F.posexplode("data").alias("position", "r"),
     )
-    r = lambda path: F.col(f"r.{path}")
+    r = lambda path: F.col(f"r.{path}")
     return exploded.select(
         "poll_id", F.col("position").cast("int"), "airport_code", "direction", "polled_at", "landed_at",
         F.col("page_offset").cast("int"),

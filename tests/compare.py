@@ -69,7 +69,7 @@ def assert_same(df, con, sql: str) -> None:
     cols, expected = duck_rows(con, sql)
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
     got = spark_rows(df)
-    key = lambda r: tuple((x is None, str(x)) for x in r)
+    key = lambda r: tuple((x is None, str(x)) for x in r)
     got_sorted, exp_sorted = sorted(got, key=key), sorted(expected, key=key)
     assert len(got_sorted) == len(exp_sorted), f"row counts differ: {len(got_sorted)} vs {len(exp_sorted)}"
     for a, b in zip(got_sorted, exp_sorted):
