@@ -1,0 +1,136 @@
+"""Secrets in whole texts: known shapes, and strings whose characters look random.
+
+Every row is scanned where it lies, with built-in functions only; nothing is
+shuffled. Matches are marked in the text with a control character, the text is
+split there, and the lengths of the parts give the positions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ASSIGN = (
+    r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
+)
+ACCESS = r"AKIA[A-Z0-9]+"
+HEX = r"[0-9a-f]+"
+
+#: Span kinds in the order in which spans with one start are listed.
+KINDS = ["assign", "access", "hex", "random_hex", "random_text"]
+
+#: Characters of the sliding window, and bits per character from which it counts as random.
+WINDOW = 24
+ENTROPY = {"random_hex": 3.3, "random_text": 4.0}
+
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}+"
+
+#: Long strings that are no secrets: words, numbers, UUIDs, paths and chained words.
+ALLOWED = (
+    r"^(?:[A-Za-z_-]+|[0-9_-]+"
+    r"|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
+    r"|/?(?:[a-z0-9_-]+/)+[a-z0-9_-]*"
+    r"|[A-Za-z]+(?:[-_][A-Za-z]+)*[-_]?[0-9]{1,4})$"
+)
+
+_MARK = "\u0001"
+_SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
+_STATE = f"struct<at:int,inside:boolean,found:{_SPANS}>"
+
+
+def _spans(text: Column, pattern: str, kind: int, passes) -> Column:
+    """Leftmost non-overlapping matches that pass, as (start, kind, end, value) in code points."""
+    parts = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK, -1)
+
+    def step(state: Column, part: Column) -> Column:
+        end = state["at"] + F.length(part)
+        span = F.struct(state["at"].alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part.alias("value"))
+        return F.struct(
+            end.alias("at"),
+            (~state["inside"]).alias("inside"),
+            F.when(state["inside"] & passes(part), F.concat(state["found"], F.array(span)))
+            .otherwise(state["found"])
+            .alias("found"),
+        )
+
+    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.array().cast(_SPANS).alias("found"))
+    return F.aggregate(parts, start.cast(_STATE), step, lambda state: state["found"])
+
+
+def highest_entropy(value: Column, window: int = WINDOW) -> Column:
+    """The most bits per character of any ``window`` characters of ``value``.
+
+    The window slides one character at a time. Only the counts of the character
+    that enters and the one that leaves change, so the sum of n log2 n is
+    corrected for these two and never computed anew.
+    """
+    chars = F.split(value, "")
+
+    def weight(n: Column) -> Column:
+        return F.when(n > 0, n * F.log2(F.greatest(n, F.lit(1)))).otherwise(F.lit(0.0))
+
+    def count(char: Column, first: Column, last: Column) -> Column:
+        return F.size(F.filter(F.slice(chars, first, last - first + 1), lambda c: c == char)).cast("double")
+
+    def step(state: Column, i: Column) -> Column:
+        first = F.greatest(i - window, F.lit(1))
+        n = count(F.get(chars, i - 1), first, i - 1)
+        grown = state["total"] + weight(n + 1) - weight(n)
+        m = count(F.get(chars, i - window - 1), first, i)
+        total = F.when(i > window, grown + weight(m - 1) - weight(m)).otherwise(grown)
+        bits = F.when(i >= window, F.log2(F.lit(float(window))) - total / window).otherwise(F.lit(0.0))
+        return F.struct(total.alias("total"), F.greatest(state["best"], bits).alias("best"))
+
+    zero = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+    return F.aggregate(F.sequence(F.lit(1), F.length(value)), zero, step, lambda state: state["best"])
+
+
+def _joined(spans: Column) -> Column:
+    names = F.array(*[F.lit(k) for k in KINDS])
+    return F.array_join(
+        F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ","
+    )
+
+
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs`` (``doc_id``, ``text``) with the secrets of its whole text.
+
+    ``base`` holds the spans of the three known shapes, ``random`` those found by
+    entropy that overlap none of them; both are arrays of (start, kind, end, value)
+    with positions in code points and ``kind`` an index into ``KINDS``. A null or
+    empty text has no spans. Repeated rows give repeated results.
+    """
+    clean = F.replace(F.coalesce(F.col("text"), F.lit("")), F.lit(_MARK), F.lit("\u0002"))
+    found = docs.select("doc_id", clean.alias("text")).select(
+        "doc_id",
+        F.concat(
+            _spans(F.col("text"), ASSIGN, 0, lambda m: F.length(F.regexp_extract(m, ASSIGN, 2)) >= 6),
+            _spans(F.col("text"), ACCESS, 1, lambda m: F.length(m) >= 20),
+            # Shorter runs fail anyway and share no characters with longer ones.
+            _spans(F.col("text"), HEX.replace("+", "{24,}"), 2, lambda m: F.lit(True)),
+        ).alias("base"),
+        _spans(F.col("text"), CANDIDATE, 4, lambda m: ~m.rlike(ALLOWED)).alias("candidates"),
+    )
+    free = F.filter(
+        "candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
+    )
+    is_hex = lambda c: c["value"].rlike("^[0-9a-fA-F]+$")
+    random = F.filter(
+        F.transform(free, lambda c: c.withField("kind", F.when(is_hex(c), 3).otherwise(4))),
+        lambda c: highest_entropy(c["value"])
+        >= F.when(c["kind"] == 3, ENTROPY["random_hex"]).otherwise(ENTROPY["random_text"]),
+    )
+    return found.select("doc_id", "base", random.alias("random"))
+
+
+def secret_report(docs: DataFrame) -> DataFrame:
+    """Counts and positions of each document's secrets, without the secrets themselves."""
+    of_kind = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long")
+    return find_secrets(docs).select(
+        "doc_id",
+        of_kind(0).alias("n_assign"),
+        of_kind(1).alias("n_access"),
+        of_kind(2).alias("n_hex"),
+        F.sha2(_joined(F.col("base")), 256).alias("base_sha256"),
+        _joined(F.concat("base", "random")).alias("spans"),
+    )
