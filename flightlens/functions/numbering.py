@@ -40,6 +40,6 @@ def number_sorted(df: DataFrame, order: list[Column], name: str = "position") ->
     ).select("_part", "_offset")
     numbered = fixed.join(F.broadcast(offsets), "_part").withColumn(
         name,
-        (F.col("_offset") + F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33) + 1).cast("int"),
+        F.col("_offset") + F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33) + 1,
     )
     return numbered.drop("_part", "_row", "_offset")

@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing white space of any kind, Unicode spaces included.
-EDGE_SPACE = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
+
+NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 
 def strip_space(c: Column) -> Column:
@@ -20,6 +22,12 @@ def blank_to_null(c: Column) -> Column:
     return F.when(s != "", s)
 
 
+def number_in(c: Column) -> Column:
+    """The text as a double; NULL unless it is written as a finite decimal number."""
+    s = strip_space(c)
+    return F.when(s.rlike(NUMBER), s.try_cast("double"))
+
+
 def search_text(needle: str | None) -> str:
     """The needle of a free-text search: trimmed and upper-cased; empty matches all."""
     return (needle or "").strip().upper()

@@ -20,14 +20,20 @@ from pyspark.sql import functions as F
 OFFSET_PATTERN = r"^([+-])([0-9]{1,2})(?::?([0-9]{2}))?$"
 
 # ISO 8601 date, optionally followed by 'T' or a space and a clock of hours,
-# minutes, seconds and a fraction, then an ignored offset or 'Z'.
+# minutes, seconds and a fraction, then an ignored offset or 'Z'. Dates and clocks
+# without separators are given theirs first.
 ISO_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:[T ][0-9]{2}(?::[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]{1,6})?)?)?)?"
+    r"(?:[T ][0-9]{2}(?::[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]+)?)?)?)?"
     r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2}(?::?[0-9]{2}(?:\.[0-9]+)?)?)?)?$"
 )
-# The date and clock part of text of that shape.
-ISO_CLOCK = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9:.,]+)?)"
+# The date and clock part of text of that shape, to the microsecond.
+ISO_CLOCK = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9:]+(?:[.,][0-9]{1,6})?)?)"
+UNSEPARATED = r"^[0-9]{8}(?:[T ]|$)|^[0-9-]+[T ][0-9]{4}"
+
+# Zone names in use that the JVM knows differently or not at all.
+RENAMED_ZONES = {"ROC": "Asia/Taipei"}
+FIXED_ZONES = {"EST", "MST", "HST"}
 
 MICROS_PER_MINUTE = 60_000_000
 
@@ -47,7 +53,7 @@ def known_zone_names(spark: SparkSession | None = None) -> list[str]:
     jvm = getattr(getattr(spark, "sparkContext", None), "_jvm", None) if spark is not None else None
     if jvm is not None:
         try:
-            names &= set(jvm.java.time.ZoneId.getAvailableZoneIds())
+            names &= set(jvm.java.time.ZoneId.getAvailableZoneIds()) | FIXED_ZONES | set(RENAMED_ZONES)
         except Exception:
             pass
     return sorted(names)
@@ -60,8 +66,12 @@ def local_clock(text: Column) -> Column:
     NULL, empty and malformed text (``junk``, ``2026``, impossible dates) is
     NULL. One shape check and one extraction per value.
     """
-    clock = F.translate(F.regexp_extract(text, ISO_CLOCK, 1), "T,", " .")
-    return F.when(text.rlike(ISO_PATTERN), clock.try_cast("timestamp_ntz"))
+    dated = F.regexp_replace(text, r"^([0-9]{4})([0-9]{2})([0-9]{2})(?=[T ]|$)", "$1-$2-$3")
+    timed = F.regexp_replace(dated, r"^(.{10}[T ][0-9]{2})([0-9]{2})", "$1:$2")
+    separated = F.regexp_replace(timed, r"^(.{10}[T ][0-9]{2}:[0-9]{2})([0-9]{2})", "$1:$2")
+    iso = F.when(text.rlike(UNSEPARATED), separated).otherwise(text)
+    clock = F.translate(F.regexp_extract(iso, ISO_CLOCK, 1), "T,", " .")
+    return F.when(iso.rlike(ISO_PATTERN), clock.try_cast("timestamp_ntz"))
 
 
 def zone_offset_seconds(zone: Column) -> Column:
@@ -85,6 +95,8 @@ def resolve_zone(zone: Column, zone_names: list[str]) -> tuple[Column, Column, C
     The name is tried as written, then the trimmed text as an offset.
     """
     iana = F.when(zone.isin(*zone_names), zone)
+    for old, new in RENAMED_ZONES.items():
+        iana = F.when(zone == old, F.lit(new)).otherwise(iana)
     offset = F.when(iana.isNull(), zone_offset_seconds(zone))
     resolved = iana.isNotNull() | offset.isNotNull()
     return iana, offset, resolved
@@ -109,8 +121,3 @@ def floor_minutes_between(start: Column, end: Column) -> Column:
     """
     micros = F.unix_micros(end) - F.unix_micros(start)
     return F.floor(micros / F.lit(MICROS_PER_MINUTE)).cast("int")
-
-
-def minutes_between(start: Column, end: Column) -> Column:
-    """Unrounded minutes from ``start`` to ``end`` as a double."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(float(MICROS_PER_MINUTE))

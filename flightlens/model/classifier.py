@@ -29,6 +29,7 @@ from flightlens.model.features import (
     CATEGORICAL_FEATURES, CATEGORY_PREFIX, NUMERIC_FEATURES, column_medians, stratified_split, train_categories,
     train_statistics, fill_medians,
 )
+from flightlens.session import in_utc
 
 # Stand-in for a missing category inside the encoder; it sorts before all text.
 NULL_CATEGORY = "\u0000"
@@ -169,7 +170,7 @@ def score_flights(
         F.col("predicted_class").cast("int"),
         F.lit(None).cast("double").alias("predicted_delay_minutes"),
         F.lit(model_version or model.version).alias("model_version"),
-        F.lit(predicted_at).cast("timestamp").alias("predicted_at"),
+        F.lit(in_utc(predicted_at)).cast("timestamp").alias("predicted_at"),
     )
 
 

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.numbering import number_sorted
 from flightlens.operators.codeshares import PHYSICAL_KEY
+from flightlens.operators.delays import DELAYED_AFTER_MINUTES
 from flightlens.operators.weather import WEATHER_TOLERANCE, attach_nearest_weather
 
-# A flight leaving more than this many minutes late counts as delayed.
-DELAYED_AFTER_MINUTES = 15
 
 CALENDAR_FEATURES = ["scheduled_hour", "day_of_week", "is_weekend"]
 WEATHER_FEATURES = ["temperature_c", "wind_speed_ms", "visibility_m", "precipitation_mm"]
@@ -94,18 +93,41 @@ def column_medians(rows: DataFrame, columns: list[str] = NUMERIC_FEATURES, appro
                    accuracy: int = 10_000) -> dict[str, float]:
     """Median of each column's non-NULL values (0.0 when it has none).
 
-    Exact medians interpolate between the two middle values and keep a count
-    per distinct value; the approximate form keeps a bounded sketch whose rank
-    error is at most 1 / ``accuracy`` of the rows.
+    Exact medians interpolate between the two middle values. The approximate form
+    keeps a bounded sketch whose rank error is at most 1 / ``accuracy`` of the rows.
+    The exact one starts from it: only values between two such estimates around
+    the middle are counted one by one, so no task holds all distinct values.
     """
     if approx:
         aggs = [F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(c) for c in columns]
     else:
-        aggs = [F.median(F.col(c).cast("double")).alias(c) for c in columns]
+        aggs = _exact_medians(rows, columns, accuracy)
     row = rows.agg(*aggs).first()
     return {c: (float(row[c]) if row[c] is not None else 0.0) for c in columns}
 
 
+def _exact_medians(rows: DataFrame, columns: list[str], accuracy: int) -> list[F.Column]:
+    near = [0.5 - 2 / accuracy, 0.5 + 2 / accuracy]
+    ends = rows.agg(*[F.percentile_approx(F.col(c).cast("double"), near, accuracy).alias(c) for c in columns]).first()
+    inside = {c: F.col(c).between(*ends[c]) for c in columns if ends[c]}
+    counts = rows.agg(
+        F.lit(0).alias("_"),
+        *[F.count(c).alias(f"n_{c}") for c in inside],
+        *[F.count_if(F.col(c) < ends[c][0]).alias(f"below_{c}") for c in inside],
+        *[F.count_if(where).alias(f"in_{c}") for c, where in inside.items()],
+    ).first()
+    medians = []
+    for c in columns:
+        if c not in inside:
+            medians.append(F.lit(None).cast("double").alias(c))
+            continue
+        n, below, within = counts[f"n_{c}"], counts[f"below_{c}"], counts[f"in_{c}"]
+        middle = [(k - below) / max(within - 1, 1) for k in ((n - 1) // 2, n // 2)]
+        both = F.percentile(F.when(inside[c], F.col(c).cast("double")), middle)
+        medians.append(((both[0] + both[1]) / 2).alias(c))
+    return medians
+
+
 def fill_medians(rows: DataFrame, medians: dict[str, float]) -> DataFrame:
     """Replace NULLs of each numeric column with its median; the columns become doubles."""
     out = rows

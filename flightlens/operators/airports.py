@@ -1,8 +1,6 @@
 """The airport dimension: stubs, enrichment from the public list, registration, directory and routes.
 
-The airport table is a dimension of bounded size; lookups built from the public
-list are bounded by the world's airport count, so joins against them broadcast
-once their measured size allows it (see ``broadcast_if_small``).
+Spark chooses how to join lookups from the sizes it measures.
 """
 
 from __future__ import annotations
@@ -11,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.numbering import number_small
-from flightlens.functions.text import blank_to_null, matches_search, strip_space
+from flightlens.functions.text import blank_to_null, matches_search, number_in
 from flightlens.session import HUB
 from flightlens.sources.tables import AIRPORT_COLUMNS
 
@@ -24,19 +22,6 @@ STUB_RULES = {
 # The hub's seed row: code, name, city, country, latitude, longitude.
 HUB_SEED = ("DOH", "Hamad International Airport", "Doha", "Qatar", 25.2731, 51.6081)
 
-# Largest lookup broadcast to every task; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup for broadcast only when it is measured below ``row_limit`` rows.
-
-    A dimension can outgrow what fits in every executor; past the limit the
-    join falls back to a shuffled hash or sort-merge join.
-    """
-    small = df.limit(row_limit + 1).count() <= row_limit
-    return F.broadcast(df) if small else df
-
 
 def is_stub() -> F.Column:
     """A stub has no name or no latitude yet."""
@@ -68,10 +53,10 @@ def enrich_airports(airports: DataFrame, lookup: DataFrame) -> DataFrame:
         blank_to_null(F.col("name")).alias("_name"),
         blank_to_null(F.col("city")).alias("_city"),
         blank_to_null(F.col("country")).alias("_country"),
-        strip_space(F.col("latitude_deg")).try_cast("double").alias("_lat"),
-        strip_space(F.col("longitude_deg")).try_cast("double").alias("_lon"),
+        number_in(F.col("latitude_deg")).alias("_lat"),
+        number_in(F.col("longitude_deg")).alias("_lon"),
     )
-    joined = airports.join(broadcast_if_small(fill), airports["code"] == fill["_code"], "left")
+    joined = airports.join(fill, airports["code"] == fill["_code"], "left")
     hit = is_stub() & F.col("_code").isNotNull()
     pick = lambda new, old: F.when(hit, F.col(new)).otherwise(F.col(old))
     return joined.select(
@@ -89,7 +74,7 @@ def enrichment_report(airports: DataFrame, lookup: DataFrame) -> DataFrame:
     """Two rows: stubs the lookup can fill ('matched') and those it cannot ('unmatched')."""
     stubs = airports.where(is_stub()).select("code")
     codes = lookup.select(F.col("code").alias("_code")).distinct()
-    marked = stubs.join(broadcast_if_small(codes), stubs["code"] == codes["_code"], "left").select(
+    marked = stubs.join(codes, stubs["code"] == codes["_code"], "left").select(
         "code", F.when(F.col("_code").isNotNull(), F.lit("matched")).otherwise(F.lit("unmatched")).alias("outcome"))
     per_outcome = marked.groupBy("outcome").agg(
         F.count(F.lit(1)).alias("count"), F.sort_array(F.collect_list("code")).alias("codes"))

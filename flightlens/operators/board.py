@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.numbering import number_small, number_sorted
 from flightlens.functions.text import matches_search
-from flightlens.operators.codeshares import PHYSICAL_KEY, collapse_codeshares, physical_flights
+from flightlens.operators.codeshares import PHYSICAL_KEY, collapse_codeshares, newest_first
 from flightlens.session import HUB
 
 # Hub display clock: UTC+3, written with the zone's abbreviation.
@@ -130,7 +130,7 @@ def board_filter(
     rows = _board_rows(board, direction, status, query)
     numbered = number_sorted(rows, board_order())
     return numbered.select(
-        "position", *PHYSICAL_KEY, "flight_numbers", "airline_primary", "status", "direction",
+        F.col("position").cast("int"), *PHYSICAL_KEY, "flight_numbers", "airline_primary", "status", "direction",
         "event_time", "label")
 
 
@@ -142,15 +142,15 @@ def flight_board(
     limit: int = 50,
     hub: str = HUB,
 ) -> DataFrame:
-    """The hub board as shown: the newest ``limit`` physical flights, filtered, by event time.
+    """The hub board as shown: the newest ``limit`` physical flights that pass the filters, by event time.
 
     Each row carries direction, hub-local label, delay badge and codeshare split.
     """
-    newest = physical_flights(flights, limit=limit).drop("position")
-    board = with_hub_events(newest, hub)
+    board = _board_rows(with_hub_events(collapse_codeshares(flights), hub), direction, status, query)
+    newest = board.orderBy(*newest_first()).limit(int(limit))
     band, badge = band_columns(F.col("delay_minutes"), F.col("status"))
     primary, partners, extra = split_columns(F.col("flight_numbers"))
-    rows = _board_rows(board, direction, status, query).select(
+    rows = newest.select(
         *PHYSICAL_KEY, "flight_numbers", primary.alias("primary_number"), partners.alias("partner_numbers"),
         extra.cast("int").alias("extra_count"), "airline_primary", "status", "delay_minutes",
         band.alias("band"), badge.alias("badge"), "direction", "event_time", "label")

@@ -54,6 +54,16 @@ def collapse_codeshares(flights: DataFrame) -> DataFrame:
     )
 
 
+def newest_first() -> list[F.Column]:
+    """Latest scheduled departure first (NULL last), then route and actual departure."""
+    return [
+        F.col("scheduled_departure").desc_nulls_last(),
+        F.col("origin").asc_nulls_last(),
+        F.col("destination").asc_nulls_last(),
+        F.col("actual_departure").asc_nulls_last(),
+    ]
+
+
 def physical_flights(
     flights: DataFrame,
     origin: str | None = None,
@@ -72,14 +82,8 @@ def physical_flights(
         rows = rows.where(F.col("origin") == origin.upper())
     if destination:
         rows = rows.where(F.col("destination") == destination.upper())
-    order = [
-        F.col("scheduled_departure").desc_nulls_last(),
-        F.col("origin").asc_nulls_last(),
-        F.col("destination").asc_nulls_last(),
-        F.col("actual_departure").asc_nulls_last(),
-    ]
-    top = collapse_codeshares(rows).orderBy(*order).limit(int(limit))
-    out = number_small(top, order)
+    top = collapse_codeshares(rows).orderBy(*newest_first()).limit(int(limit))
+    out = number_small(top, newest_first())
     return out.select(
         F.col("position").cast("int"), *PHYSICAL_KEY, "flight_numbers", "num_codeshares",
         *[dst for _, dst in PRIMARY_COLUMNS],
@@ -100,13 +104,14 @@ def physical_flights_coalesced(flights: DataFrame, with_flight_id: bool = False)
     """Physical flights for modelling: per column, the first non-NULL value in flight-number order.
 
     With ``with_flight_id``, also the id of the primary row (lowest flight
-    number, then id), which names the physical flight in predictions.
+    number, then id), which names the physical flight in predictions, and its aircraft.
     """
 
     def first_present(column: str) -> F.Column:
         return F.min_by(F.col(column), F.when(F.col(column).isNotNull(), _primary_order()))
 
-    extra = [F.min_by(F.col("id"), _primary_order()).alias("flight_id")] if with_flight_id else []
+    flight_id = F.min_by(F.col("id"), _primary_order()).alias("flight_id")
+    extra = [flight_id, first_present("aircraft_icao24").alias("aircraft_icao24")] if with_flight_id else []
     return flights.groupBy(*PHYSICAL_KEY).agg(
         first_present("airline").alias("airline_primary"),
         first_present("scheduled_arrival").alias("scheduled_arrival"),
@@ -114,9 +119,3 @@ def physical_flights_coalesced(flights: DataFrame, with_flight_id: bool = False)
         first_present("delay_minutes").alias("delay_minutes"),
         *extra,
     )
-
-
-def primary_flight_ids(flights: DataFrame) -> DataFrame:
-    """Physical key and the id of its primary row (lowest flight number, then id)."""
-    return flights.groupBy(*PHYSICAL_KEY).agg(
-        F.min_by(F.col("id"), _primary_order()).alias("flight_id"))

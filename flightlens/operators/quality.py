@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.operators.airports import broadcast_if_small
+from flightlens.session import in_utc
+
 
 STORED_TABLES = ["airports", "flights", "weather_snapshots", "predictions", "cascade_links"]
 
@@ -42,7 +43,7 @@ def check_keys(airports: DataFrame, flights: DataFrame, weather: DataFrame) -> D
     Foreign-key values are counted per distinct value first, so the anti join
     against the airport codes sees one row per code, not one per flight.
     """
-    codes = broadcast_if_small(airports.select(F.col("code").alias("_code")).where(F.col("_code").isNotNull()))
+    codes = airports.select(F.col("code").alias("_code")).where(F.col("_code").isNotNull())
     unique_rows = flights.where(F.col("flight_number").isNotNull() & F.col("scheduled_departure").isNotNull())
     parts = [
         _key_violations("airports_pk", airports, ["code"]),
@@ -93,7 +94,7 @@ def verify_data(spark: SparkSession, tables: dict[str, DataFrame | None]) -> Dat
 def data_freshness(flights: DataFrame, as_of: datetime, window: timedelta = FRESH_WINDOW) -> DataFrame:
     """Latest fetch time, its age at ``as_of`` in seconds, and whether it is within the window."""
     latest = flights.agg(F.max("fetched_at").alias("latest_fetched_at"))
-    age = (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros(F.col("latest_fetched_at"))) / F.lit(1e6)
+    age = (F.unix_micros(F.lit(in_utc(as_of)).cast("timestamp")) - F.unix_micros(F.col("latest_fetched_at"))) / F.lit(1e6)
     return latest.select(
         "latest_fetched_at",
         age.alias("age_seconds"),

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.operators.delays import round_half_even_ratio
+from flightlens.operators.codeshares import physical_flights_coalesced
+from flightlens.operators.delays import DELAYED_AFTER_MINUTES, PLAUSIBLE_HIGH, round_half_even_ratio
+from flightlens.session import checkpoint_dir
 
 MIN_TURN_MINUTES = 30
 MAX_TURN_MINUTES = 360
@@ -25,10 +27,8 @@ def _route(origin: Column, destination: Column) -> Column:
     return F.concat(F.coalesce(origin, F.lit("None")), F.lit("->"), F.coalesce(destination, F.lit("None")))
 
 
-def cascade_candidates(
-    flights: DataFrame, min_turn: int = MIN_TURN_MINUTES, max_turn: int = MAX_TURN_MINUTES,
-) -> DataFrame:
-    """Every same-aircraft link within the turnaround window; codeshares multiply."""
+def _turnarounds(flights: DataFrame, min_turn: int, max_turn: int) -> DataFrame:
+    """Every same-aircraft link within the turnaround window, with both legs' details and its length in ``_gap``."""
     lo = int(min_turn) * MICROS_PER_MINUTE
     hi = int(max_turn) * MICROS_PER_MINUTE
     width = max(hi - lo, MICROS_PER_MINUTE)
@@ -40,6 +40,7 @@ def cascade_candidates(
         F.col("id").alias("upstream_flight_id"),
         F.col("flight_number").alias("upstream_flight_number"),
         _route(F.col("origin"), F.col("destination")).alias("upstream_route"),
+        F.col("scheduled_departure").alias("upstream_scheduled_departure"),
         F.col("scheduled_arrival").alias("upstream_scheduled_arrival"),
         F.col("delay_minutes").alias("upstream_delay_minutes"),
         arr_us.alias("_arr"),
@@ -66,13 +67,76 @@ def cascade_candidates(
         & (gap >= F.lit(lo)) & (gap <= F.lit(hi))
         & (up["upstream_flight_id"] != down["downstream_flight_id"])
     )
-    pairs = up.join(down, cond, "inner")
-    return pairs.select(
+    return up.join(down, cond, "inner").withColumn("_gap", gap)
+
+
+def cascade_candidates(
+    flights: DataFrame, min_turn: int = MIN_TURN_MINUTES, max_turn: int = MAX_TURN_MINUTES,
+) -> DataFrame:
+    """Every same-aircraft link within the turnaround window; codeshares multiply."""
+    return _turnarounds(flights, min_turn, max_turn).select(
         "aircraft_icao24", "upstream_flight_id", "upstream_flight_number", "upstream_route",
         "upstream_scheduled_arrival", "upstream_delay_minutes", "downstream_flight_id",
         "downstream_flight_number", "downstream_route", "downstream_scheduled_departure",
         "downstream_delay_minutes",
-        round_half_even_ratio(gap, F.lit(MICROS_PER_MINUTE), 1).alias("turnaround_minutes"),
+        round_half_even_ratio(F.col("_gap"), F.lit(MICROS_PER_MINUTE), 1).alias("turnaround_minutes"),
+    )
+
+
+def next_legs(flights: DataFrame, min_turn: int = MIN_TURN_MINUTES, max_turn: int = MAX_TURN_MINUTES) -> DataFrame:
+    """Each physical flight's next leg: the same aircraft's earliest later departure within the turnaround window."""
+    legs = physical_flights_coalesced(flights, with_flight_id=True).select(
+        "*", F.col("flight_id").alias("id"), F.lit(None).cast("string").alias("flight_number"))
+    later = F.col("downstream_scheduled_departure") > F.col("upstream_scheduled_departure")
+    leg = F.struct(
+        F.col("downstream_flight_id").alias("next_id"), "aircraft_icao24",
+        (F.col("_gap") / MICROS_PER_MINUTE).alias("turnaround_minutes"),
+        F.col("downstream_delay_minutes").alias("observed_delay_minutes"))
+    first = F.min_by(leg, F.struct("downstream_scheduled_departure", "downstream_flight_id"))
+    return _turnarounds(legs, min_turn, max_turn).where(later).groupBy(
+        F.col("upstream_flight_id").alias("leg_id")).agg(first.alias("leg")).select("leg_id", "leg.*")
+
+
+def delay_propagation(
+    flights: DataFrame, min_turn: int = MIN_TURN_MINUTES, max_turn: int = MAX_TURN_MINUTES,
+) -> DataFrame:
+    """Every leg that a delayed flight makes late, as its delay passes down the aircraft's legs.
+
+    A turnaround longer than ``min_turn`` absorbs what exceeds it; the chain ends
+    where nothing is left. All chains advance by one leg with each pass.
+    """
+    checkpoint_dir(flights.sparkSession)
+    links = next_legs(flights, min_turn, max_turn).checkpoint()
+    late = F.col("delay_minutes").between(DELAYED_AFTER_MINUTES + 1, PLAUSIBLE_HIGH)
+    front = physical_flights_coalesced(flights, with_flight_id=True).where(late).select(
+        F.col("flight_id").alias("source_flight_id"), F.lit(0).alias("step"), F.col("flight_id").alias("leg_id"),
+        F.col("delay_minutes").alias("source_delay_minutes"), F.col("delay_minutes").cast("double").alias("knock_on_minutes"))
+    steps = []
+    while not steps or not steps[-1].isEmpty():
+        left = F.col("knock_on_minutes") - (F.col("turnaround_minutes") - min_turn)
+        reached = front.join(links, "leg_id").select(
+            "source_flight_id", (F.col("step") + 1).alias("step"), F.col("next_id").alias("affected_flight_id"),
+            "aircraft_icao24", "source_delay_minutes", "turnaround_minutes", left.alias("knock_on_minutes"),
+            "observed_delay_minutes", F.col("leg_id").alias("previous_flight_id"),
+        ).where(F.col("knock_on_minutes") > 0)
+        steps.append(reached.checkpoint())
+        front = steps[-1].select("source_flight_id", "step", F.col("affected_flight_id").alias("leg_id"),
+                                 "source_delay_minutes", "knock_on_minutes")
+    chains = steps[0]
+    for more in steps[1:-1]:
+        chains = chains.unionByName(more)
+    return chains
+
+
+def followed_links(chains: DataFrame) -> DataFrame:
+    """The distinct links of delay chains in the shape of the ``cascade_links`` table, named by their first leg."""
+    return chains.select("previous_flight_id", "aircraft_icao24", "affected_flight_id", "turnaround_minutes").distinct().select(
+        F.col("previous_flight_id").alias("id"),
+        F.lit(None).cast("string").alias("aircraft_registration"),
+        "aircraft_icao24",
+        F.col("previous_flight_id").alias("upstream_flight_id"),
+        F.col("affected_flight_id").alias("downstream_flight_id"),
+        F.col("turnaround_minutes").cast("int").alias("turnaround_minutes"),
     )
 
 

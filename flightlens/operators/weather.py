@@ -28,8 +28,9 @@ def attach_nearest_weather(
     direction: str = "nearest",
     time_col: str = "scheduled_departure",
     airport_col: str = "origin",
+    values: list[str] = WEATHER_VALUES,
 ) -> DataFrame:
-    """Every row of ``flights`` plus ``weather_id`` and the four values of its chosen reading.
+    """Every row of ``flights`` plus ``weather_id`` and the ``values`` of its chosen reading.
 
     ``nearest``: the reading with the smallest absolute gap within the
     tolerance either side (inclusive), ties to the earlier reading, then the
@@ -49,13 +50,16 @@ def attach_nearest_weather(
     t_us = F.unix_micros(F.col(time_col))
     bucket = F.floor(t_us / F.lit(width)).cast("long")
     probes = F.array(bucket - 1, bucket, bucket + 1) if direction == "nearest" else F.array(bucket - 1, bucket)
+    # Flights that can match nothing get scattered buckets, so that they don't all meet in one task.
+    scattered = F.array(-1 - F.pmod(F.xxhash64(*left_cols), F.lit(1024)))
+    usable = F.col(airport_col).isNotNull() & F.col(time_col).isNotNull()
     probing = flights.withColumn("_t", t_us).withColumn(
-        "_bucket", F.explode_outer(F.when(F.col(airport_col).isNotNull() & F.col(time_col).isNotNull(), probes)))
+        "_bucket", F.explode(F.when(usable, probes).otherwise(scattered)))
     readings = weather.where(F.col("airport_code").isNotNull() & F.col("recorded_at").isNotNull()).select(
         F.col("airport_code").alias("_airport"),
         F.unix_micros(F.col("recorded_at")).alias("_r"),
         F.floor(F.unix_micros(F.col("recorded_at")) / F.lit(width)).cast("long").alias("_rbucket"),
-        F.struct(F.col("id").alias("weather_id"), *[F.col(c) for c in WEATHER_VALUES]).alias("_reading"),
+        F.struct(F.col("id").alias("weather_id"), *[F.col(c) for c in values]).alias("_reading"),
         F.col("id").alias("_rid"),
     )
     gap = F.col("_r") - F.col("_t")
@@ -73,7 +77,7 @@ def attach_nearest_weather(
     joined = probing.join(readings, cond, "left")
     picked = joined.groupBy(*left_cols).agg(
         F.min_by(F.col("_reading"), F.when(F.col("_rid").isNotNull(), rank)).alias("_w"))
-    return picked.select(*left_cols, "_w.weather_id", *[F.col(f"_w.{c}").alias(c) for c in WEATHER_VALUES])
+    return picked.select(*left_cols, "_w.weather_id", *[F.col(f"_w.{c}").alias(c) for c in values])
 
 
 def nearest_weather(

@@ -7,7 +7,7 @@ several passes of fitting read them once computed.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +16,12 @@ from flightlens.model import classifier as clf
 from flightlens.model import features as feat
 from flightlens.operators import codeshares as cs
 from flightlens.session import checkpoint_dir, ensure_utc, scratch_path
-from flightlens.sources.tables import load_table
+from flightlens.sources.tables import PREDICTIONS_SCHEMA, load_table, path_exists
+from flightlens.sources.upkeep import next_id
 
 MODEL_VERSION = "delay-logreg-v1"
 # Scores are stamped with a fixed instant unless the caller passes one.
-DEFAULT_PREDICTED_AT = datetime(2026, 6, 1)
+DEFAULT_PREDICTED_AT = datetime(2026, 6, 1, tzinfo=timezone.utc)
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +46,22 @@ def fit_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_flights(spark: SparkSession, data_dir: str, predicted_at: datetime = DEFAULT_PREDICTED_AT,
-                  model_version: str = MODEL_VERSION) -> DataFrame:
+                  model_version: str = MODEL_VERSION, predictions: str | None = None) -> DataFrame:
+    """Score all flights with a known delay and append the scores to the ``predictions`` table."""
     rows, model, _ = _fitted(spark, data_dir, model_version)
-    return clf.score_flights(model, rows, predicted_at, model_version)
+    scores = clf.score_flights(model, rows, predicted_at, model_version).checkpoint()
+    append_predictions(scores, predictions or scratch_path(spark, "predictions"))
+    return scores
+
+
+def append_predictions(scores: DataFrame, path: str) -> None:
+    """Append scores to a predictions table; a new id is the flight's, moved past all stored ones."""
+    spark, first = scores.sparkSession, 1
+    if path_exists(spark, path):
+        first = next_id(spark.read.schema(PREDICTIONS_SCHEMA).parquet(path))
+    lowest = F.lit(scores.agg(F.min("flight_id")).first()[0]).cast("long")
+    rows = scores.withColumn("id", F.col("flight_id") - lowest + first)
+    rows.select(*PREDICTIONS_SCHEMA.fieldNames()).write.mode("append").parquet(path)
 
 
 def _scored_split(spark: SparkSession, data_dir: str) -> DataFrame:

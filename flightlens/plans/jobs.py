@@ -1,12 +1,15 @@
 """Named jobs over a data folder of stored tables.
 
-Each job reads only the tables it needs (pruned to the columns it uses) and
-returns a lazy DataFrame; nothing is computed until the caller acts on it.
+Each job reads only the tables it needs, pruned to the columns it uses. Jobs that
+only read return a lazy DataFrame, except that numbering a large result and
+learning feature statistics run Spark jobs at the call. Jobs that keep a table
+write it under ``output_root``, by default a new folder under the shared
+checkpoint folder, and return what they wrote.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +20,15 @@ from flightlens.operators import airports as ap
 from flightlens.operators import board as bd
 from flightlens.operators import codeshares as cs
 from flightlens.operators import delays as dl
+from flightlens.operators import forecast as fc
 from flightlens.operators import listings as ls
 from flightlens.operators import quality as qa
 from flightlens.operators import rotations as rt
 from flightlens.operators import weather as wx
-from flightlens.session import HUB, ensure_utc
+from flightlens.session import HUB, checkpoint_dir, ensure_utc, scratch_path
 from flightlens.sources import feeds as fd
 from flightlens.sources.reference import airport_lookup
-from flightlens.sources.tables import load_or_empty, load_table, table_exists
+from flightlens.sources.tables import load_table, table_path
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +36,11 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return load_table(spark, data_dir, name)
 
 
+def _written(df: DataFrame, root: str, name: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(f"{root}/{name}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{root}/{name}")
+
+
 # Airports
 
 def read_airport_reference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +56,12 @@ def enrichment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ap.enrichment_report(_t(spark, data_dir, "airports"), read_airport_reference(spark, data_dir))
 
 
-def enrich_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ap.enrich_airports(_t(spark, data_dir, "airports"), read_airport_reference(spark, data_dir))
+def enrich_airports(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write the airports with their stubs filled in, and ``enrichment_report`` on which were matched."""
+    root = output_root or scratch_path(spark, "tables")
+    airports, lookup = _t(spark, data_dir, "airports"), read_airport_reference(spark, data_dir)
+    _written(ap.enrichment_report(airports, lookup), root, "enrichment_report")
+    return _written(ap.enrich_airports(airports, lookup), root, "airports")
 
 
 def hub_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +80,11 @@ def airport_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ap.airport_coverage(_t(spark, data_dir, "airports"))
 
 
-def register_airports(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
-    return ap.register_airports(_t(spark, data_dir, "airports"), _t(spark, data_dir, "flights"), hub)
+def register_airports(spark: SparkSession, data_dir: str, hub: str = HUB,
+                      output_root: str | None = None) -> DataFrame:
+    """Write the airports with a stub for every code that only the flights know."""
+    registered = ap.register_airports(_t(spark, data_dir, "airports"), _t(spark, data_dir, "flights"), hub)
+    return _written(registered, output_root or scratch_path(spark, "tables"), "airports")
 
 
 # Data checks
@@ -76,7 +92,7 @@ def register_airports(spark: SparkSession, data_dir: str, hub: str = HUB) -> Dat
 def _stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame | None]:
     ensure_utc(spark)
     return {
-        name: (load_table(spark, data_dir, name) if table_exists(data_dir, name) else None)
+        name: (load_table(spark, data_dir, name) if table_path(spark, data_dir, name) else None)
         for name in qa.STORED_TABLES
     }
 
@@ -99,8 +115,8 @@ def data_freshness(spark: SparkSession, data_dir: str, as_of: datetime | None =
     """Freshness at ``as_of``; by default the instant of the last fetch plus one hour."""
     flights = _t(spark, data_dir, "flights")
     if as_of is None:
-        latest = flights.agg(F.max("fetched_at")).first()[0]
-        as_of = (latest or datetime(1970, 1, 1)) + timedelta(hours=1)
+        latest = flights.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
+        as_of = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=latest or 0, hours=1)
     return qa.data_freshness(flights, as_of, window)
 
 
@@ -149,6 +165,14 @@ def delay_stats(spark: SparkSession, data_dir: str, lo: int = dl.PLAUSIBLE_LOW,
     return dl.delay_stats(_t(spark, data_dir, "flights"), lo, hi, min_rows)
 
 
+def delay_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dl.delay_by_weather(_t(spark, data_dir, "flights"), _t(spark, data_dir, "weather_snapshots"))
+
+
+def delay_by_airline_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dl.delay_by_airline_route(_t(spark, data_dir, "flights"))
+
+
 def departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return dl.departure_delay(_t(spark, data_dir, "flights"))
 
@@ -214,8 +238,12 @@ def normalize_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.normalize_flight_records(read_flight_feed(spark, data_dir), known_zone_names(spark))
 
 
-def validate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fd.validate_flights(normalize_flight_records(spark, data_dir))
+def validate_flights(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write normalized rows to ``checked_flights``, valid ones and rejects with reasons in folders of their own."""
+    path = f"{output_root or scratch_path(spark, 'tables')}/checked_flights"
+    checked = fd.with_validation(normalize_flight_records(spark, data_dir))
+    checked.write.mode("overwrite").partitionBy("valid").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select("poll_id", "position", "valid", "reasons")
 
 
 def combine_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,6 +285,19 @@ def cascade_diagnostic(spark: SparkSession, data_dir: str, min_turn: int = rt.MI
     return rt.cascade_diagnostic(_t(spark, data_dir, "flights"), min_turn, max_turn)
 
 
+def delay_propagation(spark: SparkSession, data_dir: str, created_at: datetime = datetime(2026, 6, 1, tzinfo=timezone.utc),
+                      output_root: str | None = None) -> DataFrame:
+    """Trace delays down each aircraft's legs; writes the links followed to ``cascade_links``."""
+    chains = rt.delay_propagation(_t(spark, data_dir, "flights"))
+    links = rt.followed_links(chains).withColumn("created_at", F.lit(created_at).cast("timestamp"))
+    _written(links, output_root or scratch_path(spark, "tables"), "cascade_links")
+    return chains.drop("previous_flight_id")
+
+
+def forecast_delays(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+    return fc.forecast_delays(_t(spark, data_dir, "flights"), horizon)
+
+
 # Classifier features
 
 def _coalesced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,23 +320,30 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.training_rows(_coalesced(spark, data_dir), _t(spark, data_dir, "weather_snapshots"))
 
 
+def _stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows, computed once for all the statistics that are taken from them."""
+    rows = training_rows(spark, data_dir)
+    checkpoint_dir(spark)
+    return rows.checkpoint()
+
+
 def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.impute_medians(training_rows(spark, data_dir))
+    return feat.impute_medians(_stored_rows(spark, data_dir)).drop("airline_primary")
 
 
 def impute_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.impute_medians(training_rows(spark, data_dir), approx=True)
+    return feat.impute_medians(_stored_rows(spark, data_dir), approx=True).drop("airline_primary")
 
 
 def stratified_split(spark: SparkSession, data_dir: str, share: float = feat.TEST_SHARE,
                      seed: int = feat.SPLIT_SEED) -> DataFrame:
-    return feat.stratified_split(training_rows(spark, data_dir), share, seed).select(
+    return feat.stratified_split(_stored_rows(spark, data_dir), share, seed).select(
         *cs.PHYSICAL_KEY, "is_delayed", "split")
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.one_hot_features(feat.stratified_split(training_rows(spark, data_dir)))
+    return feat.one_hot_features(feat.stratified_split(_stored_rows(spark, data_dir)))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.standardize_features(feat.stratified_split(impute_medians(spark, data_dir)))
+    return feat.standardize_features(feat.stratified_split(feat.impute_medians(_stored_rows(spark, data_dir))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,11 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def in_utc(instant: datetime) -> datetime:
+    """The instant with its zone; one given without a zone is read as UTC, not in the driver's zone."""
+    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.numbering import number_sorted
 from flightlens.functions.times import floor_minutes_between, local_clock, local_to_utc, resolve_zone
-from flightlens.operators.airports import broadcast_if_small
 
 RECORD_COLUMNS = [
     "poll_id", "position", "airport_code", "direction", "polled_at", "landed_at", "page_offset",
@@ -86,10 +85,9 @@ def combine_feeds(records: DataFrame, tracked: DataFrame) -> DataFrame:
     """Records of tracked airports in the order that decides merge winners.
 
     Order: poll time, the airport's polling rank, departures before arrivals,
-    page offset, position, poll id. The tracked list is a small dimension, so
-    filtering and ranking it is a broadcast join; numbering is parallel.
+    page offset, position, poll id. Numbering is parallel.
     """
-    ranks = broadcast_if_small(tracked.select(F.col("code").alias("_code"), "poll_rank"))
+    ranks = tracked.select(F.col("code").alias("_code"), "poll_rank")
     kept = records.join(ranks, records["airport_code"] == ranks["_code"], "inner").drop("_code")
     order = [
         F.col("polled_at").asc_nulls_last(), F.col("poll_rank").asc_nulls_last(),
@@ -99,7 +97,7 @@ def combine_feeds(records: DataFrame, tracked: DataFrame) -> DataFrame:
     numbered = number_sorted(kept.select("poll_id", "position", "airport_code", "direction", "polled_at",
                                          "poll_rank", "page_offset"), order, name="arrival_order")
     return numbered.select("poll_id", "position", "airport_code", "direction",
-                           F.col("arrival_order").cast("long"))
+                           "arrival_order")
 
 
 def _stage_zone(df: DataFrame, zone: str, prefix: str, zone_names: list[str]) -> DataFrame:

@@ -7,8 +7,6 @@ filter pushdown reach the file reader.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -79,30 +77,21 @@ CASCADE_LINKS_SCHEMA = T.StructType([
 ])
 
 _ERROR = T.StructType([T.StructField("code", T.StringType()), T.StructField("message", T.StringType())])
-_PAGINATION = T.StructType([
-    T.StructField("limit", T.IntegerType()),
-    T.StructField("offset", T.IntegerType()),
-    T.StructField("count", T.IntegerType()),
-    T.StructField("total", T.IntegerType()),
-])
+_PAGINATION = T.StructType([T.StructField("offset", T.IntegerType())])
 _ENDPOINT = T.StructType([
     T.StructField(n, T.StringType())
-    for n in ["airport", "iata", "timezone", "terminal", "gate", "scheduled", "estimated", "actual"]
+    for n in ["iata", "timezone", "scheduled", "actual"]
 ])
 _RECORD = T.StructType([
-    T.StructField("flight_date", T.StringType()),
     T.StructField("flight_status", T.StringType()),
     T.StructField("departure", _ENDPOINT),
     T.StructField("arrival", _ENDPOINT),
-    T.StructField("airline", T.StructType([T.StructField(n, T.StringType()) for n in ["name", "iata", "icao"]])),
-    T.StructField("flight", T.StructType(
-        [T.StructField(n, T.StringType()) for n in ["number", "iata", "icao"]]
-        + [T.StructField("codeshared", T.StructType([
-            T.StructField(n, T.StringType())
-            for n in ["airline_name", "airline_iata", "flight_number", "flight_iata"]]))])),
-    T.StructField("aircraft", T.StructType([T.StructField(n, T.StringType()) for n in ["registration", "iata", "icao24"]])),
+    T.StructField("airline", T.StructType([T.StructField("name", T.StringType())])),
+    T.StructField("flight", T.StructType([T.StructField(n, T.StringType()) for n in ["iata", "icao"]])),
+    T.StructField("aircraft", T.StructType([T.StructField(n, T.StringType()) for n in ["registration", "icao24"]])),
 ])
 
+# Poll responses carry more fields; only these are read from the files.
 FLIGHT_POLLS_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()),
     T.StructField("airport_code", T.StringType()),
@@ -164,33 +153,23 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of a table in a data folder: ``<dir>/<name>.parquet``, else ``<dir>/<name>``."""
-    candidate = os.path.join(data_dir, f"{name}.parquet")
-    if "://" in data_dir or os.path.exists(candidate):
-        return candidate
-    return os.path.join(data_dir, name)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store Spark reads the path from."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
-def table_exists(data_dir: str, name: str) -> bool:
-    if "://" in data_dir:
-        return True
-    return os.path.exists(os.path.join(data_dir, f"{name}.parquet")) or os.path.exists(
-        os.path.join(data_dir, name))
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Location of a table in a data folder: ``<dir>/<name>.parquet``, else ``<dir>/<name>``, else None."""
+    plain = f"{data_dir.rstrip('/')}/{name}"
+    return next((path for path in (f"{plain}.parquet", plain) if path_exists(spark, path)), None)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of a data folder under its declared schema."""
     ensure_utc(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
-
-
-def load_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table, or an empty frame of its schema when the folder lacks it."""
-    if table_exists(data_dir, name):
-        return load_table(spark, data_dir, name)
-    return empty_table(spark, name)
+    path = table_path(spark, data_dir, name)
+    if path is None:
+        raise FileNotFoundError(f"no table {name} in {data_dir}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -9,7 +9,7 @@ files being replaced.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from flightlens.functions.numbering import number_sorted
 from flightlens.functions.times import floor_minutes_between
-from flightlens.operators.airports import broadcast_if_small
-from flightlens.sources.tables import FLIGHT_COLUMNS, FLIGHTS_SCHEMA, WEATHER_COLUMNS, WEATHER_SCHEMA
+from flightlens.session import checkpoint_dir
+from flightlens.sources.tables import FLIGHT_COLUMNS, FLIGHTS_SCHEMA, WEATHER_COLUMNS
 
 FLIGHT_KEY = ["flight_number", "scheduled_departure"]
 # On a key already stored: these keep their first value, even NULL ...
@@ -31,22 +31,12 @@ TAKE_LAST_PRESENT = ["aircraft_icao24"]
 FLIGHT_TIME_COLUMNS = ["scheduled_departure", "actual_departure", "scheduled_arrival", "actual_arrival", "fetched_at"]
 PARTITION_COLUMN = "part_date"
 # Stored times before this instant were written as station-local clocks labelled UTC.
-LOCAL_CLOCK_BEFORE = datetime(2026, 2, 9)
+LOCAL_CLOCK_BEFORE = datetime(2026, 2, 9, tzinfo=timezone.utc)
 
 
 def apply_order() -> Column:
     """Order in which feed records apply: landing time, poll, page offset, position in the page."""
-    return F.struct(
-        F.lit(1).alias("src"), F.col("landed_at").alias("landed_at"), F.col("poll_id").alias("poll_id"),
-        F.col("page_offset").alias("page_offset"), F.col("position").alias("position"))
-
-
-def _stored_order() -> Column:
-    """Stored rows come before every record of a batch."""
-    return F.struct(
-        F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("landed_at"),
-        F.lit(None).cast("long").alias("poll_id"), F.lit(None).cast("int").alias("page_offset"),
-        F.lit(None).cast("int").alias("position"))
+    return F.struct("landed_at", "poll_id", "page_offset", "position")
 
 
 def flight_updates(normalized_valid: DataFrame) -> DataFrame:
@@ -66,43 +56,45 @@ def flight_updates(normalized_valid: DataFrame) -> DataFrame:
 def merge_flights(current: DataFrame, updates: DataFrame, first_new_id: int) -> DataFrame:
     """Fold a batch of updates into the stored rows by ``(flight_number, scheduled_departure)``.
 
-    One grouped aggregate over stored rows plus updates, ordered by apply
-    order with stored rows first: ``min_by`` keeps first values, ``max_by``
-    takes last values. A NULL departure time never matches, so those rows
-    pass through and each such update adds a row. New rows get ids from
-    ``first_new_id`` upward in apply order.
+    The updates of one key become a single change first. It then changes every
+    stored row of that key, or adds a row where there is none. A NULL departure
+    time never matches, so each such update adds a row. New rows get ids from
+    ``first_new_id`` upward in apply order. ``updates`` is read twice.
     """
-    stored = current.select(*FLIGHT_COLUMNS, _stored_order().alias("_ord"))
-    both = stored.unionByName(updates.select(*FLIGHT_COLUMNS, "_ord"))
-    keyed = both.where(F.col("scheduled_departure").isNotNull())
-    unkeyed = both.where(F.col("scheduled_departure").isNull())
-    merged = keyed.groupBy(*FLIGHT_KEY).agg(
-        F.min_by(F.struct(*KEEP_FIRST), F.col("_ord")).alias("_first"),
-        F.max_by(F.struct(*TAKE_LAST), F.col("_ord")).alias("_last"),
-        F.max_by(F.col("aircraft_icao24"), F.when(F.col("aircraft_icao24").isNotNull(), F.col("_ord")))
-        .alias("aircraft_icao24"),
-        F.min(F.col("_ord")).alias("_ord"),
-    ).select(*FLIGHT_KEY, "_first.*", "_last.*", "aircraft_icao24", "_ord")
-    rows = merged.select(*FLIGHT_COLUMNS, "_ord").unionByName(unkeyed.select(*FLIGHT_COLUMNS, "_ord"))
-    # Materialize the merge once: the id assignment reads it twice.
-    rows = rows.checkpoint(eager=True)
-    with_ids = assign_new_ids(rows, first_new_id)
-    # Ids are a pure function of the batch and ``first_new_id``, so a replayed
-    # batch reproduces them; a row without departure time that is already
-    # stored under its id is then not added twice.
-    keyed_out = with_ids.where(F.col("scheduled_departure").isNotNull())
-    unkeyed_out = with_ids.where(F.col("scheduled_departure").isNull()).dropDuplicates(["id"])
-    return keyed_out.unionByName(unkeyed_out).select(*FLIGHT_COLUMNS)
-
-
-def assign_new_ids(rows: DataFrame, first_new_id: int) -> DataFrame:
-    """Give rows without an id consecutive ids from ``first_new_id`` in ``_ord`` order (parallel numbering)."""
-    have = rows.where(F.col("id").isNotNull())
-    need = rows.where(F.col("id").isNull())
+    checkpoint_dir(current.sparkSession)
+    first = [c for c in KEEP_FIRST if c != "id"]
+    present = F.when(F.col("aircraft_icao24").isNotNull(), F.col("_ord"))
+    changes = (
+        updates.where(F.col("scheduled_departure").isNotNull())
+        .groupBy(*FLIGHT_KEY)
+        .agg(
+            F.min_by(F.struct(*first), F.col("_ord")).alias("_first"),
+            F.max_by(F.struct(*TAKE_LAST), F.col("_ord")).alias("_last"),
+            F.max_by(F.col("aircraft_icao24"), present).alias("aircraft_icao24"),
+            F.min("_ord").alias("_ord"),
+        )
+        .select(*FLIGHT_KEY, "_first.*", "_last.*", "aircraft_icao24", "_ord")
+        .checkpoint()
+    )
+
+    def merged(c: str) -> Column:
+        stored, change = F.col(f"stored.{c}"), F.col(f"change.{c}")
+        if c in TAKE_LAST:
+            return F.when(F.col("change._ord").isNotNull(), change).otherwise(stored).alias(c)
+        return (F.coalesce(change, stored) if c in TAKE_LAST_PRESENT else stored).alias(c)
+
+    kept = current.alias("stored").join(
+        changes.alias("change"), [F.col(f"stored.{c}") == F.col(f"change.{c}") for c in FLIGHT_KEY], "left")
+    added = changes.join(current.select(*FLIGHT_KEY), FLIGHT_KEY, "left_anti").unionByName(
+        updates.where(F.col("scheduled_departure").isNull()).drop("id"))
+    return kept.select(*[merged(c) for c in FLIGHT_COLUMNS]).unionByName(
+        with_new_ids(added, first_new_id).select(*FLIGHT_COLUMNS))
+
+
+def with_new_ids(rows: DataFrame, first_new_id: int) -> DataFrame:
+    """Give rows consecutive ids from ``first_new_id`` in apply order (parallel numbering)."""
     order = [F.col("_ord").asc(), F.col("flight_number").asc_nulls_last()]
-    numbered = number_sorted(need, order, name="_n").withColumn(
-        "id", (F.col("_n").cast("long") + F.lit(int(first_new_id)) - 1)).drop("_n")
-    return have.unionByName(numbered.select(*have.columns))
+    return number_sorted(rows, order, name="id").withColumn("id", F.col("id") + F.lit(int(first_new_id) - 1))
 
 
 def next_id(table: DataFrame) -> int:
@@ -122,11 +114,6 @@ def new_weather_rows(readings: DataFrame, first_new_id: int) -> DataFrame:
         *[c for c in WEATHER_COLUMNS if c != "id"])
 
 
-def append_weather(current: DataFrame, readings: DataFrame) -> DataFrame:
-    """Stored readings plus one new row per good response; equal readings are all kept."""
-    return current.select(*WEATHER_COLUMNS).unionByName(new_weather_rows(readings, next_id(current)))
-
-
 def retag_timestamps(table: DataFrame, columns: list[str] = FLIGHT_TIME_COLUMNS) -> DataFrame:
     """Zone-less wall clocks become the UTC instants with the same clock, whatever the session zone.
 
@@ -160,12 +147,11 @@ def backfill_timezones(flights: DataFrame, zones: DataFrame, before: datetime =
 
     Departure times use the origin's zone, arrival times the destination's.
     A time whose airport has no zone stays; ``repaired`` is false when either
-    airport lacks a zone, and NULL for rows not due for repair. The zone table
-    (one row per airport) is broadcast when its measured size allows.
+    airport lacks a zone, and NULL for rows not due for repair. All other
+    columns of ``flights`` are carried along.
     """
-    z = broadcast_if_small(zones)
-    oz = z.select(F.col("code").alias("_oc"), F.col("zone").alias("_oz"))
-    dz = z.select(F.col("code").alias("_dc"), F.col("zone").alias("_dz"))
+    oz = zones.select(F.col("code").alias("_oc"), F.col("zone").alias("_oz"))
+    dz = zones.select(F.col("code").alias("_dc"), F.col("zone").alias("_dz"))
     joined = (
         flights.join(oz, flights["origin"] == oz["_oc"], "left")
         .join(dz, flights["destination"] == dz["_dc"], "left")
@@ -176,61 +162,45 @@ def backfill_timezones(flights: DataFrame, zones: DataFrame, before: datetime =
         local = F.to_utc_timestamp(F.col(c), F.coalesce(F.col(zone), F.lit("UTC")))
         return F.when(due & F.col(zone).isNotNull(), local).otherwise(F.col(c))
 
-    fixed = joined.select(
-        "id",
-        fix("scheduled_departure", "_oz").alias("scheduled_departure"),
-        fix("actual_departure", "_oz").alias("actual_departure"),
-        fix("scheduled_arrival", "_dz").alias("scheduled_arrival"),
-        fix("actual_arrival", "_dz").alias("actual_arrival"),
-        F.col("delay_minutes").alias("_stored_delay"),
-        F.when(due, F.col("_oz").isNotNull() & F.col("_dz").isNotNull()).alias("repaired"),
-        due.alias("_due"),
-    )
-    return fixed.select(
-        "id", "scheduled_departure", "actual_departure", "scheduled_arrival", "actual_arrival",
-        F.when(F.col("_due"), floor_minutes_between(F.col("scheduled_departure"), F.col("actual_departure")))
-        .otherwise(F.col("_stored_delay")).alias("delay_minutes"),
-        "repaired",
-    )
+    fixed = joined.withColumns({
+        "scheduled_departure": fix("scheduled_departure", "_oz"),
+        "actual_departure": fix("actual_departure", "_oz"),
+        "scheduled_arrival": fix("scheduled_arrival", "_dz"),
+        "actual_arrival": fix("actual_arrival", "_dz"),
+        "repaired": F.when(due, F.col("_oz").isNotNull() & F.col("_dz").isNotNull()),
+        "_due": due,
+    })
+    delay = floor_minutes_between(F.col("scheduled_departure"), F.col("actual_departure"))
+    return fixed.withColumn(
+        "delay_minutes", F.when(F.col("_due"), delay).otherwise(F.col("delay_minutes"))
+    ).select(*flights.columns, "repaired")
 
 
 def with_partition(df: DataFrame, time_col: str) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.to_date(F.col(time_col)))
 
 
-def _by_partition(df: DataFrame, time_col: str, spread: int) -> DataFrame:
-    """Rows grouped into tasks by date, each date spread over ``spread`` tasks so a busy day is not one task."""
-    dated = with_partition(df, time_col)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(int(spread)))
-    return dated.repartition(F.col(PARTITION_COLUMN), salt)
+def _by_partition(df: DataFrame, time_col: str) -> DataFrame:
+    """Rows grouped into tasks by date; Spark splits dates that are too large for one task."""
+    return with_partition(df, time_col).hint("rebalance", F.col(PARTITION_COLUMN))
 
 
-def write_partitioned(df: DataFrame, path: str, time_col: str, spread: int = 1) -> None:
+def write_partitioned(df: DataFrame, path: str, time_col: str, mode: str = "overwrite") -> None:
     """Write a table partitioned by the date of ``time_col`` (NULL dates in their own partition)."""
-    _by_partition(df, time_col, spread).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+    _by_partition(df, time_col).write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
 
 
-def publish_partitions(spark: SparkSession, rows: DataFrame, table_path: str, time_col: str,
-                       spread: int = 1) -> None:
+def publish_partitions(rows: DataFrame, table_path: str, time_col: str) -> None:
     """Replace exactly the date partitions present in ``rows`` (dynamic partition overwrite).
 
-    ``rows`` must not read ``table_path`` any more: pass a checkpointed or
-    staged frame, never a lazy plan over the files being replaced.
+    ``rows`` must not read ``table_path`` any more, and must stay readable until
+    this returns: a crash midway is mended by publishing the same rows again.
     """
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        _by_partition(rows, time_col, spread).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
-            table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    _by_partition(rows, time_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        PARTITION_COLUMN).parquet(table_path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a date-partitioned table under its schema (an empty table reads as no rows)."""
     stored = T.StructType(schema.fields + [T.StructField(PARTITION_COLUMN, T.DateType())])
     return spark.read.schema(stored).parquet(path).select(*[f.name for f in schema.fields])
-
-
-def weather_schema():
-    return WEATHER_SCHEMA

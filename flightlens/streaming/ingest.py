@@ -1,29 +1,31 @@
 """Streaming ingestion: landed poll responses flow into the stored tables.
 
-Flights: a file stream of flight poll responses, applied per micro-batch with
-``foreachBatch`` (unnest, normalize, validate, register airports, merge into
-touched date partitions). No watermark: a late poll is still applied and the
-last applied value wins. The ledger of applied polls makes each batch
-idempotent, so a restart from the checkpoint never applies a poll twice.
-
-Weather: a file stream of weather responses, deduplicated on ``poll_id`` with
-streaming state, converted to readings and appended through Spark's file sink,
-whose commit log gives exactly-once output across restarts. Failed responses
-go to their own sink.
+Both streams read landed files and apply each micro-batch with ``foreachBatch``.
+No watermark: a late poll is still applied. A batch repeated after a crash gives
+what it would have given at first, and a poll delivered again changes nothing, so
+a restart from the checkpoint goes on as if nothing had happened.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from flightlens.functions.times import known_zone_names
 from flightlens.session import HUB, ensure_utc
-from flightlens.sources import feeds as fd
-from flightlens.sources import upkeep as up
-from flightlens.sources.tables import FLIGHT_POLLS_SCHEMA, WEATHER_COLUMNS, WEATHER_POLLS_SCHEMA, WEATHER_SCHEMA
-from flightlens.streaming.tables import StoredTables, apply_flight_polls
+from flightlens.sources.tables import FLIGHT_POLLS_SCHEMA, WEATHER_POLLS_SCHEMA
+from flightlens.streaming.tables import StoredTables, apply_flight_polls, apply_weather_polls
+
+
+def _start(
+    spark: SparkSession, landing: str, schema: StructType, apply, checkpoint: str, max_files_per_trigger: int,
+    available_now: bool, processing_time: str | None,
+) -> StreamingQuery:
+    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
+    writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    when = {"availableNow": True} if available_now else {"processingTime": processing_time or "1 minute"}
+    return writer.trigger(**when).start()
 
 
 def start_flight_stream(
@@ -33,95 +35,45 @@ def start_flight_stream(
     """Start the flight ingestion stream over a landing folder of poll-response Parquet files."""
     ensure_utc(spark)
     zone_names = known_zone_names(spark)
-    source = (
-        spark.readStream.schema(FLIGHT_POLLS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing)
-    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_flight_polls(batch.sparkSession, tables, batch, batch_id, zone_names, hub)
 
-    writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "1 minute")
-    return writer.start()
+    return _start(spark, landing, FLIGHT_POLLS_SCHEMA, apply, checkpoint, max_files_per_trigger, available_now,
+                  processing_time)
 
 
-def ingest_flight_stream(
+def start_weather_stream(
     spark: SparkSession, landing: str, tables: StoredTables, checkpoint: str, max_files_per_trigger: int = 1,
-) -> DataFrame:
-    """Consume everything landed so far (resuming from the checkpoint) and return the flights table."""
-    query = start_flight_stream(spark, landing, tables, checkpoint, max_files_per_trigger)
+    available_now: bool = True, processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start the weather ingestion stream, which appends readings and logs failed responses."""
+    ensure_utc(spark)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_weather_polls(batch.sparkSession, tables, batch, batch_id)
+
+    return _start(spark, landing, WEATHER_POLLS_SCHEMA, apply, checkpoint, max_files_per_trigger, available_now,
+                  processing_time)
+
+
+def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return tables.flights(spark)
 
 
-def weather_readings_stream(polls: DataFrame, first_new_id: int) -> DataFrame:
-    """Readings of good responses, each poll once (streaming state on ``poll_id``)."""
-    good = polls.where(F.col("cod") == 200).dropDuplicates(["poll_id"])
-    return up.new_weather_rows(fd.normalize_weather(good), first_new_id)
-
-
-def start_weather_stream(
+def ingest_flight_stream(
     spark: SparkSession, landing: str, tables: StoredTables, checkpoint: str, max_files_per_trigger: int = 1,
-    available_now: bool = True, processing_time: str | None = None,
-) -> list[StreamingQuery]:
-    """Start the weather append stream and its failed-response stream.
-
-    New ids are the poll id offset past the highest stored id, fixed from the
-    stored table at the first start and kept in the checkpoint folder's ledger,
-    so every restart reproduces them.
-    """
-    ensure_utc(spark)
-    base = _weather_id_base(spark, tables)
-    source = (
-        spark.readStream.schema(WEATHER_POLLS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing)
-    )
-    readings = up.with_partition(weather_readings_stream(source, base), "recorded_at")
-    errors = fd.weather_poll_errors(source.where(F.col("cod") != 200).dropDuplicates(["poll_id"]))
-
-    def trig(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
-
-    q1 = trig(readings.writeStream.format("parquet").partitionBy(up.PARTITION_COLUMN)
-              .option("checkpointLocation", f"{checkpoint.rstrip('/')}/readings")
-              .option("path", tables.path("weather_stream"))).start()
-    q2 = trig(errors.writeStream.format("parquet")
-              .option("checkpointLocation", f"{checkpoint.rstrip('/')}/errors")
-              .option("path", tables.path("weather_poll_errors"))).start()
-    return [q1, q2]
-
-
-def _weather_id_base(spark: SparkSession, tables: StoredTables) -> int:
-    ledger = tables.ledger(spark, "weather")
-    fixed = ledger.agg(F.max("max_id")).first()[0]
-    if fixed is not None:
-        return int(fixed) + 1
-    base = up.next_id(tables.weather(spark))
-    spark.createDataFrame([(-1, None, base - 1)], "batch_id long, poll_id long, max_id long").write.mode(
-        "append").parquet(tables.path("_ledger/weather"))
-    return base
-
-
-def stored_weather(spark: SparkSession, tables: StoredTables) -> DataFrame:
-    """The weather table: stored readings plus every reading the stream has committed."""
-    stored = tables.weather(spark)
-    try:
-        streamed = spark.read.schema(WEATHER_SCHEMA).parquet(tables.path("weather_stream")).select(*WEATHER_COLUMNS)
-    except Exception:
-        return stored
-    return stored.unionByName(streamed)
+) -> DataFrame:
+    """Consume everything landed so far (resuming from the checkpoint) and return the flights table."""
+    _finish(start_flight_stream(spark, landing, tables, checkpoint, max_files_per_trigger))
+    return tables.flights(spark)
 
 
 def ingest_weather_stream(
     spark: SparkSession, landing: str, tables: StoredTables, checkpoint: str, max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Consume everything landed so far (resuming from the checkpoint) and return the weather table."""
-    for q in start_weather_stream(spark, landing, tables, checkpoint, max_files_per_trigger):
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
-    return stored_weather(spark, tables)
+    _finish(start_weather_stream(spark, landing, tables, checkpoint, max_files_per_trigger))
+    return tables.weather(spark)

@@ -1,16 +1,18 @@
 """Folder layout of a live set of stored tables and the batch steps that update it.
 
-``root/flights`` and ``root/weather_snapshots`` are partitioned by date,
-``root/airports`` is a small dimension, ``root/flight_rejects`` and
-``root/poll_errors`` collect rejected rows and failed responses, and
-``root/_ledger`` records, per applied batch, the poll ids it applied and the
-highest flight id it handed out. The ledger makes every batch idempotent: a
-poll already applied is skipped, and a replayed batch id changes nothing.
+``root/flights`` is partitioned by departure date, ``root/weather_snapshots`` by
+load and date, ``root/airports`` is a small dimension. ``root/flight_rejects``,
+``root/poll_errors`` and ``root/weather_poll_errors`` collect rejected rows and
+failed responses, ``root/_ledger`` the polls applied by each batch.
+
+A flight batch is worked out completely in ``root/_batches`` before any table
+changes. After a crash the same result is published again, never merged again,
+so rows and ids are those of a run without a crash. The folder of a batch that is
+done can be deleted at any time but for its ``done`` marker.
 """
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightlens.operators.airports import register_airports
-from flightlens.session import HUB, ensure_utc, scratch_path
+from flightlens.session import HUB, ensure_utc
 from flightlens.sources import feeds as fd
 from flightlens.sources import upkeep as up
-from flightlens.sources.tables import AIRPORTS_SCHEMA, AIRPORT_COLUMNS, FLIGHTS_SCHEMA, WEATHER_SCHEMA, load_table
+from flightlens.sources.tables import (
+    AIRPORT_COLUMNS, AIRPORTS_SCHEMA, FLIGHTS_SCHEMA, WEATHER_SCHEMA, load_table, path_exists,
+)
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -29,12 +33,8 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("max_id", T.LongType()),
 ])
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+#: Load that holds the readings a live table started with.
+FIRST_LOAD = "stored"
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class StoredTables:
     root: str
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, name) if "://" not in self.root else f"{self.root.rstrip('/')}/{name}"
+        return f"{self.root.rstrip('/')}/{name}"
 
     def flights(self, spark: SparkSession) -> DataFrame:
         return up.read_partitioned(spark, self.path("flights"), FLIGHTS_SCHEMA)
@@ -63,15 +63,20 @@ class StoredTables:
             cond = cond | part.isNull()
         return raw.where(cond).select(*[F.col(f.name).cast(f.dataType) for f in FLIGHTS_SCHEMA.fields])
 
+    def weather_loads(self, spark: SparkSession) -> DataFrame:
+        """Stored readings with the ``load`` that wrote them."""
+        schema = T.StructType([*WEATHER_SCHEMA.fields, T.StructField("load", T.StringType())])
+        return up.read_partitioned(spark, self.path("weather_snapshots"), schema)
+
     def weather(self, spark: SparkSession) -> DataFrame:
-        return up.read_partitioned(spark, self.path("weather_snapshots"), WEATHER_SCHEMA)
+        return self.weather_loads(spark).drop("load")
 
     def airports(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(AIRPORTS_SCHEMA).parquet(self.path("airports")).select(*AIRPORT_COLUMNS)
 
     def ledger(self, spark: SparkSession, name: str) -> DataFrame:
         path = self.path(f"_ledger/{name}")
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             return spark.createDataFrame([], LEDGER_SCHEMA)
         return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
@@ -82,60 +87,109 @@ class StoredTables:
         if "flights" in names:
             up.write_partitioned(load_table(spark, data_dir, "flights"), self.path("flights"), "scheduled_departure")
         if "weather_snapshots" in names:
-            up.write_partitioned(load_table(spark, data_dir, "weather_snapshots"), self.path("weather_snapshots"),
-                                 "recorded_at")
+            up.write_partitioned(load_table(spark, data_dir, "weather_snapshots"),
+                                 self.path(f"weather_snapshots/load={FIRST_LOAD}"), "recorded_at")
         if "airports" in names:
             load_table(spark, data_dir, "airports").write.mode("overwrite").parquet(self.path("airports"))
         return self
 
 
-def _batch_done(spark: SparkSession, tables: StoredTables, name: str, batch_id: int) -> bool:
-    return tables.ledger(spark, name).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+def write_records(polls: DataFrame, folder: str, zone_names: list[str]) -> DataFrame:
+    """Normalize and check every record of the polls once, store them in ``folder`` and read them back."""
+    records = fd.read_flight_feed(polls)
+    normalized = fd.normalize_flight_records(records, zone_names, keep=("landed_at", "polled_at", "page_offset"))
+    checked = fd.with_validation(normalized)
+    checked.write.mode("overwrite").parquet(folder)
+    return polls.sparkSession.read.schema(checked.schema).parquet(folder)
 
 
-def apply_flight_polls(
+def _mark(spark: SparkSession, path: str) -> None:
+    spark.range(1).write.mode("overwrite").parquet(path)
+
+
+def _marked(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def prepare_flight_batch(
     spark: SparkSession, tables: StoredTables, polls: DataFrame, batch_id: int, zone_names: list[str],
     hub: str = HUB,
 ) -> None:
-    """Apply one batch of flight poll responses to the stored tables, at most once.
+    """Work out what a batch of flight polls changes, without changing any stored table.
 
-    Unnest, normalize and validate the records; record failed responses and
-    rejected rows; register unseen airports; merge valid rows into the date
-    partitions they touch; then record the batch in the ledger.
+    Records failed responses and rejected rows under the batch's own partition,
+    and writes the airports and the touched dates' flights as they shall be.
     """
-    ensure_utc(spark)
-    if _batch_done(spark, tables, "flights", batch_id):
-        return
-    applied = tables.ledger(spark, "flights").select("poll_id")
-    fresh = polls.join(applied, "poll_id", "left_anti")
-    fd.flight_poll_errors(fresh).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-        tables.path("poll_errors"))
-    records = fd.read_flight_feed(fresh)
-    normalized = fd.normalize_flight_records(records, zone_names, keep=("landed_at", "polled_at", "page_offset"))
-    checked = fd.with_validation(normalized).cache()
-    checked.where(~F.col("valid")).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-        tables.path("flight_rejects"))
-    valid = checked.where(F.col("valid"))
-
-    airports = tables.airports(spark)
-    staging_airports = scratch_path(spark, "airports")
-    register_airports(airports, valid, hub).write.mode("overwrite").parquet(staging_airports)
-    spark.read.parquet(staging_airports).write.mode("overwrite").parquet(tables.path("airports"))
+    folder = tables.path(f"_batches/flights-{batch_id}")
+    ledger = tables.ledger(spark, "flights")
+    fresh = polls.join(ledger.select("poll_id"), "poll_id", "left_anti")
+    fd.flight_poll_errors(fresh).write.mode("overwrite").parquet(tables.path(f"poll_errors/batch_id={batch_id}"))
+    records = write_records(fresh, f"{folder}/records", zone_names)
+    valid = records.where(F.col("valid"))
+    records.where(~F.col("valid")).write.mode("overwrite").parquet(
+        tables.path(f"flight_rejects/batch_id={batch_id}"))
+    register_airports(tables.airports(spark), valid, hub).write.mode("overwrite").parquet(f"{folder}/airports")
 
     updates = up.flight_updates(valid)
     touched = [r[0] for r in updates.select(F.to_date("scheduled_departure")).distinct().collect()]
-    ledger = tables.ledger(spark, "flights")
     high = ledger.agg(F.max("max_id")).first()[0]
     first_new_id = int(high) + 1 if high is not None else up.next_id(tables.flights(spark))
-    # The merge is checkpointed inside, so publishing does not read the files it replaces.
     merged = up.merge_flights(tables.flights_on(spark, touched), updates, first_new_id)
-    up.publish_partitions(spark, merged, tables.path("flights"), "scheduled_departure")
-    published = tables.flights_on(spark, touched).agg(F.max("id")).first()[0]
-    top = max(first_new_id - 1, int(published or 0))
-    poll_ids = fresh.select("poll_id").distinct()
-    if poll_ids.limit(1).count() == 0:
-        poll_ids = spark.createDataFrame([(None,)], "poll_id long")
-    poll_ids.select(F.lit(batch_id).cast("long").alias("batch_id"), F.col("poll_id").cast("long"),
-                    F.lit(top).cast("long").alias("max_id")).write.mode("append").parquet(
-        tables.path("_ledger/flights"))
-    checked.unpersist()
+    merged.write.mode("overwrite").parquet(f"{folder}/flights")
+    top = spark.read.schema(FLIGHTS_SCHEMA).parquet(f"{folder}/flights").agg(F.max("id")).first()[0]
+    fresh.select("poll_id").distinct().withColumn(
+        "max_id", F.lit(max(first_new_id - 1, int(top or 0))).cast("long")
+    ).write.mode("overwrite").parquet(f"{folder}/polls")
+    _mark(spark, f"{folder}/ready")
+
+
+def publish_flight_batch(spark: SparkSession, tables: StoredTables, batch_id: int) -> None:
+    """Put a prepared batch into the stored tables; doing so again changes nothing."""
+    folder = tables.path(f"_batches/flights-{batch_id}")
+    up.publish_partitions(spark.read.schema(FLIGHTS_SCHEMA).parquet(f"{folder}/flights"), tables.path("flights"),
+                          "scheduled_departure")
+    spark.read.schema(AIRPORTS_SCHEMA).parquet(f"{folder}/airports").write.mode("overwrite").parquet(
+        tables.path("airports"))
+    spark.read.parquet(f"{folder}/polls").write.mode("overwrite").parquet(
+        tables.path(f"_ledger/flights/batch_id={batch_id}"))
+    _mark(spark, f"{folder}/done")
+
+
+def apply_flight_polls(
+    spark: SparkSession, tables: StoredTables, polls: DataFrame, batch_id: int, zone_names: list[str],
+    hub: str = HUB,
+) -> None:
+    """Apply one batch of flight poll responses to the stored tables, exactly once.
+
+    A batch that is done is skipped, one that was prepared is only published. A
+    poll that an earlier batch applied is left out.
+    """
+    ensure_utc(spark)
+    folder = tables.path(f"_batches/flights-{batch_id}")
+    if _marked(spark, f"{folder}/done"):
+        return
+    if not _marked(spark, f"{folder}/ready"):
+        prepare_flight_batch(spark, tables, polls, batch_id, zone_names, hub)
+    publish_flight_batch(spark, tables, batch_id)
+
+
+def apply_weather_polls(spark: SparkSession, tables: StoredTables, polls: DataFrame, batch_id: int) -> None:
+    """Append the readings of a batch of weather responses, each poll once over all batches.
+
+    A batch writes only its own load of the table, and replaces that when it is
+    repeated. A reading's id follows from its poll, so earlier loads tell which
+    polls are stored already.
+    """
+    ensure_utc(spark)
+    loads, own = tables.weather_loads(spark), str(batch_id)
+    base = up.next_id(loads.where(F.col("load") == FIRST_LOAD))
+    earlier = loads.where(~F.col("load").isin(FIRST_LOAD, own)).select("id")
+    readings = up.new_weather_rows(fd.normalize_weather(polls), base).join(earlier, "id", "left_anti")
+    up.write_partitioned(readings, tables.path(f"weather_snapshots/load={own}"), "recorded_at")
+
+    errors, path = fd.weather_poll_errors(polls), tables.path("weather_poll_errors")
+    if path_exists(spark, path):
+        schema = T.StructType([*errors.schema.fields, T.StructField("load", T.StringType())])
+        logged = spark.read.schema(schema).parquet(path).where(F.col("load") != own)
+        errors = errors.join(logged.select("poll_id"), "poll_id", "left_anti")
+    errors.write.mode("overwrite").parquet(f"{path}/load={own}")

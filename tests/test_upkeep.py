@@ -18,14 +18,14 @@ SCHED = "2026-04-10T10:00:00+00:00"
 
 
 def _record(status, airline=None, actual=None, icao24=None, scheduled=SCHED):
-    dep = (None, "DOH", "Asia/Qatar", None, None, scheduled, None, actual)
-    arr = (None, "LHR", "Europe/London", None, None, "2026-04-10T14:00:00+00:00", None, None)
-    return (None, status, dep, arr, (airline, None, None), (None, "QR1", "QTR1", None), (None, None, icao24))
+    dep = ("DOH", "Asia/Qatar", scheduled, actual)
+    arr = ("LHR", "Europe/London", "2026-04-10T14:00:00+00:00", None)
+    return (status, dep, arr, (airline,), ("QR1", "QTR1"), (None, icao24))
 
 
 def _poll(poll_id, landed, records):
     t = datetime(2026, 4, 10, landed)
-    return (poll_id, "DOH", "dep", t, t, None, (100, 0, len(records), len(records)), records)
+    return (poll_id, "DOH", "dep", t, t, None, (0,), records)
 
 
 def _polls(spark, polls):
