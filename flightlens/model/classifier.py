@@ -105,18 +105,12 @@ class DelayModel:
         return cls(pipeline, categories, version)
 
 
-def fit_delay_model(
-    rows: DataFrame, version: str = "delay-logreg-v1", max_iter: int = 1000, tol: float = 1e-12,
-    approx_medians: bool = False,
-) -> tuple[DelayModel, DataFrame]:
-    """Fit the classifier on the training part of ``rows``.
+def feature_stages(split_rows: DataFrame, medians: dict[str, float]) -> tuple[list, dict[str, list[str | None]]]:
+    """The fitted stages that turn raw feature rows into the vector ``features``, and the categories they know.
 
-    ``rows`` are raw feature rows (NULLs not yet filled). Medians come from all
-    rows; split, means, deviations and categories from the training part.
-    Returns the model and the rows with their ``split``.
+    ``split_rows`` have their medians filled in; statistics and categories come from
+    the training part. The stages take raw rows, filled or not.
     """
-    medians = column_medians(rows, approx=approx_medians)
-    split_rows = stratified_split(fill_medians(rows, medians))
     means, devs = train_statistics(split_rows)
     categories = train_categories(split_rows)
     prepare = SQLTransformer(statement=_prepare_statement(medians, means, devs))
@@ -132,14 +126,26 @@ def fit_delay_model(
     assembler = VectorAssembler(
         inputCols=[f"z_{c}" for c in NUMERIC_FEATURES] + [f"{c}__vec" for c in CATEGORICAL_FEATURES],
         outputCol="features")
-    # The pipeline takes raw rows: the split rows carry filled values, so the
-    # unfilled originals are joined back only through the prepare step.
+    encoded = PipelineModel([prepare, *indexers]).transform(split_rows.where(F.col("split") == "train"))
+    return [prepare, *indexers, encoder.fit(encoded), assembler], categories
+
+
+def fit_delay_model(
+    rows: DataFrame, version: str = "delay-logreg-v1", max_iter: int = 1000, tol: float = 1e-12,
+    approx_medians: bool = False,
+) -> tuple[DelayModel, DataFrame]:
+    """Fit the classifier on the training part of ``rows``.
+
+    ``rows`` are raw feature rows (NULLs not yet filled). Medians come from all
+    rows; split, means, deviations and categories from the training part.
+    Returns the model and the rows with their ``split``.
+    """
+    medians = column_medians(rows, approx=approx_medians)
+    split_rows = stratified_split(fill_medians(rows, medians))
+    stages, categories = feature_stages(split_rows, medians)
     train_raw = split_rows.where(F.col("split") == "train")
-    prepared = prepare.transform(train_raw)
-    for ix in indexers:
-        prepared = ix.transform(prepared)
-    encoder_model = encoder.fit(prepared)
-    assembled = assembler.transform(encoder_model.transform(prepared))
+    assembled = PipelineModel(stages).transform(train_raw)
+
     counts = {int(r["is_delayed"]): int(r["n"]) for r in
               train_raw.groupBy("is_delayed").agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(counts.values())
@@ -155,7 +161,7 @@ def fit_delay_model(
         family="binomial")
     lr_model = lr.fit(weighted.cache())
     weighted.unpersist()
-    pipeline = PipelineModel(stages=[prepare, *indexers, encoder_model, assembler, lr_model])
+    pipeline = PipelineModel(stages=[*stages, lr_model])
     return DelayModel(pipeline, categories, version), split_rows
 
 

@@ -69,6 +69,12 @@ def training_readiness(labeled: DataFrame) -> DataFrame:
     return counts.select(*[F.col(c).cast("long") for c in ["labeled", "delayed", "on_time"]], verdict.alias("verdict"))
 
 
+def feature_rows(physical: DataFrame, weather: DataFrame, tolerance=WEATHER_TOLERANCE) -> DataFrame:
+    """Features of every physical flight, with its ``flight_id`` and delay."""
+    left = with_calendar(physical.select(*PHYSICAL_KEY, "airline_primary", "flight_id", "delay_minutes"))
+    return attach_nearest_weather(left, weather, tolerance).drop("weather_id")
+
+
 def modelling_rows(physical: DataFrame, weather: DataFrame, tolerance=WEATHER_TOLERANCE) -> DataFrame:
     """Labelled feature rows, keeping each flight's primary id as ``flight_id`` when present.
 

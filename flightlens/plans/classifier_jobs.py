@@ -1,4 +1,4 @@
-"""Jobs of the delay classifier: fit, score, evaluate and persist.
+"""Jobs of the delay models: fit, score, evaluate and persist.
 
 Each job runs the same lineage (collapse, weather join, features, split, fit);
 the feature rows are checkpointed to the shared checkpoint folder so that the
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flightlens.model import classifier as clf
 from flightlens.model import features as feat
+from flightlens.model import regressor as reg
 from flightlens.operators import codeshares as cs
 from flightlens.session import checkpoint_dir, ensure_utc, scratch_path
 from flightlens.sources.tables import PREDICTIONS_SCHEMA, load_table, path_exists
@@ -114,3 +115,31 @@ def train_delay_classifier(spark: SparkSession, data_dir: str, model_path: str |
         F.lit(readiness["on_time"]).cast("long").alias("on_time"),
         F.lit(readiness["verdict"]).alias("verdict"),
         "test_size", "majority_class", "accuracy", "baseline_accuracy", "model_worse")
+
+
+def train_delay_regressor(spark: SparkSession, data_dir: str, output_root: str | None = None,
+                          predicted_at: datetime = DEFAULT_PREDICTED_AT, version: str = "delay-ridge-v1") -> DataFrame:
+    """Train on plausible delays and predict every physical flight's delay in minutes.
+
+    Writes the model, its test error and the predictions. With too few delays to
+    learn from nothing is trained, and there are no rows.
+    """
+    ensure_utc(spark)
+    checkpoint_dir(spark)
+    physical = cs.physical_flights_coalesced(load_table(spark, data_dir, "flights"), with_flight_id=True)
+    rows = feat.feature_rows(physical, load_table(spark, data_dir, "weather_snapshots")).checkpoint()
+    fitted = reg.fit_delay_regressor(rows)
+    if fitted is None:
+        return spark.createDataFrame(
+            [], "flight_id long, split string, delay_minutes int, predicted_delay_minutes double")
+    model, split_rows = fitted
+    root = output_root or scratch_path(spark, "regressor")
+    model.write().overwrite().save(f"{root}/{version}")
+    predicted = model.transform(split_rows).select("flight_id", "split", "delay_minutes", "predicted_delay_minutes").checkpoint()
+    reg.test_error(predicted).write.mode("overwrite").parquet(f"{root}/test_error")
+    append_predictions(
+        predicted.withColumns({
+            "predicted_delay_probability": F.lit(None).cast("double"), "model_version": F.lit(version),
+            "predicted_at": F.lit(predicted_at).cast("timestamp")}),
+        f"{root}/predictions")
+    return predicted
