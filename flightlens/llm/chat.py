@@ -51,7 +51,10 @@ def _marker(line: str) -> tuple[str | None, int]:
 
 
 def line_features(text: str) -> tuple[list[str], np.ndarray, list[int]]:
-    """The lines that aren't blank (blank ones before them kept in front), their features, and their markers' lengths."""
+    """The lines that aren't blank, their features, and where the text behind their markers begins.
+
+    Blank lines stay in front of the line that follows them.
+    """
     lines, rows, cuts, speakers, blank = [], [], [], [], 0
     raw = text.split("\n")
     names = [_marker(line) for line in raw]
@@ -168,5 +171,6 @@ def format_chats(transcripts: DataFrame, model: RoleModel) -> DataFrame:
         return pd.Series([[{"role": r, "text": t} for r, t in read_turns(model, text)] for text in texts])
 
     safe = lambda text: F.regexp_replace(text, r"<\|(?=(?:system|user|assistant|end)\|>)", "< |")
-    rendered = F.transform("turns", lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), safe(t["text"]), F.lit("\n<|end|>\n")))
-    return transcripts.select("conv_id", parse("text").alias("turns")).withColumn("rendered", F.array_join(rendered, ""))
+    turn = lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), safe(t["text"]), F.lit("\n<|end|>\n"))
+    turns = transcripts.select("conv_id", parse("text").alias("turns"))
+    return turns.withColumn("rendered", F.array_join(F.transform("turns", turn), ""))

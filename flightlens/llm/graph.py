@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         seen = state
         both = pairs.union(pairs.select("root", "id"))
         lowest = both.groupBy("id").agg(F.least(F.min("root"), F.col("id")).alias("low"))
-        large = both.join(lowest, "id").where("root > id").select(F.col("root").alias("id"), F.col("low").alias("root"))
+        large = both.join(lowest, "id").where("root > id").selectExpr("root AS id", "low AS root")
         lowest = large.groupBy("id").agg(F.min("root").alias("low"))
-        small = large.join(lowest, "id").where("root > low").select(F.col("root").alias("id"), F.col("low").alias("root"))
+        small = large.join(lowest, "id").where("root > low").selectExpr("root AS id", "low AS root")
         pairs = small.union(lowest).distinct().checkpoint()

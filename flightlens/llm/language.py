@@ -56,7 +56,9 @@ def ngrams(text: str) -> Iterator[np.ndarray]:
         for n in SIZES:
             count = len(code) - n + 1
             if count > 0:
-                inner = letter[: len(code)] if n == 1 else np.logical_and.reduce([letter[i : i + count] for i in range(1, n - 1)])
+                # All but the first and last character are letters; a single one is a letter itself.
+                inside = range(1, n - 1) if n > 1 else [0]
+                inner = np.logical_and.reduce([letter[i : i + count] for i in inside])
                 total = np.full(count, n, np.uint64)
                 for i in range(n):
                     total += code[i : i + count] * _PLACES[n, i]
@@ -75,10 +77,10 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, texts in frame.groupby("lang")["text"]:
             parts = [np.unique(grams, return_counts=True) for text in texts.dropna() for grams in ngrams(text)]
             if parts:
-                counts = pd.Series(np.concatenate([c for _, c in parts])).groupby(np.concatenate([g for g, _ in parts])).sum()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(counts)), pa.array(counts.index.to_numpy(np.uint64).view(np.int64)), pa.array(counts.to_numpy(np.int64))],
-                    ["lang", "gram", "n"],
+                grams, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+                total = pd.Series(counts.astype(np.int64)).groupby(grams.view(np.int64)).sum()
+                yield pa.RecordBatch.from_pydict(
+                    {"lang": [language] * len(total), "gram": total.index.to_numpy(), "n": total.to_numpy()}
                 )
 
 

@@ -116,11 +116,12 @@ def similar_links(docs: DataFrame, distinct: DataFrame, threshold: float) -> Dat
     """
     pair = F.transform("left", lambda a: F.transform("right", lambda b: a.bitwiseXOR(b)))
     keys = distinct.select("doc_id", F.explode(F.flatten(pair)).alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    candidates = keys.join(shared, "key").where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    ends = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    shared = keys.groupBy("key").agg(*ends).where("first < last")
+    candidates = keys.join(shared, "key").where("doc_id > first").selectExpr("doc_id AS a", "first AS b")
     members = connected_components(candidates)
     blocks = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = members.join(blocks, "component").select(F.col("id").alias("doc_id"), F.col("component").alias("family"), "blocks")
+    members = members.join(blocks, "component").selectExpr("id AS doc_id", "component AS family", "blocks")
     sets = (
         docs.select("doc_id", "text")
         .join(members, "doc_id")
@@ -151,11 +152,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
     more similar ones far less.
     """
     checkpoint_dir(docs.sparkSession)
-    sketches = (
-        docs.select("doc_id", "text")
-        .mapInArrow(_sketch, "doc_id long, set_a long, set_b long, n_shingles long, left array<long>, right array<long>")
-        .checkpoint()
-    )
+    schema = "doc_id long, set_a long, set_b long, n_shingles long, left array<long>, right array<long>"
+    sketches = docs.select("doc_id", "text").mapInArrow(_sketch, schema).checkpoint()
     distinct = (
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy(_SET)

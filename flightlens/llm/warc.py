@@ -19,7 +19,8 @@ REVISIT_FROM_BYTES = 100
 
 def _record(kind: Column | str, record_id: Column, date: Column, block: Column, **fields: Column) -> Column:
     """A record without its closing blank lines; fields that are null are left out."""
-    named = {"WARC-Type": F.lit(kind) if isinstance(kind, str) else kind, "WARC-Record-ID": record_id, "WARC-Date": date}
+    kind = F.lit(kind) if isinstance(kind, str) else kind
+    named = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Date": date}
     named |= {name.replace("_", "-"): value for name, value in fields.items()}
     named["Content-Length"] = F.octet_length(block).cast("string")
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in named.items()]
@@ -47,14 +48,15 @@ def write_captures(pages: DataFrame, path: str, captured_at: str = "2026-01-01T0
     )
     rows = rows.join(first, "digest", "left").withColumn("uuid", F.expr("uuid()"))
     revisit = F.col("page_id") != F.col("first_id")
-    urn = lambda part: F.concat(F.lit("<urn:uuid:"), F.col("uuid"), F.lit(f"#{part}>"))
-    main, date = urn("capture"), F.lit(captured_at)
+    urn = lambda *part: F.concat(F.lit("<urn:uuid:"), F.col("uuid"), F.lit("#"), *part, F.lit(">"))
+    main, date = urn(F.lit("capture")), F.lit(captured_at)
     head = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
         F.col("bytes").cast("string"),
         F.lit(END),
     )
-    parts = F.split(F.concat(head, F.when(F.coalesce(revisit, F.lit(False)), "").otherwise(F.col("payload"))), r"WARC/1\.1\r\n", -1)
+    stored = F.when(F.coalesce(revisit, F.lit(False)), "").otherwise(F.col("payload"))
+    parts = F.split(F.concat(head, stored), r"WARC/1\.1\r\n", -1)
     last = F.size(parts) - 1
     segments = F.transform(
         parts,
@@ -63,16 +65,15 @@ def write_captures(pages: DataFrame, path: str, captured_at: str = "2026-01-01T0
         ),
     )
     shared = {"WARC_Target_URI": F.col("url"), "WARC_Concurrent_To": main}
-    fields = F.concat_ws(
-        "\r\n", F.concat(F.lit("page-id: "), F.col("page_id")), F.when(revisit, F.concat(F.lit("refers-to-page: "), F.col("first_id")))
-    )
+    refers_to = F.when(revisit, F.concat(F.lit("refers-to-page: "), F.col("first_id")))
+    fields = F.concat_ws("\r\n", F.concat(F.lit("page-id: "), F.col("page_id")), refers_to)
     number = lambda i: F.when(last > 0, (i + 1).cast("string"))
     records = F.concat(
         F.transform(
             segments,
             lambda block, i: _record(
                 F.when(i > 0, "continuation").when(revisit, "revisit").otherwise("response"),
-                F.when(i > 0, F.concat(F.lit("<urn:uuid:"), F.col("uuid"), F.lit("#segment-"), (i + 1).cast("string"), F.lit(">"))).otherwise(main),
+                F.when(i > 0, urn(F.lit("segment-"), (i + 1).cast("string"))).otherwise(main),
                 date,
                 block,
                 WARC_Target_URI=F.col("url"),
@@ -84,9 +85,9 @@ def write_captures(pages: DataFrame, path: str, captured_at: str = "2026-01-01T0
             ),
         ),
         F.array(
-            _record("request", urn("request"), date, F.lit("GET / HTTP/1.1" + END),
+            _record("request", urn(F.lit("request")), date, F.lit("GET / HTTP/1.1" + END),
                     Content_Type=F.lit("application/http; msgtype=request"), **shared),
-            _record("metadata", urn("metadata"), date, fields, Content_Type=F.lit("application/warc-fields"), **shared),
+            _record("metadata", urn(F.lit("metadata")), date, fields, Content_Type=F.lit("application/warc-fields"), **shared),
         ),
     )
     rows.select(F.explode(records)).write.option("lineSep", END).option("compression", "gzip").text(path)
