@@ -48,7 +48,9 @@ def round_half_even_ratio(total: Column, count: Column, places: int = 2) -> Colu
     return ((q + up).cast("double") / F.lit(float(scale)))
 
 
-SUMMARY_COUNTS = ["physical_flights_total", "physical_flights_with_delay_data", "physical_flights_excluded_anomalous", "count"]
+SUMMARY_COUNTS = [
+    "physical_flights_total", "physical_flights_with_delay_data", "physical_flights_excluded_anomalous", "count",
+]
 
 
 def summarize_delays(

@@ -135,7 +135,8 @@ def train_delay_regressor(spark: SparkSession, data_dir: str, output_root: str |
     model, split_rows = fitted
     root = output_root or scratch_path(spark, "regressor")
     model.write().overwrite().save(f"{root}/{version}")
-    predicted = model.transform(split_rows).select("flight_id", "split", "delay_minutes", "predicted_delay_minutes").checkpoint()
+    predicted = model.transform(split_rows).select(
+        "flight_id", "split", "delay_minutes", "predicted_delay_minutes").checkpoint()
     reg.test_error(predicted).write.mode("overwrite").parquet(f"{root}/test_error")
     append_predictions(
         predicted.withColumns({

@@ -285,7 +285,8 @@ def cascade_diagnostic(spark: SparkSession, data_dir: str, min_turn: int = rt.MI
     return rt.cascade_diagnostic(_t(spark, data_dir, "flights"), min_turn, max_turn)
 
 
-def delay_propagation(spark: SparkSession, data_dir: str, created_at: datetime = datetime(2026, 6, 1, tzinfo=timezone.utc),
+def delay_propagation(spark: SparkSession, data_dir: str,
+                      created_at: datetime = datetime(2026, 6, 1, tzinfo=timezone.utc),
                       output_root: str | None = None) -> DataFrame:
     """Trace delays down each aircraft's legs; writes the links followed to ``cascade_links``."""
     chains = rt.delay_propagation(_t(spark, data_dir, "flights"))
