@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup"
+    " time tt u var".split()
 )
 #: Elements that a new block closes, and the tags that do so.
 OPEN_ENDED = {
@@ -35,13 +36,16 @@ OPEN_ENDED = {
 NEVER_TEXT = set("script style noscript template svg math head title iframe object audio video canvas".split())
 BESIDE_TEXT = set("nav footer aside form button select textarea dialog menu".split())
 BESIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|header|masthead|menu"
-    r"|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|share|sidebar|social|sponsored|subscribe"
-    r"|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|header"
+    r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|share|sidebar"
+    r"|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
 ARTICLE = {"article", "main"}
 
+#: Shares into which a host's pages are dealt, as one host may have a third of all pages.
+SHARES = 32
+
 
 class _Page(HTMLParser):
     """The elements of a page (parent, path, whether beside the text) and its blocks of text in order."""
@@ -141,10 +145,9 @@ def _host(url: Column) -> Column:
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths, scores = zip(*[_Page(html.as_py() or "").best_path() for html in batch.column("html")], strict=True) if len(batch) else ((), ())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("host"), pa.array(paths, pa.string()), pa.array(scores, pa.float64())], ["host", "path", "score"]
-        )
+        best = [_Page(html.as_py() or "").best_path() for html in batch.column("html")]
+        paths, scores = pa.array([p for p, _ in best], pa.string()), pa.array([s for _, s in best], pa.float64())
+        yield pa.RecordBatch.from_arrays([batch.column("host"), paths, scores], ["host", "path", "score"])
 
 
 def _extract(html: str | None, paths: list[str] | None) -> str:
@@ -162,8 +165,9 @@ def host_paths(pages: DataFrame, most: int = 5) -> DataFrame:
     Votes for one path are counted in every task before they are shuffled, so a host with
     very many pages is no burden. Pages without text don't vote.
     """
-    votes = pages.select(_host(F.col("url")).alias("host"), "html").mapInArrow(_votes, "host string, path string, score double")
-    counted = votes.where("score > 0").groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("score"))
+    read = pages.select(_host(F.col("url")).alias("host"), "html")
+    votes = read.mapInArrow(_votes, "host string, path string, score double").where("score > 0")
+    counted = votes.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("score"))
     ranked = F.reverse(F.array_sort(F.collect_list(F.struct("n", "score", "path"))))
     return counted.groupBy("host").agg(F.slice(ranked, 1, most)["path"].alias("paths"))
 
@@ -175,6 +179,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     none has, the page's own best container. Null or empty html and pages without
     text give an empty text. Pages without a host in their url vote together.
     """
-    extract = F.pandas_udf(lambda html, paths: pd.Series([_extract(h, p) for h, p in zip(html, paths, strict=True)], dtype=str), "string")
-    rows = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host")).join(host_paths(pages), "host", "left")
-    return rows.select("page_id", "url", extract("html", "paths").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+    @F.pandas_udf("string")
+    def extract(html: pd.Series, paths: pd.Series) -> pd.Series:
+        return pd.Series([_extract(h, p) for h, p in zip(html, paths, strict=True)], dtype=str)
+
+    share = F.pmod(F.xxhash64("page_id"), F.lit(SHARES)).cast("int")
+    rows = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"), share.alias("share"))
+    paths = host_paths(pages).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    rows = rows.join(paths, ["host", "share"], "left")
+    found = rows.select("page_id", "url", extract("html", "paths").alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
