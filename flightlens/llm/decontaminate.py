@@ -52,15 +52,28 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def window_keys(values: np.ndarray, size: int) -> np.ndarray:
-    """Keys of the windows of 4 * 2**size shingles that start every 2 * 2**size."""
-    step = 2 << size
-    starts = np.arange(0, len(values), step)
-    lowest = np.empty((len(starts), HASHES), np.uint64)
-    for i, factor in enumerate(_FACTORS):
-        lowest[:, i] = np.minimum.reduceat(values * factor, starts)
-    lowest[:-1] = np.minimum(lowest[:-1], lowest[1:])
-    return mix(lowest ^ _SALTS[size]).ravel()
+def window_keys(values: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """Keys of all windows for the given size classes, in ascending order.
+
+    Class c has windows of 4 * 2**c shingles that start every 2 * 2**c. Minima are
+    taken over the steps of the smallest class and joined for the larger ones.
+    """
+    step = 2 << sizes[0]
+    part = max(step, 4096 // step * step)
+    lowest = np.concatenate([
+        np.minimum.reduceat(values[i : i + part, None] * _FACTORS, np.arange(0, min(part, len(values) - i), step), axis=0)
+        for i in range(0, len(values), part)
+    ])
+    keys = []
+    for size in range(sizes[0], sizes[-1] + 1):
+        if size > sizes[0]:
+            second, lowest = lowest[1::2], lowest[::2].copy()
+            lowest[: len(second)] = np.minimum(lowest[: len(second)], second)
+        if size in sizes:
+            window = lowest.copy()
+            window[:-1] = np.minimum(lowest[:-1], lowest[1:])
+            keys.append(mix(window ^ _SALTS[size]).ravel())
+    return np.concatenate(keys)
 
 
 def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,14 +88,11 @@ def _documents(classes: list[int], places: bytes):
         for batch in batches:
             ids, sets, keys = [], [], []
             for row, found in enumerate(shingle_rows(batch.column("text"))):
-                if not len(found):
+                if not len(found) or not classes:
                     continue
-                hits = []
-                for size in classes:
-                    own = window_keys(found, size)
-                    a, b = _places(own)
-                    hits.append(own[listed[a] & listed[b]])
-                hits = np.unique(np.concatenate(hits)) if hits else []
+                own = window_keys(found, classes)
+                a, b = _places(own)
+                hits = np.unique(own[listed[a] & listed[b]])
                 if len(hits):
                     ids.append(row)
                     sets.append(np.unique(found).view(np.int64))
