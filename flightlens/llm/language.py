@@ -150,5 +150,6 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_predict(model, t) for t in texts], columns=["lang_pred", "score"])
 
-    found = docs.withColumn("found_language", predict("text"))
+    # So marked, a filter on the result doesn't make Spark predict every text twice.
+    found = docs.withColumn("found_language", predict.asNondeterministic()("text"))
     return found.select(*docs.columns, "found_language.*")
