@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.shingles import mix
+from flightlens.session import checkpoint_dir
 
 WIDTH = 200
 GRAM = 32
@@ -42,7 +43,8 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of each string of GRAM bytes."""
     if not _powers or len(_powers[0]) < len(data) + 1:
         size = max(2 * len(data), 1 << 16)
-        _powers[:] = [np.cumprod(np.r_[np.uint64(1), np.full(size, b, np.uint64)]) for b in (_BASE, pow(_BASE, -1, 2**64))]
+        bases = (_BASE, pow(_BASE, -1, 2**64))
+        _powers[:] = [np.cumprod(np.r_[np.uint64(1), np.full(size, b, np.uint64)]) for b in bases]
     power, inverse = _powers
     total = np.r_[np.uint64(0), np.cumsum(_BYTES[data] * power[: len(data)])]
     return mix((total[GRAM:] - total[:-GRAM]) * inverse[: len(data) - GRAM + 1])
@@ -135,8 +137,11 @@ def suffix_ranks(symbols: np.ndarray, reach: int) -> np.ndarray:
     return order + 1
 
 
-def repeated(text: np.ndarray, starts: np.ndarray, width: int = WIDTH) -> np.ndarray:
-    """Whether the string of ``width`` bytes at each start is also at another start."""
+def repeated(text: np.ndarray, starts: np.ndarray, width: int = WIDTH, copies: np.ndarray | int = 1) -> np.ndarray:
+    """Whether the string of ``width`` bytes at each start is also at another start.
+
+    ``copies`` tells how often each start's text occurs.
+    """
     order = starts[np.argsort(suffix_ranks(text.astype(np.int64) + 1, width)[starts], kind="stable")]
     strings = np.lib.stride_tricks.sliding_window_view(text, width)
     same = np.zeros(len(order) + 1, bool)
@@ -145,7 +150,7 @@ def repeated(text: np.ndarray, starts: np.ndarray, width: int = WIDTH) -> np.nda
         same[i : i + len(now)] = (strings[now] == strings[order[i - 1 : i - 1 + len(now)]]).all(axis=1)
     found = np.zeros(len(text), bool)
     found[order] = same[:-1] | same[1:]
-    return found[starts]
+    return found[starts] | (copies > 1)
 
 
 _KEY = ["text_a", "text_b"]
@@ -154,78 +159,76 @@ _KEY = ["text_a", "text_b"]
 def _anchor_lists(width: int) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [anchors(text.as_buffer().to_pybytes(), width)[0].view(np.int64) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(k) for k in _KEY] + [pa.array(found, pa.list_(pa.int64()))], [*_KEY, "anchors"]
-            )
+            found = [anchors(text.as_buffer().to_pybytes(), width) for text in batch.column("text")]
+            lists = [
+                pa.array([part[i].view(np.int64).astype(kind) for part in found], pa.list_(pa.from_numpy_dtype(kind)))
+                for i, kind in enumerate((np.int64, np.int64, np.int32))
+            ]
+            keys = [batch.column(k) for k in _KEY]
+            yield pa.RecordBatch.from_arrays([*keys, *lists], [*_KEY, "anchor", "first", "strings"])
 
     return find
 
 
-def _contexts(width: int) -> Callable:
-    """The text around those anchors of each text that occur more than once."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, text in enumerate(batch.column("text")):
-                text = text.as_buffer().to_pybytes()
-                keys, firsts, counts = anchors(text, width)
-                wanted = np.isin(keys.view(np.int64), batch.column("shared")[row].values.to_numpy())
-                keys, firsts, counts = keys[wanted].view(np.int64), firsts[wanted], counts[wanted]
-                for i in range(0, len(keys), 1 << 14):
-                    part = slice(i, i + (1 << 14))
-                    pieces = [text[a : a + n + width - 1] for a, n in zip(firsts[part].tolist(), counts[part].tolist(), strict=True)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([batch.column(k)[row].as_py()] * len(pieces), pa.int64()) for k in _KEY]
-                        + [pa.array(keys[part]), pa.array(firsts[part]), pa.array(pieces, pa.binary())],
-                        [*_KEY, "anchor", "first", "piece"],
-                    )
-
-    return cut
+def _spans_of_pieces(rows: pd.DataFrame, width: int) -> pd.DataFrame:
+    """The runs of repeated strings in each piece. Equal pieces are sorted once and count as often as they occur."""
+    codes, pieces = pd.factorize(rows["piece"])
+    sizes = np.array([len(piece) for piece in pieces])
+    at, counts = np.cumsum(sizes) - sizes, sizes - width + 1
+    owner = np.repeat(np.arange(len(pieces)), counts)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    hit = repeated(np.frombuffer(b"".join(pieces), np.uint8), at[owner] + within, width, np.bincount(codes)[owner])
+    owner, within = owner[hit], within[hit]
+    begins = np.ones(len(owner) + 1, bool)
+    begins[1:-1] = (owner[1:] != owner[:-1]) | (within[1:] != within[:-1] + 1)
+    low, high, owner = within[begins[:-1]], within[begins[1:]] + width, owner[begins[:-1]]
+    # Each row takes the runs of its piece.
+    runs = np.bincount(owner, minlength=len(pieces))
+    first = np.cumsum(runs) - runs
+    row = np.repeat(np.arange(len(rows)), runs[codes])
+    run = np.arange(len(row)) - np.repeat(np.cumsum(runs[codes]) - runs[codes], runs[codes]) + first[codes[row]]
+    start = rows["first"].to_numpy()[row]
+    keys = {k: rows[k].to_numpy()[row] for k in _KEY}
+    return pd.DataFrame(keys | {"low": start + low[run], "high": start + high[run]})
 
 
 def _sorted_pieces(width: int) -> Callable:
-    def find(rows: pd.DataFrame) -> pd.DataFrame:
-        sizes = rows["piece"].str.len().to_numpy()
-        at = np.cumsum(sizes) - sizes
-        counts = sizes - width + 1
-        owner = np.repeat(np.arange(len(rows)), counts)
-        within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        hit = repeated(np.frombuffer(b"".join(rows["piece"]), np.uint8), at[owner] + within, width)
-        owner, start = owner[hit], (rows["first"].to_numpy()[owner] + within)[hit]
-        new = np.r_[True, (owner[1:] != owner[:-1]) | (start[1:] != start[:-1] + 1)][: len(owner)]
-        last = np.r_[new[1:], True][: len(owner)]
-        keys = {k: rows[k].to_numpy()[owner[new]] for k in _KEY}
-        return pd.DataFrame(keys | {"low": start[new], "high": start[last] + width})
-
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come ordered by anchor; those of one anchor are always sorted together."""
-        kept = pd.DataFrame()
+        waiting: list[pd.DataFrame] = []
+        size = 0
         for batch in batches:
-            kept = pd.concat([kept, batch.to_pandas()], ignore_index=True)
-            while len(kept):
-                size = kept["piece"].str.len().cumsum().to_numpy()
-                if size[-1] < SORT_BYTES:
-                    break
-                key = kept["anchor"].to_numpy()
-                edges = np.flatnonzero(key[1:] != key[:-1]) + 1
-                edges = edges[np.searchsorted(size[edges - 1], SORT_BYTES, "right") - 1 :] if len(edges) else edges
-                if not len(edges):
-                    break
-                yield pa.RecordBatch.from_pandas(find(kept[: edges[0]]), preserve_index=False)
-                kept = kept[edges[0] :].reset_index(drop=True)
-        if len(kept):
-            yield pa.RecordBatch.from_pandas(find(kept), preserve_index=False)
+            rows = batch.to_pandas()
+            waiting.append(rows)
+            size += int(rows["piece"].str.len().sum())
+            if size >= SORT_BYTES:
+                rows = pd.concat(waiting, ignore_index=True)
+                last = int(np.searchsorted(rows["anchor"].to_numpy(), rows["anchor"].iloc[-1]))
+                bounds = rows["piece"][:last].str.len().cumsum().to_numpy() // SORT_BYTES
+                for _, part in rows[:last].groupby(_whole_anchors(rows["anchor"].to_numpy()[:last], bounds)):
+                    yield pa.RecordBatch.from_pandas(_spans_of_pieces(part, width), preserve_index=False)
+                waiting = [rows[last:]]
+                size = int(waiting[0]["piece"].str.len().sum())
+        if size:
+            rows = pd.concat(waiting, ignore_index=True)
+            yield pa.RecordBatch.from_pandas(_spans_of_pieces(rows, width), preserve_index=False)
 
     return sort
 
 
+def _whole_anchors(anchor: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """The part of each row, where an anchor's rows all belong to the part of its first."""
+    first = np.r_[True, anchor[1:] != anchor[:-1]][: len(anchor)]
+    return part[first][np.cumsum(first) - 1] if len(anchor) else part
+
+
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text, spans, copies in zip(batch.column("text"), batch.column("spans").to_pylist(), batch.column("whole"), strict=True):
+        columns = batch.column("text"), batch.column("spans").to_pylist(), batch.column("whole").to_pylist()
+        for text, spans, whole in zip(*columns, strict=True):
             text = text.as_buffer().to_pybytes()
-            merged: list[list[int]] = [[0, len(text)]] if copies.as_py() else []
+            merged: list[list[int]] = [[0, len(text)]] if whole else []
             for span in [] if merged else sorted((s["low"], s["high"]) for s in spans or ()):
                 if merged and span[0] <= merged[-1][1]:
                     merged[-1][1] = max(merged[-1][1], span[1])
@@ -253,27 +256,30 @@ def remove_repeated(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     digest = F.sha2(text, 256)
-    half = lambda first: F.conv(F.substring(digest, first, 15), 16, 10).cast("long")
+    # Never null, so that every join below sees the same texts and Spark shuffles them once.
+    half = lambda first: F.coalesce(F.conv(F.substring(digest, first, 15), 16, 10).cast("long"), F.lit(0).cast("long"))
     rows = docs.select("doc_id", text.alias("text"), half(1).alias("text_a"), half(16).alias("text_b"))
-    distinct = rows.groupBy(_KEY).agg(F.any_value("text").alias("text"), F.count(F.lit(1)).alias("copies"))
-    listed = distinct.select(*_KEY, "text").mapInArrow(_anchor_lists(width), "text_a long, text_b long, anchors array<long>")
-    listed = listed.select(*_KEY, F.explode("anchors").alias("anchor"))
+    checkpoint_dir(docs.sparkSession)
+    lists = "text_a long, text_b long, anchor array<long>, first array<long>, strings array<int>"
+    listed = rows.select(*_KEY, "text").mapInArrow(_anchor_lists(width), lists).checkpoint()
+    listed = listed.dropDuplicates(_KEY).select(*_KEY, F.inline(F.arrays_zip("anchor", "first", "strings")))
     again = listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    shared = listed.join(again, "anchor").groupBy(_KEY).agg(F.collect_set("anchor").alias("shared"))
+    distinct = rows.groupBy(_KEY).agg(F.any_value("text").alias("text"))
+    piece = F.col("text").substr(F.col("first").cast("int") + 1, F.col("strings") + width - 1)
     spans = (
-        distinct.select(*_KEY, "text")
-        .join(shared, _KEY)
-        .mapInArrow(_contexts(width), "text_a long, text_b long, anchor long, first long, piece binary")
+        distinct.join(listed.join(again, "anchor"), _KEY)
+        .select(*_KEY, "anchor", "first", piece.alias("piece"))
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_sorted_pieces(width), "text_a long, text_b long, low long, high long")
         .groupBy(_KEY)
         .agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     )
-    whole = ((F.col("copies") > 1) & (F.octet_length("text") >= width)).alias("whole")
+    whole = rows.groupBy(_KEY).agg((F.count(F.lit(1)) > 1).alias("copied")).where("copied")
     results = (
         distinct.join(spans, _KEY, "left")
-        .select(*_KEY, "text", "spans", whole)
+        .join(whole, _KEY, "left")
+        .select(*_KEY, "text", "spans", ((F.octet_length("text") >= width) & F.col("copied").isNotNull()).alias("whole"))
         .mapInArrow(
             _without_spans,
             "text_a long, text_b long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
