@@ -16,6 +16,9 @@ from flightlens.session import scratch_path
 #: A document goes if less than this share of its character n-grams is in use in its language.
 LEAST_LANGUAGE_SCORE = 0.3
 
+#: Texts that share this much of their five-word shingles are near copies.
+NEAR_COPY = 0.8
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fill in missing languages; drop documents without letters or in no known language."""
@@ -33,7 +36,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of similar texts."""
-    dropped = near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id")
+    dropped = near_dedup.near_duplicates(docs, NEAR_COPY).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -3,11 +3,13 @@
 A table key has to combine several minhashes, and many tables are needed to miss
 nothing. Here two small collections of combined minhashes are computed, and each
 pair of one from either makes a table's key: 2 x 8 combinations of 3 minhashes
-give 64 tables of 6, so 48 minhashes do the work of 384.
+give 64 tables of 6, so 48 minhashes do the work of 384. The lower the threshold,
+the more combinations are taken.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,16 +22,14 @@ from flightlens.llm.graph import connected_components
 from flightlens.llm.shingles import mix, shingle_rows
 from flightlens.session import checkpoint_dir
 
-COLLECTION = 8
 ROWS = 3
 
+#: The share of pairs at the threshold that no table may find.
+MISSED = 0.001
+
 #: Documents of a family that are compared at once; larger families are compared block by block.
 BLOCK = 128
 
-_random = np.random.default_rng(17)
-_FACTORS = _random.integers(0, 2**64, 2 * COLLECTION * ROWS, dtype=np.uint64) | np.uint64(1)
-_SALTS = _random.integers(0, 2**64, 2 * COLLECTION * ROWS, dtype=np.uint64)
-
 _SET = ["set_a", "set_b", "n_shingles"]
 
 
@@ -39,22 +39,37 @@ def minhashes(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return np.min(parts, axis=0)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for found in shingle_rows(batch.column("text")):
-            unique = np.unique(found)
-            if len(unique):
-                parts = mix(minhashes(unique, _FACTORS) ^ _SALTS).reshape(2, COLLECTION, ROWS)
-                left, right = mix(parts.sum(axis=2, dtype=np.uint64)).view(np.int64)
-                sums = [int(mix(unique ^ salt).sum(dtype=np.uint64).view(np.int64)) for salt in _SALTS[:2]]
-                rows.append((*sums, len(unique), left, right))
-            else:
-                rows.append((0, 0, 0, None, None))
-        columns = list(zip(*rows, strict=True)) or [[]] * 5
-        kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2
-        arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", *_SET, "left", "right"])
+def collection_size(threshold: float) -> int:
+    """Combinations in each collection, so that at most ``MISSED`` of the pairs at ``threshold`` share no table key.
+
+    A pair shares a key if it agrees on a combination in both collections.
+    """
+    return math.ceil(math.log(MISSED / 2) / math.log1p(-(threshold**ROWS))) if threshold < 1 else 1
+
+
+def _sketches(collection: int):
+    random = np.random.default_rng(17)
+    factors = random.integers(0, 2**64, 2 * collection * ROWS, dtype=np.uint64) | np.uint64(1)
+    salts = random.integers(0, 2**64, 2 * collection * ROWS, dtype=np.uint64)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for found in shingle_rows(batch.column("text")):
+                unique = np.unique(found)
+                if len(unique):
+                    parts = mix(minhashes(unique, factors) ^ salts).reshape(2, collection, ROWS)
+                    left, right = mix(parts.sum(axis=2, dtype=np.uint64)).view(np.int64)
+                    sums = [int(mix(unique ^ salt).sum(dtype=np.uint64).view(np.int64)) for salt in salts[:2]]
+                    rows.append((*sums, len(unique), left, right))
+                else:
+                    rows.append((0, 0, 0, None, None))
+            columns = list(zip(*rows, strict=True)) or [[]] * 5
+            kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2
+            arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", *_SET, "left", "right"])
+
+    return sketch
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,12 +163,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
     ``kept`` (it is that document). A text without words is linked with nothing,
     null counts as empty, and one with fewer than five words has a single shingle.
     A row without ``doc_id`` has no component and is kept. Repeats of a row share
-    its component. Tables miss a pair at the threshold once in a thousand, and
+    its component. Tables miss a pair at the threshold once in a thousand at most, and
     more similar ones far less.
     """
     checkpoint_dir(docs.sparkSession)
     schema = "doc_id long, set_a long, set_b long, n_shingles long, left array<long>, right array<long>"
-    sketches = docs.select("doc_id", "text").mapInArrow(_sketch, schema).checkpoint()
+    sketches = docs.select("doc_id", "text").mapInArrow(_sketches(collection_size(threshold)), schema).checkpoint()
     distinct = (
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy(_SET)

@@ -3,6 +3,8 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
+from flightlens.llm.near_dedup import MISSED, ROWS, collection_size
+from tests.llm.conftest import prose
 
 
 def test_every_stage_takes_effect(spark, tmp_path, sf001):
@@ -19,6 +21,16 @@ def test_every_stage_takes_effect(spark, tmp_path, sf001):
     assert left == {1, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12}
 
 
+def test_near_copies_share_four_fifths_of_their_shingles(documents):
+    words = prose(4, 204).split()
+    changed = {n: " ".join("other" if i in range(20, 20 + 20 * n, 20) else w for i, w in enumerate(words)) for n in (4, 5)}
+    # Of 200 shingles each, 180 and 175 are shared: 0.82 and 0.78 of all.
+    for n, left in ((4, [1]), (5, [1, 2])):
+        docs = documents([(1, " ".join(words)), (2, changed[n])])
+        assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(docs.sparkSession, docs, "").collect()) == left
+    assert 2 * (1 - corpus_pipeline.NEAR_COPY**ROWS) ** collection_size(corpus_pipeline.NEAR_COPY) <= MISSED
+
+
 def test_stages_keep_the_columns(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
