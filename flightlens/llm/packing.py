@@ -8,6 +8,7 @@ of unfilled sequences are exchanged between partitions and packed again.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -50,25 +51,41 @@ class _Merged(dict):
         return ids
 
 
-def _tokenizer(ranks: bytes):
+def _tokenizer(ranks: bytes, added: dict[str, int]):
     import regex
 
     parts, merged = regex.compile(SPLIT), _Merged(ranks)
-    return lambda text: b"".join([merged[part] for part in parts.findall(text)])
+    whole = {token: id_.to_bytes(4, "little") for token, id_ in added.items()}
+    apart = re.compile(f"({'|'.join(map(re.escape, sorted(whole, key=len, reverse=True))) or '(?!)'})")
+
+    def encode(text: str) -> bytes:
+        found = []
+        for i, between in enumerate(apart.split(text)):
+            found += [whole[between]] if i % 2 else [merged[part] for part in parts.findall(between)]
+        return b"".join(found)
+
+    return encode
+
+
+def _added_tokens(ranks_path: str) -> dict[str, int]:
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
 
 
 def token_pieces(docs: DataFrame, ranks_path: str, length: int = 2048) -> DataFrame:
     """The pieces of each text of ``docs`` (``doc_id``, ``text``): token ids and an end id, cut only if too long.
 
-    ``ranks_path`` names the byte-pair vocabulary as ranks. Cuts leave pieces of
+    ``ranks_path`` names the byte-pair vocabulary as ranks; the json of that name beside
+    it lists the added tokens, which are never split or merged. Cuts leave pieces of
     exactly ``length`` tokens but for the first, which may be shorter. A null or
     empty text is just its end id.
     """
     with open(ranks_path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary's fixed size
+    added = _added_tokens(ranks_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(ranks.value)
+        encode = _tokenizer(ranks.value, added)
         for batch in batches:
             found = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):

@@ -14,6 +14,7 @@ from tests.llm.conftest import prose
 
 def test_tokens_and_places(documents):
     texts = [None, "", " ", "don't  stop\n\n  now", "Ünïcødé 漢字 \U0001f600", prose(1, 900), prose(2, 30), prose(2, 30), " x  y"]
+    texts += ["one <|endoftext|> two", "<|endoftext|><|endoftext|>\n", "a  <|endoftext|>  b <|endoftext|", prose(3, 300) + "<|endoftext|>"]
     rows = packing.pack_documents(documents(list(enumerate(texts))), packing.default_ranks(), 256).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
