@@ -31,7 +31,10 @@ _letters: np.ndarray | None = None
 
 @dataclass
 class LanguageModel:
-    """``masks`` has a bit per language at each place; ``chance`` is how often a language's bit is set at random."""
+    """``masks`` has a row of places for every 64 languages, with a bit for each language at each place.
+
+    ``chance`` is how often a language's bit is set at random.
+    """
 
     languages: list[str]
     masks: np.ndarray
@@ -90,48 +93,52 @@ def learn_languages(
     """Learn from ``labelled`` (``doc_id``, ``text``, ``lang``) which n-grams each language uses.
 
     About ``sample`` documents of each language are read, chosen by a hash of their
-    id; of more than 64 languages, the 64 most frequent are learned. A language
-    uses an n-gram if that makes up ``rarest`` of its n-grams at least, and at least
-    ``least_share`` of the share that it has in any language. So a language has at
-    most 1 / ``rarest`` n-grams, whatever the sample, and stray foreign words don't count.
+    id. A language uses an n-gram if that makes up ``rarest`` of its n-grams at least,
+    and at least ``least_share`` of the share that it has in any language. So a language
+    has at most 1 / ``rarest`` n-grams, whatever the sample, and stray foreign words
+    don't count.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()
-    languages = sorted(r["lang"] for r in sizes)
-    masks = np.zeros(1 << bits, np.uint64)
+    sizes = sorted((r["lang"], r["count"]) for r in rows.groupBy("lang").count().collect())
+    languages = [language for language, _ in sizes]
+    masks = np.zeros((-(-len(languages) // 64), 1 << bits), np.uint64)
+    filled = np.zeros(len(languages))
     if languages:
-        chosen = F.lit(False)
-        for r in sizes:
-            part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1, sample / r["count"]))
-            chosen = chosen | ((F.col("lang") == r["lang"]) & part)
-        counts = rows.where(chosen).select("text", "lang").mapInArrow(_counted, "lang string, gram long, n long")
+        parts = [(name, number, int(1_000_000 * min(1, sample / n))) for number, (name, n) in enumerate(sizes)]
+        parts = F.broadcast(labelled.sparkSession.createDataFrame(parts, "lang string, number int, part int"))
+        chosen = rows.join(parts, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("part"))
+        counts = chosen.select("text", "lang").mapInArrow(_counted, "lang string, gram long, n long")
         counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-        totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-        share = F.col("n") / F.element_at(F.create_map(*[F.lit(x) for kv in totals.items() for x in kv]), F.col("lang"))
+        totals = [(r["lang"], r["n"]) for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()]
+        totals = F.broadcast(labelled.sparkSession.createDataFrame(totals, "lang string, total long"))
         used = (
-            counts.withColumn("share", share)
+            counts.join(totals, "lang")
+            .withColumn("share", F.col("n") / F.col("total"))
             .where(F.col("share") >= rarest)
+            .join(parts, "lang")
             .groupBy("gram")
-            .agg(F.collect_list(F.struct("lang", "share")).alias("of"), F.max("share").alias("most"))
+            .agg(F.collect_list(F.struct("number", "share")).alias("of"), F.max("share").alias("most"))
             .select("gram", F.explode("of").alias("of"), "most")
             .where(F.col("of.share") >= least_share * F.col("most"))
-            .select("gram", "of.lang")
+            .select("gram", "of.number")
             .toPandas()
         )
-        for bit, language in enumerate(languages):
-            for place in _places(used.loc[used["lang"] == language, "gram"].to_numpy(np.int64).view(np.uint64), bits):
-                masks[place] |= np.uint64(1 << bit)
-    filled = np.array([((masks >> np.uint64(bit)) & np.uint64(1)).mean() for bit in range(len(languages))])
+        for number, grams in used.groupby("number")["gram"]:
+            row, bit = masks[number // 64], np.uint64(number % 64)
+            for place in _places(grams.to_numpy(np.int64).view(np.uint64), bits):
+                row[place] |= np.uint64(1) << bit
+            filled[number] = ((row >> bit) & np.uint64(1)).mean()
     return LanguageModel(languages, masks, filled ** len(_HASHES))
 
 
 def _predict(model: LanguageModel, text: str | None) -> tuple[str, float]:
-    hits, total, bits = np.zeros(len(model.languages)), 0, len(model.masks).bit_length() - 1
+    hits, total, bits = np.zeros(len(model.languages)), 0, model.masks.shape[1].bit_length() - 1
     for grams in ngrams(text or "") if model.languages else ():
-        a, b, c = (model.masks[place] for place in _places(grams, bits))
-        values, counts = np.unique(a & b & c, return_counts=True)
-        for bit in range(len(hits)):
-            hits[bit] += counts[(values >> np.uint64(bit)) & np.uint64(1) == 1].sum()
+        a, b, c = _places(grams, bits)
+        for first, row in zip(range(0, len(hits), 64), model.masks, strict=True):
+            values, counts = np.unique(row[a] & row[b] & row[c], return_counts=True)
+            for bit in range(min(64, len(hits) - first)):
+                hits[first + bit] += counts[(values >> np.uint64(bit)) & np.uint64(1) == 1].sum()
         total += len(grams)
     if not total:
         return UNKNOWN, 0.0

@@ -34,6 +34,15 @@ def test_odd_texts(spark, two):
     assert rows[2].score == 0
 
 
+def test_many_languages(spark):
+    # Made-up languages, each with letters of its own.
+    own = {f"l{i:03}": "".join(chr(0x4E00 + 5 * i + k) for k in range(5)) for i in range(150)}
+    rows = [(i, f"{letters} {letters[::-1]} " * 9, name) for i, (name, letters) in enumerate(own.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify_language(docs, language.learn_languages(docs)).collect()
+    assert len(found) == 150 and all(r.lang_pred == r.lang and r.score > 0.9 for r in found)
+
+
 def test_nothing_learned(two):
     model = language.learn_languages(two.where("false"))
     assert {r.lang_pred for r in language.identify_language(two.drop("score"), model).collect()} == {"und"}
