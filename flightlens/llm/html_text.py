@@ -2,21 +2,23 @@
 
 Each page scores its containers and votes for the path of the best. A path is the
 tags and classes from the top, without digits, so it fits pages of one template.
-The host's winning paths then tell where to extract, also on pages where an
-advert or a long comment outweighs a short article.
+Of the paths on a page, the one with most votes of its host tells where to extract,
+also on pages where an advert or a long comment outweighs a short article.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.session import checkpoint_dir
+
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup"
@@ -43,7 +45,7 @@ BESIDE_WORDS = re.compile(
 )
 ARTICLE = {"article", "main"}
 
-#: Shares into which a host's pages are dealt, as one host may have a third of all pages.
+#: Shares into which the pages of one layout are dealt, as it may have a third of all pages.
 SHARES = 32
 
 
@@ -131,62 +133,102 @@ class _Page(HTMLParser):
         best = max(scores, key=lambda at: (scores[at], -at), default=0)
         return self.paths[best], scores.get(best, 0.0)
 
-    def text_at(self, path: str) -> str:
-        """The blocks below all elements with this path, in page order."""
-        inside = [False] * len(self.tags)
-        for at in range(len(self.tags)):
-            inside[at] = self.paths[at] == path or (at > 0 and inside[self.parents[at]])
-        return " ".join(text for at, text, _ in self.blocks if inside[at])
+    def places(self) -> dict[str, list[tuple[int, int]]]:
+        """Each path with text, sorted, and where its blocks are: the first and the number for each element."""
+        first, end = [len(self.blocks)] * len(self.tags), [0] * len(self.tags)
+        for i, (at, _, _) in enumerate(self.blocks):
+            first[at], end[at] = min(first[at], i), i + 1
+        for at in range(len(self.tags) - 1, 0, -1):
+            above = self.parents[at]
+            first[above], end[above] = min(first[above], first[at]), max(end[above], end[at])
+        found: dict[str, list[tuple[int, int]]] = {}
+        for at, path in enumerate(self.paths):
+            if end[at]:
+                found.setdefault(path, []).append((first[at], end[at] - first[at]))
+        return dict(sorted(found.items()))
 
 
 def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1))
 
 
-def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        best = [_Page(html.as_py() or "").best_path() for html in batch.column("html")]
-        paths, scores = pa.array([p for p, _ in best], pa.string()), pa.array([s for _, s in best], pa.float64())
-        yield pa.RecordBatch.from_arrays([batch.column("host"), paths, scores], ["host", "path", "score"])
+def _layout(paths: Iterable[str]) -> bytes:
+    return hashlib.blake2b("\n".join(paths).encode(), digest_size=16).digest()
 
 
-def _extract(html: str | None, paths: list[str] | None) -> str:
-    page = _Page(html or "")
-    known = set(page.paths)
-    for path in paths if paths is not None else ():
-        if path in known and (text := page.text_at(path)):
-            return text
-    return page.text_at(page.best_path()[0])
+_VOTES = pa.schema(
+    {"host": pa.string(), "layout": pa.binary(), "paths": pa.list_(pa.string()), "path": pa.string(), "score": pa.float64()}
+)
+_PLACE = pa.struct({"first": pa.int32(), "n": pa.int32()})
+_BLOCKS = {"layout": pa.binary(), "own": pa.int32(), "blocks": pa.list_(pa.string()), "places": pa.list_(pa.list_(_PLACE))}
 
 
-def host_paths(pages: DataFrame, most: int = 5) -> DataFrame:
-    """``host`` and its ``paths``: those that most pages voted for, best first, ``most`` at most.
+def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
+            page = _Page(html.as_py() or "")
+            paths, (path, score) = list(page.places()), page.best_path()
+            rows.append((host, _layout(paths), paths, path, score))
+        columns = list(zip(*rows, strict=True)) or [[]] * len(_VOTES)
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _VOTES, strict=True)], schema=_VOTES)
+
 
-    Votes for one path are counted in every task before they are shuffled, so a host with
-    very many pages is no burden. Pages without text don't vote.
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for html in batch.column("html"):
+            page = _Page(html.as_py() or "")
+            places = page.places()
+            own = list(places).index(page.best_path()[0]) if places else None
+            at = [[{"first": first, "n": n} for first, n in of] for of in places.values()]
+            rows.append((_layout(places), own, [text for _, text, _ in page.blocks], at))
+        columns = list(zip(*rows, strict=True)) or [[]] * len(_BLOCKS)
+        kept = [name for name in batch.schema.names if name != "html"]
+        arrays = [pa.array(c, kind) for c, kind in zip(columns, _BLOCKS.values(), strict=True)]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *arrays], [*kept, *_BLOCKS])
+
+
+def layout_places(pages: DataFrame) -> DataFrame:
+    """``host``, ``layout`` and ``place``: which of a layout's sorted paths most pages of the host voted for.
+
+    A layout is the set of paths with text on a page. Pages of one layout are counted in
+    every task before they are shuffled, so a host with very many pages is no burden.
+    Pages without text don't vote, and layouts without any path voted for are left out.
     """
+    checkpoint_dir(pages.sparkSession)
     read = pages.select(_host(F.col("url")).alias("host"), "html")
-    votes = read.mapInArrow(_votes, "host string, path string, score double").where("score > 0")
-    counted = votes.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("score"))
-    ranked = F.reverse(F.array_sort(F.collect_list(F.struct("n", "score", "path"))))
-    return counted.groupBy("host").agg(F.slice(ranked, 1, most)["path"].alias("paths"))
+    seen = (
+        read.mapInArrow(_votes, "host string, layout binary, paths array<string>, path string, score double")
+        .withColumn("paths", F.transform("paths", lambda path: F.xxhash64(path)))
+        .groupBy("host", "layout", "path")
+        .agg(F.first("paths").alias("paths"), F.count_if(F.col("score") > 0).alias("n"), F.sum("score").alias("score"))
+        .checkpoint()
+    )
+    votes = seen.where("n > 0").groupBy("host", "path").agg(F.sum("n").alias("n"), F.sum("score").alias("score"))
+    votes = votes.select("host", F.xxhash64("path").alias("key"), F.struct("n", "score", "path").alias("votes"))
+    layouts = seen.groupBy("host", "layout").agg(F.first("paths").alias("paths"))
+    candidates = layouts.select("host", "layout", F.posexplode("paths").alias("place", "key"))
+    return candidates.join(votes, ["host", "key"]).groupBy("host", "layout").agg(F.max_by("place", "votes").alias("place"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """The article of each row of ``pages`` (``page_id``, ``url``, ``html``): ``text`` and ``n_chars``.
 
-    The first of the host's winning paths that has text on the page is taken; where
-    none has, the page's own best container. Null or empty html and pages without
-    text give an empty text. Pages without a host in their url vote together.
+    Of the paths that have text on the page, the one that most pages of the host voted
+    for is taken; where none has a vote, the page's own best container. Null or empty
+    html and pages without text give an empty text. Pages without a host in their url
+    vote together.
     """
-
-    @F.pandas_udf("string")
-    def extract(html: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([_extract(h, p) for h, p in zip(html, paths, strict=True)], dtype=str)
-
     share = F.pmod(F.xxhash64("page_id"), F.lit(SHARES)).cast("int")
-    rows = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"), share.alias("share"))
-    paths = host_paths(pages).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-    rows = rows.join(paths, ["host", "share"], "left")
-    found = rows.select("page_id", "url", extract("html", "paths").alias("text"))
+    rows = pages.select("page_id", "url", _host(F.col("url")).alias("host"), share.alias("share"), "html")
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.drop("html").schema)
+    read = rows.mapInArrow(
+        _blocks, f"{kept}, layout binary, own int, blocks array<string>, places array<array<struct<first: int, n: int>>>"
+    )
+    places = layout_places(pages).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    found = read.join(places, ["host", "layout", "share"], "left")
+    at = F.get("places", F.coalesce("place", "own"))
+    parts = F.flatten(F.transform(at, lambda of: F.slice("blocks", of["first"] + 1, of["n"])))
+    found = found.select("page_id", "url", F.coalesce(F.array_join(parts, " "), F.lit("")).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -25,6 +25,15 @@ def test_the_host_decides_where_a_page_alone_would_err(spark):
     assert texts[5] == "tale" and texts[6].startswith("extra")
 
 
+def test_a_host_with_many_templates(spark):
+    body = '<body><div class="{0}"><p>{1}</p></div><div class="extra-{0}"><p>{2}</p></div>'
+    names = ["story", "essay", "report", "review", "letter", "recipe", "travel", "column"]
+    pages = [(10 * k + i, "//d.example/", body.format(name, "tale " * 30, "extra")) for k, name in enumerate(names) for i in range(3)]
+    pages += [(10 * k + 9, "//d.example/", body.format(name, name, "extra " * 25)) for k, name in enumerate(names)]
+    texts = {r.page_id: r.text for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert [texts[10 * k + 9] for k in range(len(names))] == names
+
+
 def test_odd_pages(spark):
     pages = [(1, None, None), (2, "http://c.example", ""), (3, "http://c.example", "plain  text"), (4, "x", "<p>open <b>tag"),
              (5, "http://c.example", "<script>only()</script>"), (5, "http://c.example", "<script>only()</script>")]
