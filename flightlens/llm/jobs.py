@@ -13,7 +13,9 @@ from flightlens.llm import (
     near_dedup,
     packing,
     repeated_spans,
+    resampling,
     secret_scan,
+    token_counts,
     warc,
 )
 from flightlens.session import scratch_path
@@ -71,3 +73,13 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items occur in which documents."""
     return decontaminate.contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and token count of every document, and which are longer than a context of 4096 tokens."""
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), token_counts.default_model())
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's words, with the weights of all."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
