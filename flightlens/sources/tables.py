@@ -160,6 +160,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files and folders that match a glob pattern; none if its folder doesn't exist."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(where)
+    return [status.getPath().toString() for status in found or []]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """Location of a table in a data folder: ``<dir>/<name>.parquet``, else ``<dir>/<name>``, else None."""
     plain = f"{data_dir.rstrip('/')}/{name}"

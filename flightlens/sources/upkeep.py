@@ -1,10 +1,6 @@
 """Keeping the stored tables current: flight upsert, weather append, time repairs and schema drift.
 
-The stored tables are Parquet folders partitioned by date. A merge rewrites
-only the date partitions its batch touches: the merged rows of those
-partitions are written to a staging folder first and then published with
-Spark's dynamic partition overwrite, so the files being read are never the
-files being replaced.
+The stored tables are Parquet folders partitioned by date.
 """
 
 from __future__ import annotations
@@ -190,16 +186,6 @@ def write_partitioned(df: DataFrame, path: str, time_col: str, mode: str = "over
     _by_partition(df, time_col).write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
 
 
-def publish_partitions(rows: DataFrame, table_path: str, time_col: str) -> None:
-    """Replace exactly the date partitions present in ``rows`` (dynamic partition overwrite).
-
-    ``rows`` must not read ``table_path`` any more, and must stay readable until
-    this returns: a crash midway is mended by publishing the same rows again.
-    """
-    _by_partition(rows, time_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        PARTITION_COLUMN).parquet(table_path)
-
-
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a date-partitioned table under its schema (an empty table reads as no rows)."""
     stored = T.StructType(schema.fields + [T.StructField(PARTITION_COLUMN, T.DateType())])

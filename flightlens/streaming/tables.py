@@ -1,19 +1,19 @@
 """Folder layout of a live set of stored tables and the batch steps that update it.
 
-``root/flights`` is partitioned by departure date, ``root/weather_snapshots`` by
-load and date, ``root/airports`` is a small dimension. ``root/flight_rejects``,
-``root/poll_errors`` and ``root/weather_poll_errors`` collect rejected rows and
-failed responses, ``root/_ledger`` the polls applied by each batch.
-
-A flight batch is worked out completely in ``root/_batches`` before any table
-changes. After a crash the same result is published again, never merged again,
-so rows and ids are those of a run without a crash. The folder of a batch that is
-done can be deleted at any time but for its ``done`` marker.
+Flights and airports are read through snapshots. ``root/_snapshots/N`` names the folder
+of every departure date's flights and that of the airports. A batch writes new folders
+beside those in use and then one new snapshot, which switches all readers at once: they
+see the tables before the batch or after it, never a mixture. A batch cut off earlier
+has changed nothing and is simply worked out again.
+
+``root/weather_snapshots`` is partitioned by load and date. ``root/flight_rejects``,
+``root/poll_errors`` and ``root/weather_poll_errors`` collect rejected rows and failed
+responses by batch.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,44 +24,83 @@ from flightlens.session import HUB, ensure_utc
 from flightlens.sources import feeds as fd
 from flightlens.sources import upkeep as up
 from flightlens.sources.tables import (
-    AIRPORT_COLUMNS, AIRPORTS_SCHEMA, FLIGHTS_SCHEMA, WEATHER_SCHEMA, load_table, path_exists,
+    AIRPORT_COLUMNS, AIRPORTS_SCHEMA, FLIGHT_COLUMNS, FLIGHT_POLLS_SCHEMA, FLIGHTS_SCHEMA, WEATHER_POLLS_SCHEMA,
+    WEATHER_SCHEMA, find_paths, load_table, remove_folder,
 )
 
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("poll_id", T.LongType()),
-    T.StructField("max_id", T.LongType()),
-])
-
 #: Load that holds the readings a live table started with.
 FIRST_LOAD = "stored"
 
+_SNAPSHOT = "batch_id long, next_id long, folder string"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """What readers see: the folder of each date's flights and of the airports, relative to the root.
+
+    ``batch_id`` is the last batch in it (-1 before the first), ``next_id`` the first free flight id.
+    """
+
+    number: int
+    batch_id: int
+    next_id: int
+    flights: dict[str, str] = field(default_factory=dict)
+    airports: str | None = None
+
+    @property
+    def folders(self) -> set[str]:
+        return {*self.flights.values(), *([self.airports] if self.airports else [])}
+
+
+def _date_folder(date) -> str:
+    return f"{up.PARTITION_COLUMN}={date or '__HIVE_DEFAULT_PARTITION__'}"
+
 
 @dataclass(frozen=True)
 class StoredTables:
-    """A live set of stored tables under one root folder."""
+    """A live set of stored tables under one root folder. One stream of each kind may write to it."""
 
     root: str
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def snapshot(self, spark: SparkSession) -> Snapshot:
+        """The newest complete snapshot."""
+        numbers = [int(path.split("/")[-2]) for path in find_paths(spark, self.path("_snapshots/*/_SUCCESS"))]
+        if not numbers:
+            return Snapshot(-1, -1, 1)
+        rows = spark.read.schema(_SNAPSHOT).parquet(self.path(f"_snapshots/{max(numbers)}")).collect()
+        flights = {r.folder.split("/")[-1]: r.folder for r in rows if r.folder and r.folder.startswith("flights/")}
+        airports = next((r.folder for r in rows if r.folder and r.folder.startswith("airports/")), None)
+        return Snapshot(max(numbers), rows[0].batch_id, rows[0].next_id, flights, airports)
+
+    def publish(self, spark: SparkSession, snapshot: Snapshot) -> None:
+        """Make a snapshot the current one; it counts once its last file, ``_SUCCESS``, is there."""
+        rows = [(snapshot.batch_id, snapshot.next_id, name) for name in sorted(snapshot.folders) or [None]]
+        spark.createDataFrame(rows, _SNAPSHOT).coalesce(1).write.mode("overwrite").parquet(
+            self.path(f"_snapshots/{snapshot.number}"))
+
+    def write_flights(self, spark: SparkSession, flights: DataFrame, version: str) -> dict[str, str]:
+        """Write flights as a new version beside those in use; returns its folder for each date."""
+        up.write_partitioned(flights, self.path(f"flights/{version}"), "scheduled_departure")
+        dates = find_paths(spark, self.path(f"flights/{version}/{up.PARTITION_COLUMN}=*"))
+        return {path.split("/")[-1]: "/".join(path.split("/")[-3:]) for path in dates}
+
+    def read_flights(self, spark: SparkSession, snapshot: Snapshot, dates: list | None = None) -> DataFrame:
+        """A snapshot's flights, of all departure dates or of some (``None`` for rows without one)."""
+        names = snapshot.flights if dates is None else [name for name in map(_date_folder, dates) if name in snapshot.flights]
+        if not names:
+            return spark.createDataFrame([], FLIGHTS_SCHEMA)
+        paths = [self.path(snapshot.flights[name]) for name in names]
+        return spark.read.schema(FLIGHTS_SCHEMA).parquet(*paths).select(*FLIGHT_COLUMNS)
+
     def flights(self, spark: SparkSession) -> DataFrame:
-        return up.read_partitioned(spark, self.path("flights"), FLIGHTS_SCHEMA)
-
-    def flights_on(self, spark: SparkSession, dates: list) -> DataFrame:
-        """Stored flights of the given departure dates (``None`` for rows without one).
-
-        The filter is on the partition column, so only those folders are read.
-        """
-        stored_schema = T.StructType(FLIGHTS_SCHEMA.fields + [T.StructField(up.PARTITION_COLUMN, T.DateType())])
-        raw = spark.read.schema(stored_schema).parquet(self.path("flights"))
-        part = F.col(up.PARTITION_COLUMN)
-        dated = [d for d in dates if d is not None]
-        cond = part.isin(*dated) if dated else F.lit(False)
-        if any(d is None for d in dates):
-            cond = cond | part.isNull()
-        return raw.where(cond).select(*[F.col(f.name).cast(f.dataType) for f in FLIGHTS_SCHEMA.fields])
+        return self.read_flights(spark, self.snapshot(spark))
+
+    def airports(self, spark: SparkSession) -> DataFrame:
+        folder = self.snapshot(spark).airports
+        return spark.read.schema(AIRPORTS_SCHEMA).parquet(self.path(folder)).select(*AIRPORT_COLUMNS)
 
     def weather_loads(self, spark: SparkSession) -> DataFrame:
         """Stored readings with the ``load`` that wrote them."""
@@ -71,27 +110,31 @@ class StoredTables:
     def weather(self, spark: SparkSession) -> DataFrame:
         return self.weather_loads(spark).drop("load")
 
-    def airports(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(AIRPORTS_SCHEMA).parquet(self.path("airports")).select(*AIRPORT_COLUMNS)
-
-    def ledger(self, spark: SparkSession, name: str) -> DataFrame:
-        path = self.path(f"_ledger/{name}")
-        if not path_exists(spark, path):
-            return spark.createDataFrame([], LEDGER_SCHEMA)
-        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    def create(self, spark: SparkSession, flights: DataFrame | None = None, airports: DataFrame | None = None,
+               weather: DataFrame | None = None) -> StoredTables:
+        """Write the first content of the tables; those not given are left as they are."""
+        ensure_utc(spark)
+        old = self.snapshot(spark)
+        new = replace(old, number=old.number + 1)
+        if flights is not None:
+            folders = self.write_flights(spark, flights, f"start-{new.number}")
+            new = replace(new, flights=folders, next_id=up.next_id(flights))
+        if airports is not None:
+            new = replace(new, airports=f"airports/start-{new.number}")
+            airports.write.parquet(self.path(new.airports))
+        if weather is not None:
+            up.write_partitioned(weather, self.path(f"weather_snapshots/load={FIRST_LOAD}"), "recorded_at")
+        if new.folders != old.folders:
+            self.publish(spark, new)
+        return self
 
     def initialize(self, spark: SparkSession, data_dir: str,
-                   names: tuple[str, ...] = ("flights", "weather_snapshots", "airports")) -> "StoredTables":
+                   names: tuple[str, ...] = ("flights", "weather_snapshots", "airports")) -> StoredTables:
         """Copy stored tables of a data folder into this layout (flights and weather by date)."""
-        ensure_utc(spark)
-        if "flights" in names:
-            up.write_partitioned(load_table(spark, data_dir, "flights"), self.path("flights"), "scheduled_departure")
-        if "weather_snapshots" in names:
-            up.write_partitioned(load_table(spark, data_dir, "weather_snapshots"),
-                                 self.path(f"weather_snapshots/load={FIRST_LOAD}"), "recorded_at")
-        if "airports" in names:
-            load_table(spark, data_dir, "airports").write.mode("overwrite").parquet(self.path("airports"))
-        return self
+        flights, weather, airports = (
+            load_table(spark, data_dir, name) if name in names else None
+            for name in ("flights", "weather_snapshots", "airports"))
+        return self.create(spark, flights, airports, weather)
 
 
 def write_records(polls: DataFrame, folder: str, zone_names: list[str]) -> DataFrame:
@@ -103,93 +146,64 @@ def write_records(polls: DataFrame, folder: str, zone_names: list[str]) -> DataF
     return polls.sparkSession.read.schema(checked.schema).parquet(folder)
 
 
-def _mark(spark: SparkSession, path: str) -> None:
-    spark.range(1).write.mode("overwrite").parquet(path)
-
+def _landed(polls: DataFrame, schema: T.StructType, folder: str) -> DataFrame:
+    """A stored copy of a micro-batch: its stream's state is updated by exactly one run of the batch."""
+    polls.write.mode("overwrite").parquet(folder)
+    return polls.sparkSession.read.schema(schema).parquet(folder)
 
-def _marked(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
 
-
-def prepare_flight_batch(
+def apply_flight_polls(
     spark: SparkSession, tables: StoredTables, polls: DataFrame, batch_id: int, zone_names: list[str],
-    hub: str = HUB,
+    hub: str = HUB, made: set[str] | None = None,
 ) -> None:
-    """Work out what a batch of flight polls changes, without changing any stored table.
+    """Apply one batch of flight poll responses to the stored tables, exactly once.
 
-    Records failed responses and rejected rows under the batch's own partition,
-    and writes the airports and the touched dates' flights as they shall be.
+    ``polls`` must not repeat polls of earlier batches. A batch that is in the current
+    snapshot already is skipped. ``made`` collects the folders this run wrote; those that
+    neither the current snapshot nor the one before names are removed again.
     """
-    folder = tables.path(f"_batches/flights-{batch_id}")
-    ledger = tables.ledger(spark, "flights")
-    fresh = polls.join(ledger.select("poll_id"), "poll_id", "left_anti")
+    ensure_utc(spark)
+    made = set() if made is None else made
+    version, work = f"batch-{batch_id}", f"_work/flights-{batch_id}"
+    made.add(work)
+    fresh = _landed(polls, FLIGHT_POLLS_SCHEMA, tables.path(f"{work}/polls"))
+    old = tables.snapshot(spark)
+    if old.batch_id >= batch_id:
+        return
     fd.flight_poll_errors(fresh).write.mode("overwrite").parquet(tables.path(f"poll_errors/batch_id={batch_id}"))
-    records = write_records(fresh, f"{folder}/records", zone_names)
+    records = write_records(fresh, tables.path(f"{work}/records"), zone_names)
+    records.where(~F.col("valid")).write.mode("overwrite").parquet(tables.path(f"flight_rejects/batch_id={batch_id}"))
     valid = records.where(F.col("valid"))
-    records.where(~F.col("valid")).write.mode("overwrite").parquet(
-        tables.path(f"flight_rejects/batch_id={batch_id}"))
-    register_airports(tables.airports(spark), valid, hub).write.mode("overwrite").parquet(f"{folder}/airports")
+    airports = f"airports/{version}"
+    register_airports(tables.airports(spark), valid, hub).write.mode("overwrite").parquet(tables.path(airports))
 
     updates = up.flight_updates(valid)
     touched = [r[0] for r in updates.select(F.to_date("scheduled_departure")).distinct().collect()]
-    high = ledger.agg(F.max("max_id")).first()[0]
-    first_new_id = int(high) + 1 if high is not None else up.next_id(tables.flights(spark))
-    merged = up.merge_flights(tables.flights_on(spark, touched), updates, first_new_id)
-    merged.write.mode("overwrite").parquet(f"{folder}/flights")
-    top = spark.read.schema(FLIGHTS_SCHEMA).parquet(f"{folder}/flights").agg(F.max("id")).first()[0]
-    fresh.select("poll_id").distinct().withColumn(
-        "max_id", F.lit(max(first_new_id - 1, int(top or 0))).cast("long")
-    ).write.mode("overwrite").parquet(f"{folder}/polls")
-    _mark(spark, f"{folder}/ready")
-
-
-def publish_flight_batch(spark: SparkSession, tables: StoredTables, batch_id: int) -> None:
-    """Put a prepared batch into the stored tables; doing so again changes nothing."""
-    folder = tables.path(f"_batches/flights-{batch_id}")
-    up.publish_partitions(spark.read.schema(FLIGHTS_SCHEMA).parquet(f"{folder}/flights"), tables.path("flights"),
-                          "scheduled_departure")
-    spark.read.schema(AIRPORTS_SCHEMA).parquet(f"{folder}/airports").write.mode("overwrite").parquet(
-        tables.path("airports"))
-    spark.read.parquet(f"{folder}/polls").write.mode("overwrite").parquet(
-        tables.path(f"_ledger/flights/batch_id={batch_id}"))
-    _mark(spark, f"{folder}/done")
-
+    merged = up.merge_flights(tables.read_flights(spark, old, touched), updates, old.next_id)
+    folders = tables.write_flights(spark, merged, version) if touched else {}
+    new = Snapshot(old.number + 1, batch_id, old.next_id, old.flights | folders, airports)
+    top = tables.read_flights(spark, replace(new, flights=folders)).agg(F.max("id")).first()[0]
+    tables.publish(spark, replace(new, next_id=max(old.next_id, int(top or 0) + 1)))
 
-def apply_flight_polls(
-    spark: SparkSession, tables: StoredTables, polls: DataFrame, batch_id: int, zone_names: list[str],
-    hub: str = HUB,
-) -> None:
-    """Apply one batch of flight poll responses to the stored tables, exactly once.
+    made |= {airports, *folders.values(), f"_snapshots/{new.number}"}
+    in_use = new.folders | old.folders | {f"_snapshots/{number}" for number in (old.number, new.number)}
+    for folder in made - in_use:
+        remove_folder(spark, tables.path(folder))
+        made.discard(folder)
 
-    A batch that is done is skipped, one that was prepared is only published. A
-    poll that an earlier batch applied is left out.
-    """
-    ensure_utc(spark)
-    folder = tables.path(f"_batches/flights-{batch_id}")
-    if _marked(spark, f"{folder}/done"):
-        return
-    if not _marked(spark, f"{folder}/ready"):
-        prepare_flight_batch(spark, tables, polls, batch_id, zone_names, hub)
-    publish_flight_batch(spark, tables, batch_id)
 
+def apply_weather_polls(
+    spark: SparkSession, tables: StoredTables, polls: DataFrame, batch_id: int, first_id: int,
+) -> None:
+    """Append the readings of a batch of weather responses, which repeats no polls of earlier batches.
 
-def apply_weather_polls(spark: SparkSession, tables: StoredTables, polls: DataFrame, batch_id: int) -> None:
-    """Append the readings of a batch of weather responses, each poll once over all batches.
-
-    A batch writes only its own load of the table, and replaces that when it is
-    repeated. A reading's id follows from its poll, so earlier loads tell which
-    polls are stored already.
+    A batch writes only its own load of the table and its own part of the error log, and
+    replaces both when it is repeated. A reading's id is its poll's, counted from ``first_id``.
     """
     ensure_utc(spark)
-    loads, own = tables.weather_loads(spark), str(batch_id)
-    base = up.next_id(loads.where(F.col("load") == FIRST_LOAD))
-    earlier = loads.where(~F.col("load").isin(FIRST_LOAD, own)).select("id")
-    readings = up.new_weather_rows(fd.normalize_weather(polls), base).join(earlier, "id", "left_anti")
-    up.write_partitioned(readings, tables.path(f"weather_snapshots/load={own}"), "recorded_at")
-
-    errors, path = fd.weather_poll_errors(polls), tables.path("weather_poll_errors")
-    if path_exists(spark, path):
-        schema = T.StructType([*errors.schema.fields, T.StructField("load", T.StringType())])
-        logged = spark.read.schema(schema).parquet(path).where(F.col("load") != own)
-        errors = errors.join(logged.select("poll_id"), "poll_id", "left_anti")
-    errors.write.mode("overwrite").parquet(f"{path}/load={own}")
+    work = tables.path(f"_work/weather-{batch_id}")
+    fresh = _landed(polls, WEATHER_POLLS_SCHEMA, work)
+    readings = up.new_weather_rows(fd.normalize_weather(fresh), first_id)
+    up.write_partitioned(readings, tables.path(f"weather_snapshots/load={batch_id}"), "recorded_at")
+    fd.weather_poll_errors(fresh).write.mode("overwrite").parquet(tables.path(f"weather_poll_errors/load={batch_id}"))
+    remove_folder(spark, work)

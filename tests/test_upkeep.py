@@ -33,11 +33,13 @@ def _polls(spark, polls):
 
 
 def _tables(spark, root, flights=None):
-    tables = StoredTables(root)
     flights = flights if flights is not None else rows.flights(spark, []).limit(0)
-    up.write_partitioned(flights, tables.path("flights"), "scheduled_departure")
-    rows.airports(spark, [{"code": "DOH", "name": "Hub", "is_hub": True}]).write.parquet(tables.path("airports"))
-    return tables
+    airports = rows.airports(spark, [{"code": "DOH", "name": "Hub", "is_hub": True}])
+    return StoredTables(root).create(spark, flights, airports)
+
+
+def _land(spark, landing, name, polls):
+    _polls(spark, polls).coalesce(1).write.parquet(os.path.join(landing, name))
 
 
 def test_three_polls_of_one_key(spark, tmp_path):
@@ -60,13 +62,14 @@ def test_three_polls_of_one_key(spark, tmp_path):
 
 
 def test_rows_without_departure_time_never_merge_and_replays_change_nothing(spark, tmp_path):
-    polls = _polls(spark, [_poll(1, 1, [_record("scheduled", scheduled=None)]),
-                           _poll(2, 2, [_record("scheduled", scheduled=None)])])
+    polls = [_poll(1, 1, [_record("scheduled", scheduled=None)]), _poll(2, 2, [_record("scheduled", scheduled=None)])]
     tables = _tables(spark, str(tmp_path / "t"))
-    apply_flight_polls(spark, tables, polls, 0, known_zone_names(spark))
-    assert tables.flights(spark).count() == 2
-    apply_flight_polls(spark, tables, polls, 0, known_zone_names(spark))
-    apply_flight_polls(spark, tables, polls, 1, known_zone_names(spark))
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    for name in "abc":
+        _land(spark, landing, name, polls)
+        ingest.ingest_flight_stream(spark, landing + "/*", tables, checkpoint)
+        assert tables.flights(spark).count() == 2
+    apply_flight_polls(spark, tables, _polls(spark, polls), 0, known_zone_names(spark))
     assert tables.flights(spark).count() == 2
 
 
@@ -81,10 +84,10 @@ def test_stream_equals_batch(spark, tmp_path):
     landing = str(tmp_path / "landing")
     checkpoint = str(tmp_path / "checkpoint")
     for i, p in enumerate(polls[:2]):
-        _polls(spark, [p]).coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
+        _land(spark, landing, f"part{i}", [p])
     ingest.ingest_flight_stream(spark, landing + "/*", live, checkpoint)
     for i, p in enumerate(polls[2:] + polls[:1], start=2):
-        _polls(spark, [p]).coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
+        _land(spark, landing, f"part{i}", [p])
     streamed = ingest.ingest_flight_stream(spark, landing + "/*", live, checkpoint)
     cols = [c for c in FLIGHTS_SCHEMA.fieldNames() if c != "id"]
     assert sorted(map(tuple, streamed.select(cols).collect())) == sorted(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from flightlens.functions.text import number_in, strip_space
 from flightlens.functions.times import known_zone_names, local_clock, local_to_utc, resolve_zone
 from flightlens.plans import classifier_jobs, jobs, upkeep_jobs
-from flightlens.sources import upkeep as up
 from flightlens.sources.tables import PREDICTIONS_SCHEMA, WEATHER_POLLS_SCHEMA
 from flightlens.streaming import ingest
 from flightlens.streaming.tables import StoredTables
@@ -69,9 +68,8 @@ def _weather_poll(poll_id, cod=200):
 
 
 def test_weather_stream_appends_each_poll_once(spark, tmp_path):
-    tables = StoredTables(str(tmp_path / "t"))
-    up.write_partitioned(rows.weather(spark, [{"id": 5, "recorded_at": datetime(2026, 3, 1)}]),
-                         tables.path("weather_snapshots/load=stored"), "recorded_at")
+    stored = rows.weather(spark, [{"id": 5, "recorded_at": datetime(2026, 3, 1)}])
+    tables = StoredTables(str(tmp_path / "t")).create(spark, weather=stored)
     landing = str(tmp_path / "landing")
     for i, polls in enumerate([[1, 2, 2], [2, 3], [1, 4]]):
         made = [_weather_poll(p) for p in polls] + [_weather_poll(9, 500)]
@@ -79,6 +77,13 @@ def test_weather_stream_appends_each_poll_once(spark, tmp_path):
         ingest.ingest_weather_stream(spark, f"{landing}/*", tables, str(tmp_path / "checkpoint"))
     assert sorted(r.id for r in tables.weather(spark).collect()) == [5, 6, 7, 8, 9]
     assert spark.read.parquet(tables.path("weather_poll_errors")).count() == 1
+    # What earlier batches wrote is not read again: with its files unreadable, the next batch still knows its polls.
+    for file in (tmp_path / "t/weather_snapshots/load=0").rglob("*.parquet"):
+        (file.parent / f".{file.name}.crc").unlink(missing_ok=True)
+        file.write_bytes(b"not a table")
+    spark.createDataFrame([_weather_poll(2), _weather_poll(7)], WEATHER_POLLS_SCHEMA).coalesce(1).write.parquet(f"{landing}/3")
+    ingest.ingest_weather_stream(spark, f"{landing}/*", tables, str(tmp_path / "checkpoint"))
+    assert [r.id for r in spark.read.parquet(tables.path("weather_snapshots/load=3")).collect()] == [12]
     (tmp_path / "landing/broken").mkdir()
     (tmp_path / "landing/broken/part-0.parquet").write_bytes(b"not a table")
     with pytest.raises(Exception):
