@@ -45,21 +45,38 @@ BESIDE_WORDS = re.compile(
 )
 ARTICLE = {"article", "main"}
 
+#: What an element that is beside the text by its name doesn't hold. One that does is a
+#: wrapper named for its layout, such as "has-sidebar", or the head of the article.
+OF_TEXT = {"h1", "main"}
+
 #: Shares into which the pages of one layout are dealt, as it may have a third of all pages.
 SHARES = 32
 
 
+def _digest(parts: Iterable[str]) -> str:
+    return hashlib.blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=12).hexdigest()
+
+
 class _Page(HTMLParser):
-    """The elements of a page (parent, path, whether beside the text) and its blocks of text in order."""
+    """The elements of a page and its blocks of text in order.
+
+    Of each element: parent, tag, path, whether it or one around it is beside the text by
+    its tag, and whether it is so by its own name. A path is a digest of the tags and
+    classes from the top, so that deep nesting takes no more room.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.parents, self.tags, self.paths, self.beside = [-1], ["#"], [""], [False]
+        self.parents, self.tags, self.paths, self.beside, self.named = [-1], ["#"], [""], [False], [False]
         self.blocks: list[tuple[int, str, int]] = []
+        self.clear = [False]
         self.top, self.text, self.linked, self.in_link = 0, [], 0, False
         self.feed(html)
         self.close()
         self._end_block()
+        for at in range(1, len(self.tags)):
+            self.named[at] |= self.named[self.parents[at]]
+        self.blocks = [block for block in self.blocks if not self.named[block[0]]]
 
     def _end_block(self) -> None:
         if self.text:
@@ -82,7 +99,7 @@ class _Page(HTMLParser):
         names = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
         classes = sorted(re.sub(r"\d+", "", names.get("class", "")).split())
         inside = self.top
-        while inside and self.tags[inside] not in ARTICLE:
+        while tag == "header" and inside and self.tags[inside] not in ARTICLE:
             inside = self.parents[inside]
         beside = (
             self.beside[self.top]
@@ -90,12 +107,20 @@ class _Page(HTMLParser):
             or tag in BESIDE_TEXT
             or (tag == "header" and not inside)
             or "hidden" in names
-            or (tag not in ARTICLE and tag not in ("html", "body") and bool(BESIDE_WORDS.search(" ".join(names.values()))))
         )
+        named = tag not in (*ARTICLE, "html", "body", "header") and bool(BESIDE_WORDS.search(" ".join(names.values())))
+        if tag in OF_TEXT:
+            above = self.top
+            # Elements that were cleared before have nothing named around them.
+            while above and not self.clear[above]:
+                self.named[above], self.clear[above] = False, True
+                above = self.parents[above]
         self.parents.append(self.top)
         self.tags.append(tag)
-        self.paths.append("/".join([self.paths[self.top], ".".join([tag, *classes])]))
+        self.paths.append(_digest([self.paths[self.top], tag, *classes]))
         self.beside.append(beside)
+        self.named.append(named)
+        self.clear.append(False)
         self.top = len(self.tags) - 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.shingles import mix
+from flightlens.session import checkpoint_dir
 
 #: n-grams span this many characters; those that cross a word's edge hold one blank there.
 SIZES = (1, 3, 4)
@@ -87,6 +88,11 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+def sampling_bound(sample: int, rows: int) -> int:
+    """The highest 64-bit hash that counts as chosen if about ``sample`` of ``rows`` are to be."""
+    return min(sample, rows) * (2**64 - 1) // max(rows, 1) - 2**63
+
+
 def learn_languages(
     labelled: DataFrame, sample: int = 2000, rarest: float = 2e-5, least_share: float = 0.2, bits: int = 20
 ) -> LanguageModel:
@@ -104,11 +110,12 @@ def learn_languages(
     masks = np.zeros((-(-len(languages) // 64), 1 << bits), np.uint64)
     filled = np.zeros(len(languages))
     if languages:
-        parts = [(name, number, int(1_000_000 * min(1, sample / n))) for number, (name, n) in enumerate(sizes)]
-        parts = F.broadcast(labelled.sparkSession.createDataFrame(parts, "lang string, number int, part int"))
-        chosen = rows.join(parts, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("part"))
+        parts = [(name, number, sampling_bound(sample, n)) for number, (name, n) in enumerate(sizes)]
+        parts = F.broadcast(labelled.sparkSession.createDataFrame(parts, "lang string, number int, bound long"))
+        chosen = rows.join(parts, "lang").where(F.xxhash64("doc_id") <= F.col("bound"))
         counts = chosen.select("text", "lang").mapInArrow(_counted, "lang string, gram long, n long")
-        counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        checkpoint_dir(labelled.sparkSession)
+        counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()
         totals = [(r["lang"], r["n"]) for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()]
         totals = F.broadcast(labelled.sparkSession.createDataFrame(totals, "lang string, total long"))
         used = (

@@ -7,6 +7,8 @@ split there, and the lengths of the parts give the positions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +27,11 @@ ENTROPY = {"random_hex": 3.3, "random_text": 4.0}
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}+"
 
-#: Long strings that are no secrets: words, numbers, UUIDs, paths and chained words.
-ALLOWED = (
-    r"^(?:[A-Za-z_-]+|[0-9_-]+"
-    r"|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
-    r"|/?(?:[a-z0-9_-]+/)+[a-z0-9_-]*"
-    r"|[A-Za-z]+(?:[-_][A-Za-z]+)*[-_]?[0-9]{1,4})$"
-)
+#: What a character of a candidate can be, from + to z.
+FIRST_CODE, CODES = ord("+"), ord("z") - ord("+") + 1
+
+#: Counts of a window's characters are kept in longs, so many to a long and so many bits for each.
+PACKED, BITS = 12, 5
 
 _MARK = "\u0001"
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
@@ -57,32 +57,64 @@ def _spans(text: Column, pattern: str, kind: int, passes) -> Column:
     return F.aggregate(parts, start.cast(_STATE), step, lambda state: state["found"])
 
 
-def highest_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The most bits per character of any ``window`` characters of ``value``.
+def harmless(value: Column) -> Column:
+    """Whether a long string is no secret: words, numbers, a UUID, a path, or chained words with a short number.
 
-    The window slides one character at a time. Only the counts of the character
-    that enters and the one that leaves change, so the sum of n log2 n is
-    corrected for these two and never computed anew.
+    No pattern repeats a group, for which Java needs stack space by the length of the text.
     """
-    chars = F.split(value, "")
+    plain = value.rlike(
+        r"^(?:[A-Za-z_-]+|[0-9_-]+|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})$"
+    )
+    path = value.rlike("^[a-z0-9_/-]+$") & value.rlike("[a-z0-9_-]/") & ~value.contains("//")
+    numbered = value.rlike("^[A-Za-z][A-Za-z_-]*+[0-9]{1,4}$") & ~value.rlike("[_-]{2}")
+    return plain | path | numbered
 
-    def weight(n: Column) -> Column:
-        return F.when(n > 0, n * F.log2(F.greatest(n, F.lit(1)))).otherwise(F.lit(0.0))
 
-    def count(char: Column, first: Column, last: Column) -> Column:
-        return F.size(F.filter(F.slice(chars, first, last - first + 1), lambda c: c == char)).cast("double")
+def highest_entropy(value: Column, window: int = WINDOW) -> Column:
+    """The most bits per character of any ``window`` characters of ``value`` (31 at most); 0 if it is shorter.
 
-    def step(state: Column, i: Column) -> Column:
-        first = F.greatest(i - window, F.lit(1))
-        n = count(F.get(chars, i - 1), first, i - 1)
-        grown = state["total"] + weight(n + 1) - weight(n)
-        m = count(F.get(chars, i - window - 1), first, i)
-        total = F.when(i > window, grown + weight(m - 1) - weight(m)).otherwise(grown)
-        bits = F.when(i >= window, F.log2(F.lit(float(window))) - total / window).otherwise(F.lit(0.0))
-        return F.struct(total.alias("total"), F.greatest(state["best"], bits).alias("best"))
+    The window slides one character at a time, and the fold keeps how often each
+    character is in it. A step changes the counts of the one that enters and the one
+    that leaves, and the sum of n log2 n by what these two add and take away. The
+    window with the lowest sum has the most entropy.
+    """
+    weight = [n * math.log2(n) if n else 0.0 for n in range(window + 2)]
+    gain = F.array(*[F.lit(more - less) for less, more in zip(weight, weight[1:], strict=False)])
+    slot = lambda char: F.ascii(char) - FIRST_CODE
+    place = lambda char: F.struct(
+        F.floor(slot(char) / PACKED).cast("int").alias("word"), (slot(char) % PACKED * BITS).cast("int").alias("shift")
+    )
+
+    def step(state: Column, x: Column) -> Column:
+        enters, leaves = x["enters"], x["leaves"]
+        packed = lambda at: F.get(state["counts"], at["word"])
+        held = lambda at: F.call_function("shiftright", packed(at), at["shift"]).bitwiseAND((1 << BITS) - 1).cast("int")
+        unit = lambda at: F.call_function("shiftleft", F.lit(1).cast("long"), at["shift"])
+        lost = F.coalesce(F.get(gain, held(leaves) - 1), F.lit(0.0))
+        won = F.get(gain, held(enters) - F.when(enters == leaves, 1).otherwise(0))
+        total = state["total"] - lost + won
+        counts = F.transform(
+            state["counts"],
+            lambda n, word: n
+            + F.when(word == enters["word"], unit(enters)).otherwise(F.lit(0).cast("long"))
+            - F.when(word == leaves["word"], unit(leaves)).otherwise(F.lit(0).cast("long")),
+        )
+        least = F.when(x["full"], F.least(state["least"], total)).otherwise(state["least"])
+        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
+
+    def fold(places: Column) -> Column:
+        steps = F.transform(
+            places,
+            lambda at, i: F.struct(
+                at.alias("enters"), F.get(places, i - window).alias("leaves"), (i >= window - 1).alias("full")
+            ),
+        )
+        none = F.array_repeat(F.lit(0).cast("long"), -(-CODES // PACKED))
+        start = F.struct(none.alias("counts"), F.lit(0.0).alias("total"), F.lit(weight[window]).alias("least"))
+        return F.aggregate(steps, start, step, lambda state: F.lit(math.log2(window)) - state["least"] / window)
 
-    zero = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), zero, step, lambda state: state["best"])
+    # As an argument of a function, the characters' places are worked out once and not at every step.
+    return F.get(F.transform(F.array(F.transform(F.split(value, ""), place)), fold), 0)
 
 
 def _joined(spans: Column) -> Column:
@@ -109,7 +141,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             # Shorter runs fail anyway and share no characters with longer ones.
             _spans(F.col("text"), HEX.replace("+", "{24,}"), 2, lambda m: F.lit(True)),
         ).alias("base"),
-        _spans(F.col("text"), CANDIDATE, 4, lambda m: ~m.rlike(ALLOWED)).alias("candidates"),
+        _spans(F.col("text"), CANDIDATE, 4, lambda m: ~harmless(m)).alias("candidates"),
     )
     free = F.filter(
         "candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))

@@ -56,14 +56,15 @@ def write_captures(pages: DataFrame, path: str, captured_at: str = "2026-01-01T0
         F.lit(END),
     )
     stored = F.when(F.coalesce(revisit, F.lit(False)), "").otherwise(F.col("payload"))
-    parts = F.split(F.concat(head, stored), r"WARC/1\.1\r\n", -1)
+    # A block may end just before the line's end, which the blank lines after the record would complete.
+    parts = F.split(F.concat(head, stored, F.lit("\r\n")), r"WARC/1\.1\r\n", -1)
     last = F.size(parts) - 1
-    segments = F.transform(
-        parts,
-        lambda part, i: F.concat(
-            F.when(i > 0, "1.1\r\n").otherwise(""), part, F.when(i < last, "WARC/").otherwise("")
-        ),
-    )
+
+    def segment(part: Column, i: Column) -> Column:
+        block = F.concat(F.when(i > 0, "1.1\r\n").otherwise(""), part)
+        return F.when(i < last, F.concat(block, F.lit("WARC/"))).otherwise(block.substr(F.lit(1), F.length(block) - 2))
+
+    segments = F.transform(parts, segment)
     shared = {"WARC_Target_URI": F.col("url"), "WARC_Concurrent_To": main}
     refers_to = F.when(revisit, F.concat(F.lit("refers-to-page: "), F.col("first_id")))
     fields = F.concat_ws("\r\n", F.concat(F.lit("page-id: "), F.col("page_id")), refers_to)

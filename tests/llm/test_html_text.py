@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from flightlens.llm.html_text import main_text
+from flightlens.llm.html_text import _Page, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <header><h2>Site</h2></header><nav><ul><li><a href=/a>Home</a></li></ul></nav><div class="ad">Buy now</div>
@@ -34,6 +34,28 @@ def test_a_host_with_many_templates(spark):
     assert [texts[10 * k + 9] for k in range(len(names))] == names
 
 
+def test_wrappers_named_for_their_layout(spark):
+    body = (
+        '<body class="has-sidebar"><div class="site-header">Site</div><div class="{0}"><article><header class="entry-header">'
+        '<h1>Title</h1><p>By me</p></header><p>{1}</p></article><div class="sidebar"><p>Elsewhere</p></div>'
+        '<div id="comments" class="comments"><h2>Replies</h2><p>{2}</p></div></div></body>'
+    )
+    names = ["has-sidebar", "no-sidebar", "comments-open", "content left-sidebar", "plain"]
+    pages = [(i, f"//{i}.example/", body.format(name, "story " * 20, "me too " * 90)) for i, name in enumerate(names)]
+    rows = main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.text for r in rows} == {"Title By me" + " story" * 20}
+
+
+def test_deep_nesting_takes_little_memory():
+    import tracemalloc
+
+    tracemalloc.start()
+    page = _Page('<div class="a-long-class-name">' * 100_000 + "text")
+    size = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert page.blocks[0][1] == "text" and size < 100 << 20
+
+
 def test_odd_pages(spark):
     pages = [(1, None, None), (2, "http://c.example", ""), (3, "http://c.example", "plain  text"), (4, "x", "<p>open <b>tag"),
              (5, "http://c.example", "<script>only()</script>"), (5, "http://c.example", "<script>only()</script>")]

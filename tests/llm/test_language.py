@@ -43,6 +43,12 @@ def test_many_languages(spark):
     assert len(found) == 150 and all(r.lang_pred == r.lang and r.score > 0.9 for r in found)
 
 
+@pytest.mark.parametrize("rows", [0, 1, 1999, 2001, 10**10, 10**15])
+def test_share_of_hashes_that_is_chosen(rows):
+    share = (language.sampling_bound(2000, rows) + 2**63 + 1) / 2**64
+    assert share == pytest.approx(min(1, 2000 / rows) if rows else 0, rel=1e-3, abs=1e-19)
+
+
 def test_nothing_learned(two):
     model = language.learn_languages(two.where("false"))
     assert {r.lang_pred for r in language.identify_language(two.drop("score"), model).collect()} == {"und"}

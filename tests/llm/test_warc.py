@@ -8,6 +8,8 @@ PAGES = [
     (5, "http://a.example/x", "<p>" + "same " * 40), (2, "http://b.example/", "<p>" + "same " * 40), (3, None, None),
     (4, "http://a.example/\r\nInjected: yes", "tiny"), (6, "http://a.example/y", "tiny"),
     (7, "http://a.example/z", "Ünï" * 50 + "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\nWARC/1.1\r\n" + "end" * 40),
+    *[(20 + i, "http://c.example/", f"page {i} " * 20 + "\r\n\r\nWARC/1.1\r\n"[:i]) for i in range(15)],
+    *[(40 + i, "http://c.example/", f"page {i} WARC/1.1\r\n" * 3 + "WARC/1.1\r\n"[:i]) for i in range(11)],
     (8, "http://a.example/z", "\r\n\r\n"), (2, "http://b.example/", "<p>" + "same " * 40),
 ]
 
