@@ -33,5 +33,6 @@ def test_near_copies_share_four_fifths_of_their_shingles(documents):
 
 def test_stages_keep_the_columns(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
+    docs = docs.selectExpr("*", "'own' AS score", "1 AS lang_pred", "2 AS kept")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, sf0001).dtypes == docs.dtypes
