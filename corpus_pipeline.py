@@ -22,10 +22,11 @@ NEAR_COPY = 0.8
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fill in missing languages; drop documents without letters or in no known language."""
-    found = language.identify_language(docs, language.learn_languages(docs))
-    return found.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select(
-        *[F.coalesce("lang", "lang_pred").alias("lang") if c == "lang" else c for c in docs.columns]
-    )
+    # Packed in one column, the documents' own columns can't clash with those found.
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    found = language.identify_language(rows, language.learn_languages(docs)).where(F.col("score") >= LEAST_LANGUAGE_SCORE)
+    known = F.coalesce("row.lang", "lang_pred").alias("lang")
+    return found.select(*[known if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
