@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightlens.functions.numbering import number_sorted
+from flightlens.functions.sketch import key_sketch, split_by_sketch
 from flightlens.functions.times import floor_minutes_between
 from flightlens.session import checkpoint_dir
 from flightlens.sources.tables import FLIGHT_COLUMNS, FLIGHTS_SCHEMA, WEATHER_COLUMNS
@@ -55,7 +56,8 @@ def merge_flights(current: DataFrame, updates: DataFrame, first_new_id: int) ->
     The updates of one key become a single change first. It then changes every
     stored row of that key, or adds a row where there is none. A NULL departure
     time never matches, so each such update adds a row. New rows get ids from
-    ``first_new_id`` upward in apply order. ``updates`` is read twice.
+    ``first_new_id`` upward in apply order. ``updates`` is read twice. Only stored rows
+    that a sketch of the changed keys lets through are shuffled for the merge.
     """
     checkpoint_dir(current.sparkSession)
     first = [c for c in KEEP_FIRST if c != "id"]
@@ -79,11 +81,12 @@ def merge_flights(current: DataFrame, updates: DataFrame, first_new_id: int) ->
             return F.when(F.col("change._ord").isNotNull(), change).otherwise(stored).alias(c)
         return (F.coalesce(change, stored) if c in TAKE_LAST_PRESENT else stored).alias(c)
 
-    kept = current.alias("stored").join(
+    possible, untouched = split_by_sketch(current, key_sketch(changes, FLIGHT_KEY), FLIGHT_KEY)
+    kept = possible.alias("stored").join(
         changes.alias("change"), [F.col(f"stored.{c}") == F.col(f"change.{c}") for c in FLIGHT_KEY], "left")
-    added = changes.join(current.select(*FLIGHT_KEY), FLIGHT_KEY, "left_anti").unionByName(
+    added = changes.join(possible.select(*FLIGHT_KEY), FLIGHT_KEY, "left_anti").unionByName(
         updates.where(F.col("scheduled_departure").isNull()).drop("id"))
-    return kept.select(*[merged(c) for c in FLIGHT_COLUMNS]).unionByName(
+    return kept.select(*[merged(c) for c in FLIGHT_COLUMNS]).unionByName(untouched.select(*FLIGHT_COLUMNS)).unionByName(
         with_new_ids(added, first_new_id).select(*FLIGHT_COLUMNS))
 
 
