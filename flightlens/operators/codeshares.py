@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.numbering import number_small
+from flightlens.functions.text import blank_to_null
 
 PHYSICAL_KEY = ["scheduled_departure", "actual_departure", "origin", "destination"]
 
@@ -119,3 +120,27 @@ def physical_flights_coalesced(flights: DataFrame, with_flight_id: bool = False)
         first_present("delay_minutes").alias("delay_minutes"),
         *extra,
     )
+
+
+def codeshare_partners(polls: DataFrame) -> DataFrame:
+    """Which airlines sell seats on whose flights, and how many flights of its own each seller has.
+
+    A seller without own flights in the feed may be a partner that was misread. A flight is
+    its number and date, however many polls report it. Case and white space around codes
+    don't matter; records without a code, number or date that they need are left out.
+    """
+    record = polls.where(F.col("error").isNull()).select(F.explode("data").alias("r"))
+    clean = lambda path: F.upper(blank_to_null(F.col(path)))
+    sold = F.col("r.flight.codeshared").isNotNull()
+    flights = record.select(
+        sold.alias("sold"),
+        F.when(sold, clean("r.flight.codeshared.airline_iata")).alias("operating_airline"),
+        clean("r.airline.iata").alias("marketing_airline"),
+        F.when(sold, clean("r.flight.codeshared.flight_iata")).otherwise(clean("r.flight.iata")).alias("number"),
+        blank_to_null(F.col("r.flight_date")).alias("flight_date"),
+    ).dropna(subset=["marketing_airline", "number", "flight_date"]).distinct()
+    shared = flights.where("sold AND operating_airline IS NOT NULL").groupBy("operating_airline", "marketing_airline")
+    own = flights.where("NOT sold").groupBy("marketing_airline").agg(F.count(F.lit(1)).alias("marketing_own_flights"))
+    return shared.agg(F.count(F.lit(1)).alias("shared_flights")).join(own, "marketing_airline", "left").select(
+        "operating_airline", "marketing_airline", "shared_flights",
+        F.coalesce("marketing_own_flights", F.lit(0)).cast("long").alias("marketing_own_flights"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.functions.text import blank_to_null
 from flightlens.session import in_utc
 
 
@@ -109,3 +110,31 @@ def aircraft_coverage(flights: DataFrame) -> DataFrame:
         F.count("aircraft_icao24").alias("rows_with_aircraft"),
         F.count_distinct("aircraft_icao24").alias("distinct_aircraft"),
     ).select(*[F.col(c).cast("long") for c in ["total_rows", "rows_with_aircraft", "distinct_aircraft"]])
+
+
+FEED_FIELDS = ["flight_number", "airline", "origin", "destination", "scheduled_departure", "actual_departure",
+               "scheduled_arrival", "actual_arrival", "aircraft_registration", "aircraft_icao24", "status"]
+
+
+def missing_data(polls: DataFrame, normalized: DataFrame) -> DataFrame:
+    """How much of each field the flight feed lacks, day by day, beside that day's failed polls.
+
+    Fields missing on a day with failed polls point to the feed; without, to the code that
+    reads it. ``normalized`` are the records of ``polls`` with their ``polled_at``. Blank text
+    and the number ``UNKNOWN`` count as missing. Every day with a response has a row for
+    each field, also if it brought no records.
+    """
+    day = F.to_date("polled_at").alias("poll_date")
+    texts = {name for name, kind in normalized.dtypes if kind == "string"}
+
+    def missing(name: str) -> Column:
+        value = blank_to_null(F.col(name)) if name in texts else F.col(name)
+        return value.isNull() | (value == "UNKNOWN" if name == "flight_number" else F.lit(False))
+
+    counted = [F.count_if(missing(name)).alias(name) for name in FEED_FIELDS]
+    records = normalized.groupBy(day).agg(F.count(F.lit(1)).alias("records"), *counted)
+    failed = F.count_distinct(F.when(F.col("error").isNotNull(), F.col("poll_id"))).alias("failed_polls")
+    days = polls.groupBy(day).agg(failed).join(records, "poll_date", "left").na.fill(0)
+    fields = F.explode(F.array(*[F.struct(F.lit(n).alias("field"), F.col(n).alias("missing")) for n in FEED_FIELDS]))
+    return days.select("poll_date", fields.alias("of"), "records", "failed_polls").select(
+        "poll_date", "of.field", "records", "of.missing", "failed_polls")

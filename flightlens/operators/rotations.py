@@ -10,9 +10,10 @@ quadratic pairing inside one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlens.functions.numbering import number_small
 from flightlens.operators.codeshares import physical_flights_coalesced
 from flightlens.operators.delays import DELAYED_AFTER_MINUTES, PLAUSIBLE_HIGH, round_half_even_ratio
 from flightlens.session import checkpoint_dir
@@ -169,3 +170,25 @@ def cascade_diagnostic(
         F.col("flights_with_aircraft").cast("long"), F.col("distinct_aircraft").cast("long"),
         F.col("links").cast("long"), F.col("with_both_delays").cast("long").alias("links_with_both_delays"),
         (F.col("links") - F.col("with_both_delays")).cast("long").alias("links_missing_delay"))
+
+
+def airports_to_track(flights: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Airports that are not polled yet, ranked by the broken rotations that touch them.
+
+    An aircraft's next leg should start where its last one ended. Where it doesn't, legs
+    between the two were never seen, and polling either airport could show them. Codeshares
+    of one departure are one leg; rows without aircraft, time or airports are left out.
+    """
+    leg = ["aircraft_icao24", "scheduled_departure", "origin", "destination"]
+    legs = flights.select(leg).dropna().distinct()
+    in_order = Window.partitionBy("aircraft_icao24").orderBy("scheduled_departure", "origin", "destination")
+    gaps = legs.withColumn("next_origin", F.lead("origin").over(in_order)).where("destination <> next_origin")
+    touched = gaps.select("aircraft_icao24", F.explode(F.array("destination", "next_origin")).alias("airport"))
+    counts = (
+        touched.join(tracked.select(F.col("code").alias("airport")), "airport", "left_anti")
+        .groupBy("airport", "aircraft_icao24")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("airport")
+        .agg(F.sum("n").alias("gaps"), F.count(F.lit(1)).alias("aircraft"))
+    )
+    return number_small(counts, [F.desc("gaps"), F.asc("airport")], "rank").select("rank", "airport", "gaps", "aircraft")

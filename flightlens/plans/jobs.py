@@ -28,7 +28,7 @@ from flightlens.operators import weather as wx
 from flightlens.session import HUB, checkpoint_dir, ensure_utc, scratch_path
 from flightlens.sources import feeds as fd
 from flightlens.sources.reference import airport_lookup
-from flightlens.sources.tables import load_table, table_path
+from flightlens.sources.tables import SOLD_FLIGHTS_SCHEMA, load_table, table_path
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -230,6 +230,19 @@ def flight_poll_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.flight_poll_errors(_t(spark, data_dir, "flight_polls"))
 
 
+def codeshare_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which airlines sell seats on whose flights, from all polls."""
+    path = table_path(spark, data_dir, "flight_polls")
+    return cs.codeshare_partners(spark.read.schema(SOLD_FLIGHTS_SCHEMA).parquet(path))
+
+
+def missing_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the flight feed lacks per day and field, beside the day's failed polls."""
+    polls = _t(spark, data_dir, "flight_polls")
+    records = fd.normalize_flight_records(fd.read_flight_feed(polls), known_zone_names(spark), keep=("polled_at",))
+    return qa.missing_data(polls, records)
+
+
 def localize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.localize_timestamps(read_flight_feed(spark, data_dir), known_zone_names(spark))
 
@@ -276,6 +289,11 @@ def cascade_candidates(spark: SparkSession, data_dir: str, min_turn: int = rt.MI
     return rt.cascade_candidates(_t(spark, data_dir, "flights"), min_turn, max_turn)
 
 
+def airports_to_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports where polling would show most of the legs that aircraft rotations lack."""
+    return rt.airports_to_track(_t(spark, data_dir, "flights"), _t(spark, data_dir, "tracked_airports"))
+
+
 def cascade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.cascade_summary(cascade_candidates(spark, data_dir))
 

@@ -436,7 +436,35 @@ SELECT r.poll_id, r.position, r.airport_code, r.direction,
 FROM ({READ_FLIGHT_FEED_SQL}) r JOIN tracked_airports t ON r.airport_code = t.code
 """
 
+AIRPORTS_TO_TRACK_SQL = """
+WITH legs AS (
+  SELECT DISTINCT aircraft_icao24, scheduled_departure, origin, destination FROM flights
+  WHERE aircraft_icao24 IS NOT NULL AND scheduled_departure IS NOT NULL AND origin IS NOT NULL AND destination IS NOT NULL),
+n AS (SELECT *, lead(origin) OVER (PARTITION BY aircraft_icao24 ORDER BY scheduled_departure, origin, destination) AS next_origin
+      FROM legs),
+a AS (SELECT aircraft_icao24, unnest([destination, next_origin]) AS airport FROM n WHERE destination <> next_origin),
+c AS (SELECT airport, count(*) AS gaps, count(DISTINCT aircraft_icao24) AS aircraft FROM a
+      WHERE airport NOT IN (SELECT code FROM tracked_airports) GROUP BY airport)
+SELECT (row_number() OVER (ORDER BY gaps DESC, airport))::INTEGER AS rank, airport, gaps, aircraft FROM c
+"""
+
+CODESHARE_PARTNERS_SQL = r"""
+WITH e AS (SELECT unnest(data) AS r FROM flight_polls WHERE error IS NULL),
+c AS (SELECT r.flight.codeshared IS NOT NULL AS sold,
+             nullif(upper(regexp_replace(r.flight.codeshared.airline_iata, '^\s+|\s+$', '', 'g')), '') AS operating_airline,
+             nullif(upper(regexp_replace(r.airline.iata, '^\s+|\s+$', '', 'g')), '') AS marketing_airline,
+             nullif(upper(regexp_replace(CASE WHEN r.flight.codeshared IS NULL THEN r.flight.iata
+                                              ELSE r.flight.codeshared.flight_iata END, '^\s+|\s+$', '', 'g')), '') AS number,
+             nullif(trim(r.flight_date), '') AS flight_date FROM e),
+f AS (SELECT DISTINCT * FROM c WHERE marketing_airline IS NOT NULL AND number IS NOT NULL AND flight_date IS NOT NULL),
+own AS (SELECT marketing_airline, count(*) AS n FROM f WHERE NOT sold GROUP BY ALL)
+SELECT operating_airline, f.marketing_airline, count(*) AS shared_flights, coalesce(any_value(own.n), 0) AS marketing_own_flights
+FROM f LEFT JOIN own USING (marketing_airline) WHERE sold AND operating_airline IS NOT NULL GROUP BY ALL
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "airports_to_track": AIRPORTS_TO_TRACK_SQL,
+    "codeshare_partners": CODESHARE_PARTNERS_SQL,
     "delay_stats": DELAY_STATS_SQL,
     "distinct_physical": DISTINCT_PHYSICAL_SQL,
     "physical_flights_coalesced": PHYSICAL_FLIGHTS_COALESCED_SQL,

@@ -103,6 +103,23 @@ FLIGHT_POLLS_SCHEMA = T.StructType([
     T.StructField("data", T.ArrayType(_RECORD)),
 ])
 
+def _texts(*names: str) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
+#: What the flight polls say about who sells and who flies; the other fields are not read.
+SOLD_FLIGHTS_SCHEMA = T.StructType([
+    T.StructField("error", _ERROR),
+    T.StructField("data", T.ArrayType(T.StructType([
+        T.StructField("flight_date", T.StringType()),
+        T.StructField("airline", _texts("iata")),
+        T.StructField("flight", T.StructType([
+            T.StructField("iata", T.StringType()),
+            T.StructField("codeshared", _texts("airline_iata", "flight_iata")),
+        ])),
+    ]))),
+])
+
 WEATHER_POLLS_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()),
     T.StructField("airport_code", T.StringType()),

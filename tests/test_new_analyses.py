@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from flightlens.model import features as feat
 from flightlens.model import regressor
-from flightlens.operators import delays, forecast, rotations
+from flightlens.operators import delays, forecast, quality, rotations
+from flightlens.sources import feeds
+from flightlens.sources.tables import FLIGHT_POLLS_SCHEMA
 from tests import rows
 
 T0 = datetime(2026, 3, 2, 8)
@@ -111,3 +113,32 @@ def test_repair_of_local_clocks(spark):
     found = upkeep.backfill_timezones(flights, zones).orderBy("id").collect()
     assert [(r.scheduled_departure.hour, r.delay_minutes, r.repaired) for r in found] == [(7, 7, True), (7, None, False), (0, 3, None)]
     assert found[1].scheduled_arrival.hour == 12
+
+
+def test_broken_rotations(spark):
+    at = lambda hour: datetime(2026, 4, 1, hour)
+    leg = lambda plane, hour, origin, destination: {
+        "aircraft_icao24": plane, "scheduled_departure": at(hour), "origin": origin, "destination": destination}
+    flights = rows.flights(spark, [
+        leg("a", 1, "A", "B"), leg("a", 1, "A", "B"), leg("a", 5, "C", "A"), leg("a", 9, "A", "D"),
+        leg("b", 1, "A", "B"), leg("b", 2, "D", "A"), leg(None, 3, "X", "Y"), leg("c", 1, "B", None)])
+    tracked = spark.createDataFrame([("D",)], "code string")
+    found = rotations.airports_to_track(flights, tracked).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(1, "B", 2, 2), (2, "C", 1, 1)]
+
+
+def test_missing_fields_beside_failed_polls(spark):
+    # Made-up poll responses: two good ones, one of them delivered twice, and a failed one on a day of its own.
+    airport = ("DOH", "Asia/Qatar", "2026-04-10T10:00:00+00:00", None)
+    record = lambda airline, icao24: ("active", airport, airport, (airline,), (None, None), (" ", icao24))
+    poll = lambda i, day, error, data: (i, "DOH", "dep", datetime(2026, 4, day), datetime(2026, 4, day), error, (0,), data)
+    polls = spark.createDataFrame([
+        poll(1, 1, None, [record("Q", "abc"), record("\t", None)]), poll(1, 1, None, [record("Q", "abc"), record("\t", None)]),
+        poll(2, 1, None, []), poll(3, 2, ("limit", "x"), None), poll(3, 2, ("limit", "x"), None)], FLIGHT_POLLS_SCHEMA)
+    records = feeds.normalize_flight_records(feeds.read_flight_feed(polls), ["Asia/Qatar"], keep=("polled_at",))
+    found = quality.missing_data(polls, records).collect()
+    assert len(found) == 22 and {(r.poll_date.day, r.records, r.failed_polls) for r in found} == {(1, 2, 0), (2, 0, 1)}
+    missing = {r.field: r.missing for r in found if r.poll_date.day == 1}
+    assert missing == {
+        "flight_number": 2, "airline": 1, "origin": 0, "destination": 0, "scheduled_departure": 0, "actual_departure": 2,
+        "scheduled_arrival": 0, "actual_arrival": 2, "aircraft_registration": 2, "aircraft_icao24": 1, "status": 0}
