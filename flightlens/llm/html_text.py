@@ -49,8 +49,8 @@ ARTICLE = {"article", "main"}
 #: wrapper named for its layout, such as "has-sidebar", or the head of the article.
 OF_TEXT = {"h1", "main"}
 
-#: Shares into which the pages of one layout are dealt, as it may have a third of all pages.
-SHARES = 32
+#: A layout with at least this part of all pages is a frequent one; there are 1000 of them at most.
+FREQUENT = 1000
 
 
 def _digest(parts: Iterable[str]) -> str:
@@ -215,7 +215,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def layout_places(pages: DataFrame) -> DataFrame:
-    """``host``, ``layout`` and ``place``: which of a layout's sorted paths most pages of the host voted for.
+    """``host``, ``layout``, ``place`` and ``frequent``: which of a layout's sorted paths most pages of the host voted for.
 
     A layout is the set of paths with text on a page. Pages of one layout are counted in
     every task before they are shuffled, so a host with very many pages is no burden.
@@ -227,14 +227,19 @@ def layout_places(pages: DataFrame) -> DataFrame:
         read.mapInArrow(_votes, "host string, layout binary, paths array<string>, path string, score double")
         .withColumn("paths", F.transform("paths", lambda path: F.xxhash64(path)))
         .groupBy("host", "layout", "path")
-        .agg(F.first("paths").alias("paths"), F.count_if(F.col("score") > 0).alias("n"), F.sum("score").alias("score"))
+        .agg(F.first("paths").alias("paths"), F.count_if(F.col("score") > 0).alias("n"), F.sum("score").alias("score"),
+             F.count(F.lit(1)).alias("pages"))
         .checkpoint()
     )
+    total = seen.agg(F.sum("pages")).first()[0] or 0
     votes = seen.where("n > 0").groupBy("host", "path").agg(F.sum("n").alias("n"), F.sum("score").alias("score"))
     votes = votes.select("host", F.xxhash64("path").alias("key"), F.struct("n", "score", "path").alias("votes"))
-    layouts = seen.groupBy("host", "layout").agg(F.first("paths").alias("paths"))
-    candidates = layouts.select("host", "layout", F.posexplode("paths").alias("place", "key"))
-    return candidates.join(votes, ["host", "key"]).groupBy("host", "layout").agg(F.max_by("place", "votes").alias("place"))
+    frequent = (F.sum("pages") * FREQUENT >= total).alias("frequent")
+    layouts = seen.groupBy("host", "layout").agg(F.first("paths").alias("paths"), frequent)
+    candidates = layouts.select("host", "layout", "frequent", F.posexplode("paths").alias("place", "key"))
+    return candidates.join(votes, ["host", "key"]).groupBy("host", "layout", "frequent").agg(
+        F.max_by("place", "votes").alias("place")
+    )
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -243,17 +248,22 @@ def main_text(pages: DataFrame) -> DataFrame:
     Of the paths that have text on the page, the one that most pages of the host voted
     for is taken; where none has a vote, the page's own best container. Null or empty
     html and pages without text give an empty text. Pages without a host in their url
-    vote together.
+    vote together. The places of frequent layouts are sent to all tasks; the pages of any
+    other layout meet in one task, and are less than a thousandth of all.
     """
-    share = F.pmod(F.xxhash64("page_id"), F.lit(SHARES)).cast("int")
-    rows = pages.select("page_id", "url", _host(F.col("url")).alias("host"), share.alias("share"), "html")
+    rows = pages.select("page_id", "url", _host(F.col("url")).alias("host"), "html")
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.drop("html").schema)
     read = rows.mapInArrow(
         _blocks, f"{kept}, layout binary, own int, blocks array<string>, places array<array<struct<first: int, n: int>>>"
     )
-    places = layout_places(pages).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-    found = read.join(places, ["host", "layout", "share"], "left")
-    at = F.get("places", F.coalesce("place", "own"))
+    places = layout_places(pages)
+    frequent = places.where("frequent").select("host", "layout", F.col("place").alias("known"))
+    read = read.join(F.broadcast(frequent), ["host", "layout"], "left")
+    # A page whose place is known gets a key of its own, which no layout has, so that such pages spread over all tasks.
+    own_key = F.unhex(F.lpad(F.hex(F.xxhash64("page_id", "url")), 16, "0"))
+    read = read.withColumn("layout", F.when(F.col("known").isNull(), F.col("layout")).otherwise(own_key))
+    found = read.join(places.where("NOT frequent").drop("frequent"), ["host", "layout"], "left")
+    at = F.get("places", F.coalesce("known", "place", "own"))
     parts = F.flatten(F.transform(at, lambda of: F.slice("blocks", of["first"] + 1, of["n"])))
     found = found.select("page_id", "url", F.coalesce(F.array_join(parts, " "), F.lit("")).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))

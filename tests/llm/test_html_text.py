@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import pytest
+
+from flightlens.llm import html_text
 from flightlens.llm.html_text import _Page, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
@@ -25,7 +28,9 @@ def test_the_host_decides_where_a_page_alone_would_err(spark):
     assert texts[5] == "tale" and texts[6].startswith("extra")
 
 
-def test_a_host_with_many_templates(spark):
+@pytest.mark.parametrize("frequent", [1, 1000])
+def test_a_host_with_many_templates(spark, monkeypatch, frequent):
+    monkeypatch.setattr(html_text, "FREQUENT", frequent)
     body = '<body><div class="{0}"><p>{1}</p></div><div class="extra-{0}"><p>{2}</p></div>'
     names = ["story", "essay", "report", "review", "letter", "recipe", "travel", "column"]
     pages = [(10 * k + i, "//d.example/", body.format(name, "tale " * 30, "extra")) for k, name in enumerate(names) for i in range(3)]
