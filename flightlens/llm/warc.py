@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.functions.sketch import key_sketch, split_by_sketch
+
 VERSION_LINE = "WARC/1.1\r\n"
 END = "\r\n\r\n"
 
@@ -46,7 +48,10 @@ def write_captures(pages: DataFrame, path: str, captured_at: str = "2026-01-01T0
         .where("n > 1")
         .drop("n")
     )
-    rows = rows.join(first, "digest", "left").withColumn("uuid", F.expr("uuid()"))
+    # Only payloads that may occur more than once are shuffled to find the first of them.
+    repeated, single = split_by_sketch(rows, key_sketch(first, ["digest"]), ["digest"])
+    rows = repeated.join(first, "digest", "left").unionByName(single, allowMissingColumns=True)
+    rows = rows.withColumn("uuid", F.expr("uuid()"))
     revisit = F.col("page_id") != F.col("first_id")
     urn = lambda *part: F.concat(F.lit("<urn:uuid:"), F.col("uuid"), F.lit("#"), *part, F.lit(">"))
     main, date = urn(F.lit("capture")), F.lit(captured_at)
