@@ -104,29 +104,39 @@ def delay_propagation(
     """Every leg that a delayed flight makes late, as its delay passes down the aircraft's legs.
 
     A turnaround longer than ``min_turn`` absorbs what exceeds it; the chain ends
-    where nothing is left. All chains advance by one leg with each pass.
+    where nothing is left. ``jumps`` lead from each leg to the one 1, 2, 4, ... legs
+    later. Each pass sends all legs reached so far over the jumps, which doubles the
+    length of the chains, and joins the jumps with themselves. Absorbed time is added
+    up in whole microseconds and only grows, so jumps that absorb any delay are dropped.
     """
     checkpoint_dir(flights.sparkSession)
-    links = next_legs(flights, min_turn, max_turn).checkpoint()
+    absorbed = F.round((F.col("turnaround_minutes") - min_turn) * MICROS_PER_MINUTE).cast("long")
+    last = ["previous_flight_id", "aircraft_icao24", "turnaround_minutes", "observed_delay_minutes"]
+    jumps = next_legs(flights, min_turn, max_turn).withColumns({"previous_flight_id": F.col("leg_id"), "absorbed": absorbed})
+    jumps = jumps.select("leg_id", "next_id", "absorbed", *last).where(F.col("absorbed") < PLAUSIBLE_HIGH * MICROS_PER_MINUTE).checkpoint()
     late = F.col("delay_minutes").between(DELAYED_AFTER_MINUTES + 1, PLAUSIBLE_HIGH)
-    front = physical_flights_coalesced(flights, with_flight_id=True).where(late).select(
-        F.col("flight_id").alias("source_flight_id"), F.lit(0).alias("step"), F.col("flight_id").alias("leg_id"),
-        F.col("delay_minutes").alias("source_delay_minutes"), F.col("delay_minutes").cast("double").alias("knock_on_minutes"))
-    steps = []
-    while not steps or not steps[-1].isEmpty():
-        left = F.col("knock_on_minutes") - (F.col("turnaround_minutes") - min_turn)
-        reached = front.join(links, "leg_id").select(
-            "source_flight_id", (F.col("step") + 1).alias("step"), F.col("next_id").alias("affected_flight_id"),
-            "aircraft_icao24", "source_delay_minutes", "turnaround_minutes", left.alias("knock_on_minutes"),
-            "observed_delay_minutes", F.col("leg_id").alias("previous_flight_id"),
-        ).where(F.col("knock_on_minutes") > 0)
-        steps.append(reached.checkpoint())
-        front = steps[-1].select("source_flight_id", "step", F.col("affected_flight_id").alias("leg_id"),
-                                 "source_delay_minutes", "knock_on_minutes")
-    chains = steps[0]
-    for more in steps[1:-1]:
-        chains = chains.unionByName(more)
-    return chains
+    sources = physical_flights_coalesced(flights, with_flight_id=True).where(late).select(
+        F.col("flight_id").alias("source_flight_id"), F.col("delay_minutes").alias("source_delay_minutes"),
+        F.lit(0).alias("step"), F.col("flight_id").alias("leg_id"), F.lit(0).cast("long").alias("so_far"))
+    remaining = F.col("source_delay_minutes").cast("long") * MICROS_PER_MINUTE - F.col("so_far")
+    reached, chains, length = sources.checkpoint(), None, 1
+    while True:
+        further = reached.join(jumps, "leg_id").select(
+            "source_flight_id", "source_delay_minutes", (F.col("step") + length).alias("step"), F.col("next_id").alias("leg_id"),
+            (F.col("so_far") + F.col("absorbed")).alias("so_far"), *last).where(remaining > 0).checkpoint()
+        chains = further if chains is None else chains.union(further)
+        if further.isEmpty():
+            return chains.select(
+                "source_flight_id", "step", F.col("leg_id").alias("affected_flight_id"), "aircraft_icao24", "source_delay_minutes",
+                "turnaround_minutes", (remaining / MICROS_PER_MINUTE).alias("knock_on_minutes"), "observed_delay_minutes",
+                "previous_flight_id")
+        reached = reached.union(further.select(reached.columns))
+        onward = jumps.select(F.col("leg_id").alias("next_id"), F.col("next_id").alias("end_id"), F.col("absorbed").alias("more"), *last)
+        jumps = (
+            jumps.drop(*last).join(onward, "next_id")
+            .select("leg_id", F.col("end_id").alias("next_id"), (F.col("absorbed") + F.col("more")).alias("absorbed"), *last)
+            .where(F.col("absorbed") < PLAUSIBLE_HIGH * MICROS_PER_MINUTE).checkpoint())
+        length *= 2
 
 
 def followed_links(chains: DataFrame) -> DataFrame:

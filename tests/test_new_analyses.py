@@ -50,6 +50,19 @@ def test_delay_passes_down_until_buffers_absorb_it(spark):
     assert {(r.upstream_flight_id, r.downstream_flight_id) for r in links} == {(1, 2), (5, 6)}
 
 
+def test_long_chains_take_few_passes(spark, monkeypatch):
+    # An aircraft that flies to and fro for 200 legs; each turnaround of 32 minutes absorbs two.
+    flights = rows.flights(spark, [_leg(i + 1, 92 * i, 60, "AB" if i % 2 == 0 else "BA", {0: 401, 150: 16}.get(i, 0)) for i in range(200)])
+    passes = []
+    empty = type(flights).isEmpty
+    monkeypatch.setattr(type(flights), "isEmpty", lambda self: passes.append(1) or empty(self))
+    found = {(r.source_flight_id, r.step): (r.affected_flight_id, r.previous_flight_id, r.knock_on_minutes)
+             for r in rotations.delay_propagation(flights).collect()}
+    expected = {(1, n): (1 + n, n, 401.0 - 2 * n) for n in range(1, 200)} | {(151, n): (151 + n, 150 + n, 16.0 - 2 * n) for n in range(1, 8)}
+    assert found == expected
+    assert len(passes) == 9
+
+
 def test_forecast_equals_least_squares(spark):
     pick = np.random.default_rng(1)
     made = [_leg(d + 1, 1440 * d, 60, "AB", int(pick.integers(-20, 90))) for d in range(45) if d % 9]
