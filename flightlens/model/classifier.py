@@ -3,25 +3,23 @@
 The fitted preprocessing (median fill, z-scores, category lists) and the model
 form one Spark ML ``PipelineModel``: a ``SQLTransformer`` carries the fitted
 statistics as literals, ``StringIndexerModel`` + ``OneHotEncoder`` encode the
-categories learned from training rows, and ``LogisticRegression`` is fitted
-with distributed gradient passes. Saving the pipeline saves all of it as one
-versioned artifact.
+categories learned from training rows, and two more ``SQLTransformer`` hold the
+coefficients and give the log-odds of a delay. Saving the pipeline saves all of it as one versioned artifact.
 
 The objective is ``0.5 |b|^2 + C * sum_i w_i logloss_i`` with class weights
-``w_c = n / (2 n_c)``. Spark minimizes ``sum_i w_i logloss_i / sum_i w_i +
-regParam / 2 |b|^2``; both have the same minimizer when
-``regParam = 1 / (C * sum_i w_i)``, with features left unscaled by Spark
-(they are already z-scores) and the intercept unpenalized.
+``w_c = n / (2 n_c)`` and an unpenalized intercept. It is minimized by Newton
+steps, each of which reads the training rows once.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +33,10 @@ from flightlens.session import in_utc
 NULL_CATEGORY = "\u0000"
 NULL_LABEL = "<null>"
 C = 1.0
+# Log-odds that stand for certainty when all training rows are of one class.
+CERTAIN = 30.0
+# What the fit reads of a row: z-scores, then the place of each category in its list.
+INPUTS = [*[f"z_{c}" for c in NUMERIC_FEATURES], *[f"{c}__idx" for c in CATEGORICAL_FEATURES]]
 
 
 def _sql_literal(v: float) -> str:
@@ -67,22 +69,16 @@ class DelayModel:
         self.categories = categories
         self.version = version
 
-    @property
-    def logistic(self):
-        return self.pipeline.stages[-1]
-
     def coefficients(self, spark) -> DataFrame:
         """One row per input feature and one for the intercept."""
-        names = feature_names(self.categories)
-        values = list(self.logistic.coefficients.toArray())
-        rows = list(zip(names, [float(v) for v in values])) + [("intercept", float(self.logistic.intercept))]
+        intercept, *values = self.pipeline.stages[-2].transform(spark.range(1)).first()["coefficients"]
+        rows = list(zip([*feature_names(self.categories), "intercept"], [*values, intercept], strict=True))
         return spark.createDataFrame(rows, "feature string, coefficient double")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_delay_probability`` and ``predicted_class`` to feature rows."""
         scored = self.pipeline.transform(rows)
-        prob = vector_to_array(F.col("probability"))[1]
-        out = scored.withColumn("predicted_delay_probability", prob).withColumn(
+        out = scored.withColumn("predicted_delay_probability", 1 / (1 + F.exp(-F.col("log_odds")))).withColumn(
             "predicted_class", (F.col("predicted_delay_probability") > 0.5).cast("int"))
         drop = [c for c in scored.columns if c not in rows.columns]
         return out.drop(*drop)
@@ -130,9 +126,76 @@ def feature_stages(split_rows: DataFrame, medians: dict[str, float]) -> tuple[li
     return [prepare, *indexers, encoder.fit(encoded), assembler], categories
 
 
+def _log_odds(sizes: list[int]) -> str:
+    """SQL for the log-odds, given a column ``coefficients``: intercept, z-scores, category blocks of these sizes."""
+    parts, first = ["get(coefficients, 0)"], 1 + len(NUMERIC_FEATURES)
+    parts += [f"`z_{c}` * get(coefficients, {i})" for i, c in enumerate(NUMERIC_FEATURES, 1)]
+    for c, size in zip(CATEGORICAL_FEATURES, sizes, strict=True):
+        parts.append(f"if(`{c}__idx` < {size}, get(coefficients, {first} + int(`{c}__idx`)), 0)")
+        first += size
+    return " + ".join(parts)
+
+
+def _derivatives(rows: DataFrame, b: np.ndarray, sizes: list[int]) -> tuple[float, np.ndarray, np.ndarray]:
+    """Value, gradient and Hessian at ``b`` of the summed weighted logloss, in one pass.
+
+    Each task adds up its rows and passes on the entries that aren't zero.
+    """
+    wide, size = 1 + len(NUMERIC_FEATURES), len(b)
+    blocks = wide + np.cumsum([0, *sizes[:-1]])
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        value, slope, bend = np.zeros(1), np.zeros(size), np.zeros((size, size))
+        for batch in batches:
+            late, weight, known = batch["is_delayed"].to_numpy(), batch["weight"].to_numpy(), batch.iloc[:, 2:].to_numpy(float)
+            # A row's vector is its constant and z-scores, and 1 at the place of each category.
+            n, scores, categories = len(batch), known[:, : wide - 1], known[:, wide - 1 :].astype(int)
+            x = np.hstack([np.ones((n, 1)), scores, np.ones(categories.shape)])
+            at = np.hstack([np.tile(np.arange(wide), (n, 1)), categories + blocks])
+            odds = (x * b[at]).sum(axis=1)
+            p = 1 / (1 + np.exp(-odds))
+            value += (weight * (np.logaddexp(0, odds) - late * odds)).sum()
+            np.add.at(slope, at, (weight * (p - late))[:, None] * x)
+            np.add.at(bend, (at[:, :, None], at[:, None]), (weight * p * (1 - p))[:, None, None] * x[:, :, None] * x[:, None])
+        entries = np.concatenate([value, slope, bend.ravel()])
+        used = np.flatnonzero(entries)
+        yield pd.DataFrame({"entry": used, "value": entries[used]})
+
+    parts = rows.select("is_delayed", "weight", *INPUTS).mapInPandas(add_up, "entry long, value double")
+    sums = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
+    entries = np.zeros(1 + size + size**2)
+    entries[sums["entry"].to_numpy()] = sums["value"].to_numpy()
+    return entries[0], entries[1 : 1 + size], entries[1 + size :].reshape(size, size)
+
+
+def newton_fit(rows: DataFrame, sizes: list[int], tol: float = 1e-6) -> np.ndarray:
+    """Coefficients that minimize ``0.5 |b|^2 + sum of weight * logloss``: intercept, z-scores, category blocks.
+
+    ``rows`` hold the z-scores, category indexes, ``is_delayed`` (both classes) and ``weight``.
+    Each step reads them once and solves for all coefficients on the driver, so memory
+    there and in tasks grows with the square of the number of airports and airlines, not with rows. A
+    step that raises the objective is halved. The last step is at most ``tol`` long; since
+    each one squares the error, what remains is far smaller.
+    """
+    found = step = np.zeros(1 + len(NUMERIC_FEATURES) + sum(sizes))
+    pull = np.ones(len(found))
+    pull[0] = 0.0
+    lowest = np.inf
+    while True:
+        tried = found - step
+        value, slope, bend = _derivatives(rows, tried, sizes)
+        value += 0.5 * (pull * tried**2).sum()
+        if value > lowest * (1 + 1e-12):
+            step = step / 2
+            continue
+        found, lowest = tried, value
+        step = np.linalg.solve(bend + np.diag(pull), slope + pull * found)
+        if np.abs(step).max() <= tol:
+            return found - step
+
+
 def fit_delay_model(
-    rows: DataFrame, version: str = "delay-logreg-v1", max_iter: int = 1000, tol: float = 1e-12,
-    approx_medians: bool = False,
+    rows: DataFrame, version: str = "delay-logreg-v1", approx_medians: bool = False,
 ) -> tuple[DelayModel, DataFrame]:
     """Fit the classifier on the training part of ``rows``.
 
@@ -143,25 +206,21 @@ def fit_delay_model(
     medians = column_medians(rows, approx=approx_medians)
     split_rows = stratified_split(fill_medians(rows, medians))
     stages, categories = feature_stages(split_rows, medians)
-    train_raw = split_rows.where(F.col("split") == "train")
-    assembled = PipelineModel(stages).transform(train_raw)
-
-    counts = {int(r["is_delayed"]): int(r["n"]) for r in
-              train_raw.groupBy("is_delayed").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n = sum(counts.values())
-    weights = {c: n / (2.0 * k) for c, k in counts.items()}
-    weight_col = F.lit(0.0)
-    for c, w in weights.items():
-        weight_col = F.when(F.col("is_delayed") == c, F.lit(w)).otherwise(weight_col)
-    weighted = assembled.withColumn("_w", weight_col).withColumn("_label", F.col("is_delayed").cast("double"))
-    total_weight = sum(weights[c] * counts[c] for c in counts)
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="_label", weightCol="_w", regParam=1.0 / (C * total_weight),
-        elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
-        family="binomial")
-    lr_model = lr.fit(weighted.cache())
-    weighted.unpersist()
-    pipeline = PipelineModel(stages=[*stages, lr_model])
+    train = split_rows.where(F.col("split") == "train")
+    counts = {r["is_delayed"]: r["count"] for r in train.groupBy("is_delayed").count().collect()}
+    sizes = [len(categories[c]) for c in CATEGORICAL_FEATURES]
+    if len(counts) > 1:
+        weight = F.lit(C * sum(counts.values()) / 2) / F.when(F.col("is_delayed") == 1, counts[1]).otherwise(counts[0])
+        weighted = PipelineModel(stages).transform(train).select("is_delayed", weight.alias("weight"), *INPUTS).cache()
+        found = newton_fit(weighted, sizes)
+        weighted.unpersist()
+    else:
+        found = np.zeros(1 + len(NUMERIC_FEATURES) + sum(sizes))
+        found[0] = CERTAIN if 1 in counts else -CERTAIN
+    values = ", ".join(f"{v!r}D" for v in found.tolist())
+    solved = SQLTransformer(statement=f"SELECT *, array({values}) AS coefficients FROM __THIS__")
+    odds = SQLTransformer(statement=f"SELECT *, {_log_odds(sizes)} AS log_odds FROM __THIS__")
+    pipeline = PipelineModel(stages=[*stages, solved, odds])
     return DelayModel(pipeline, categories, version), split_rows
 
 

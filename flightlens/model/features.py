@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.functions.numbering import number_sorted
 from flightlens.operators.codeshares import PHYSICAL_KEY
 from flightlens.operators.delays import DELAYED_AFTER_MINUTES
 from flightlens.operators.weather import WEATHER_TOLERANCE, attach_nearest_weather
@@ -162,31 +162,53 @@ def split_quotas(class_counts: dict[int, int], share: float = TEST_SHARE) -> tup
     return test_n, quotas
 
 
+def hash_counts(rows: DataFrame, stratum: str, keys: list[str], seed: int) -> pd.DataFrame:
+    """Rows in each ``stratum`` by the top 16 bits of their keys' seeded hash (``part``, in the hash's order)."""
+    part = F.shiftright(F.xxhash64(F.lit(seed), *keys), 48).alias("part")
+    counts = rows.groupBy(F.col(stratum).alias("stratum"), part).agg(F.count(F.lit(1)).alias("n"))
+    return counts.toArrow().to_pandas().sort_values(["stratum", "part"])
+
+
+def lowest_hashes(
+    rows: DataFrame, stratum: str, quotas: dict[int, int], counts: pd.DataFrame, keys: list[str], seed: int,
+) -> Column:
+    """True for the ``quotas`` rows of each stratum whose keys have the lowest seeded hashes.
+
+    ``counts`` (of ``hash_counts``) tell in which of 65,536 parts a stratum's quota is
+    reached, and only that part is sorted to find the last row. The condition compares
+    hashes, so ``rows`` are neither sorted nor shuffled. A second hash orders keys whose first
+    is the same; rows that repeat a key are picked together.
+    """
+    hashes = F.xxhash64(F.lit(seed), *keys), F.xxhash64(F.lit(seed + 1), *keys)
+    picked = F.lit(False)
+    for value, quota in quotas.items():
+        parts = counts[counts["stratum"] == value]
+        if quota:
+            reached = parts["n"].cumsum()
+            at = int(reached.searchsorted(quota))
+            inside = (F.col(stratum) == value) & (F.shiftright(hashes[0], 48) == int(parts["part"].iloc[at]))
+            skip = quota - 1 - int(reached.iloc[at] - parts["n"].iloc[at])
+            first, second = rows.where(inside).select(*hashes).toDF("a", "b").orderBy("a", "b").offset(skip).first()
+            low = (hashes[0] < first) | ((hashes[0] == first) & (hashes[1] <= second))
+            picked = picked | ((F.col(stratum) == value) & low)
+    return picked
+
+
 def stratified_split(rows: DataFrame, share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
     """Add ``split`` ('train' or 'test'): ceil(share n) test rows, class shares kept.
 
-    Rows are ranked within their class by a seeded hash of the physical key (a
-    parallel sort, not one task per class); the first rows of each class up to
-    its quota go to test. The same seed and input give the same split.
+    The rows of each class with the lowest seeded hashes of the physical key go to test,
+    up to its quota. The same seed and input give the same split.
     """
-    counts = {int(r["is_delayed"]): int(r["n"]) for r in
-              rows.groupBy("is_delayed").agg(F.count(F.lit(1)).alias("n")).collect()}
-    test_n, quotas = split_quotas(counts, share)
-    key_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in PHYSICAL_KEY])
-    strata = F.col("is_delayed") if quotas is not None else F.lit(0)
-    ranked = rows.withColumn("_stratum", strata).withColumn("_h", key_hash)
-    order = [F.col("_stratum").asc_nulls_last(), F.col("_h").asc()] + [F.col(c).asc_nulls_first() for c in PHYSICAL_KEY]
-    numbered = number_sorted(ranked, order, name="_pos")
+    counts = hash_counts(rows, "is_delayed", PHYSICAL_KEY, seed)
+    test_n, quotas = split_quotas(counts.groupby("stratum")["n"].sum().to_dict(), share)
     if quotas is None:
-        is_test = F.col("_pos") <= F.lit(test_n)
-    else:
-        # Rank inside a class is the global position minus the rows of earlier classes.
-        offset, is_test = 0, F.lit(False)
-        for c in sorted(quotas):
-            is_test = is_test | ((F.col("_stratum") == c) & (F.col("_pos") - offset <= quotas[c]))
-            offset += counts[c]
-    return numbered.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train"))).drop(
-        "_stratum", "_h", "_pos")
+        whole = counts.groupby("part", as_index=False)["n"].sum().assign(stratum=0)
+        marked = rows.withColumn("_all", F.lit(0))
+        is_test = lowest_hashes(marked, "_all", {0: test_n}, whole, PHYSICAL_KEY, seed)
+        return marked.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("_all")
+    is_test = lowest_hashes(rows, "is_delayed", quotas, counts, PHYSICAL_KEY, seed)
+    return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 def train_statistics(split_rows: DataFrame) -> tuple[dict[str, float], dict[str, float]]:

@@ -58,6 +58,17 @@ def test_stratified_split_sizes_and_reproducibility(spark):
     assert sorted(map(tuple, a.select(key).collect())) == sorted(map(tuple, b.select(key).collect()))
 
 
+def test_lowest_hashes_are_exact(spark):
+    rows = spark.range(5000).select(F.col("id").alias("key"), (F.col("id") % 3).alias("kind"))
+    rows = rows.union(rows.select(F.lit(None).cast("long"), F.lit(7).cast("long")))
+    picked = feat.lowest_hashes(rows, "kind", {0: 1, 1: 700, 2: 1666, 7: 0}, feat.hash_counts(rows, "kind", ["key"], 5), ["key"], 5)
+    found = {r.key for r in rows.where(picked).collect()}
+    by_hash = [r for r in rows.orderBy(F.xxhash64(F.lit(5), "key")).collect()]
+    assert found == {r.key for k, n in ((0, 1), (1, 700), (2, 1666)) for r in [r for r in by_hash if r.kind == k][:n]}
+    plan = rows.where(picked)._jdf.queryExecution().toString()
+    assert "Sort" not in plan and "Exchange" not in plan
+
+
 def test_unseen_category_is_all_zeros(spark):
     rows = spark.createDataFrame(
         [("DOH", "train"), ("LHR", "train"), (None, "train"), ("CDG", "test")], "origin string, split string")
@@ -83,18 +94,16 @@ def _numpy_fit(x, y, w, c=1.0, iters=50):
 def test_fit_matches_numpy_solution_of_the_objective(spark):
     rows = _rows(spark)
     model, split_rows = clf.fit_delay_model(rows)
-    prep = PipelineModel(stages=model.pipeline.stages[:-1])
+    prep = PipelineModel(stages=model.pipeline.stages[:-2])
     train = prep.transform(split_rows.where(F.col("split") == "train")).select("features", "is_delayed").collect()
     x = np.array([r["features"].toArray() for r in train])
     y = np.array([float(r["is_delayed"]) for r in train])
     n, n1 = len(y), y.sum()
     w = np.where(y == 1, n / (2 * n1), n / (2 * (n - n1)))
     b, b0 = _numpy_fit(x, y, w)
-    got = np.array(model.logistic.coefficients.toArray())
-    assert np.allclose(got, b, rtol=1e-4, atol=1e-6)
-    assert abs(model.logistic.intercept - b0) <= 1e-4 * max(1.0, abs(b0))
-    names = [r["feature"] for r in model.coefficients(spark).collect()]
-    assert names[:2] == ["z_scheduled_hour", "z_day_of_week"] and names[-1] == "intercept"
+    names, got = zip(*model.coefficients(spark).collect(), strict=True)
+    assert np.allclose(got, [*b, b0], rtol=1e-8, atol=1e-10)
+    assert names[:2] == ("z_scheduled_hour", "z_day_of_week") and names[-1] == "intercept"
     assert "origin=<null>" in names
 
 
