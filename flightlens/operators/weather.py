@@ -1,18 +1,18 @@
 """As-of join of physical flights to weather readings at their origin.
 
-Spark has no range-join strategy, so the time condition is turned into an
-equi-join: readings are bucketed by time with buckets as wide as the tolerance,
-each flight probes the buckets its window can touch, and the exact window is a
-residual filter. The airport-and-bucket key spreads the hub's large share of
-rows over many tasks, and the number of candidates per flight stays bounded by
-the readings of three buckets at one airport, however long the history.
+Spark has no as-of join, so flights and readings of an airport are merged into one
+time line, cut into buckets as wide as the tolerance. Within a bucket a window gives
+each flight the last reading before it and the first one after it. The last reading of
+a bucket is carried over to the next one, and the first to the one before, so no flight
+misses a reading beyond the edge. Flights are shuffled once. The airport-and-bucket key
+spreads the hub's large share of rows over many tasks, however long the history.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.operators.codeshares import PHYSICAL_KEY
@@ -36,48 +36,46 @@ def attach_nearest_weather(
     tolerance either side (inclusive), ties to the earlier reading, then the
     lower id. ``backward``: the latest reading at or before the time and no
     more than the tolerance before it, ties to the lower id. No candidate, a
-    NULL airport or a NULL time gives NULLs; the flight is always kept.
-
-    The rows of ``flights`` must be distinct: the pick is grouped on all of
-    its columns.
+    NULL airport or a NULL time gives NULLs; every row of ``flights`` is kept,
+    repeated ones too. Readings without an id, airport or time are left out.
     """
     if direction not in ("nearest", "backward"):
         raise ValueError("direction must be 'nearest' or 'backward'")
     width = int(tolerance.total_seconds() * 1_000_000)
     if width <= 0:
         raise ValueError("tolerance must be positive")
-    left_cols = flights.columns
-    t_us = F.unix_micros(F.col(time_col))
-    bucket = F.floor(t_us / F.lit(width)).cast("long")
-    probes = F.array(bucket - 1, bucket, bucket + 1) if direction == "nearest" else F.array(bucket - 1, bucket)
+    at, place = F.unix_micros(F.col(time_col)), F.col(airport_col)
     # Flights that can match nothing get scattered buckets, so that they don't all meet in one task.
-    scattered = F.array(-1 - F.pmod(F.xxhash64(*left_cols), F.lit(1024)))
-    usable = F.col(airport_col).isNotNull() & F.col(time_col).isNotNull()
-    probing = flights.withColumn("_t", t_us).withColumn(
-        "_bucket", F.explode(F.when(usable, probes).otherwise(scattered)))
-    readings = weather.where(F.col("airport_code").isNotNull() & F.col("recorded_at").isNotNull()).select(
-        F.col("airport_code").alias("_airport"),
-        F.unix_micros(F.col("recorded_at")).alias("_r"),
-        F.floor(F.unix_micros(F.col("recorded_at")) / F.lit(width)).cast("long").alias("_rbucket"),
-        F.struct(F.col("id").alias("weather_id"), *[F.col(c) for c in values]).alias("_reading"),
-        F.col("id").alias("_rid"),
-    )
-    gap = F.col("_r") - F.col("_t")
+    scattered = -1 - F.pmod(F.xxhash64(*flights.columns), F.lit(1024))
+    bucket = F.when(place.isNotNull() & at.isNotNull(), F.floor(at / F.lit(width))).otherwise(scattered)
+    probing = flights.select(place.alias("airport"), bucket.alias("bucket"), at.alias("at"), F.struct("*").alias("flight"))
+
+    # Of readings at the same time the lower id wins, seen from either side.
+    taken = F.unix_micros(F.col("recorded_at"))
+    found = F.struct(F.col("id").alias("weather_id"), *values)
+    readings = weather.dropna(subset=["id", "airport_code", "recorded_at"]).select(
+        F.col("airport_code").alias("airport"), F.floor(taken / F.lit(width)).alias("bucket"), taken.alias("at"),
+        F.struct(taken.alias("at"), (-F.col("id")).alias("order"), found.alias("found")).alias("earlier"),
+        F.struct(taken.alias("at"), F.col("id").alias("order"), found.alias("found")).alias("later"))
+    ends = readings.groupBy("airport", "bucket").agg(F.max("earlier").alias("earlier"), F.min("later").alias("later"))
+    carried = ends.select("airport", (F.col("bucket") + 1).alias("bucket"), F.col("earlier.at").alias("at"), "earlier")
+    line = probing.unionByName(readings, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+    if direction == "nearest":
+        back = ends.select("airport", (F.col("bucket") - 1).alias("bucket"), F.col("later.at").alias("at"), "later")
+        line = line.unionByName(back, allowMissingColumns=True)
+
+    # Ranges by time take in readings at the flight's own time.
+    so_far = Window.partitionBy("airport", "bucket").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    line = line.withColumn("before", F.max("earlier").over(so_far.orderBy("at")))
+    before = F.when(F.col("at") - F.col("before.at") <= width, F.col("before"))
+    pick = before["found"]
     if direction == "nearest":
-        window = F.abs(gap) <= F.lit(width)
-        rank = F.struct(F.abs(gap).alias("g"), F.col("_r").alias("r"), F.col("_rid").alias("i"))
-    else:
-        window = (gap <= 0) & (gap >= -F.lit(width))
-        rank = F.struct((-F.col("_r")).alias("r"), F.col("_rid").alias("i"))
-    cond = (
-        (probing[airport_col] == readings["_airport"])
-        & (probing["_bucket"] == readings["_rbucket"])
-        & window
-    )
-    joined = probing.join(readings, cond, "left")
-    picked = joined.groupBy(*left_cols).agg(
-        F.min_by(F.col("_reading"), F.when(F.col("_rid").isNotNull(), rank)).alias("_w"))
-    return picked.select(*left_cols, "_w.weather_id", *[F.col(f"_w.{c}").alias(c) for c in values])
+        line = line.withColumn("after", F.min("later").over(so_far.orderBy(F.desc("at"))))
+        after = F.when(F.col("after.at") - F.col("at") <= width, F.col("after"))
+        closer = after["at"] - F.col("at") < F.col("at") - before["at"]
+        pick = F.when(closer | before.isNull(), after["found"]).otherwise(before["found"])
+    picked = line.where(F.col("flight").isNotNull()).select("flight", pick.alias("reading"))
+    return picked.select("flight.*", "reading.*")
 
 
 def nearest_weather(

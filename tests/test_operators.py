@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from flightlens.model import features as feat
@@ -121,6 +123,30 @@ def test_nearest_weather_tie_goes_to_earlier_reading(spark):
     assert back == {"DOH": 11.0, "LHR": None, "CDG": None}
 
 
+@pytest.mark.parametrize("direction", ["nearest", "backward"])
+def test_weather_of_every_flight_equals_brute_force(spark, direction):
+    pick = random.Random(3)
+    # Quarter hours on a few days give many ties and readings on the edges of the window.
+    moment = lambda: None if pick.random() < 0.05 else T0 + timedelta(minutes=15 * pick.randrange(300))
+    place = lambda: pick.choice(["DOH", "DOH", "LHR", "CDG", None])
+    readings = [(i, place(), moment(), float(i)) for i in range(150)] + [(None, "DOH", T0, -1.0)]
+    flights = [(place(), moment(), "own") for _ in range(300)] * 2
+    fl = spark.createDataFrame(flights, "origin string, scheduled_departure timestamp, earlier string")
+    wx = spark.createDataFrame(readings, "id long, airport_code string, recorded_at timestamp, temperature_c double")
+    got = weather.attach_nearest_weather(fl, wx, direction=direction, values=["temperature_c"])
+
+    def expected(origin, at):
+        near = [(abs(at - r), r, i) for i, code, r, _ in readings
+                if at and r and i is not None and origin and code == origin and abs(at - r) <= timedelta(hours=3)
+                and (direction == "nearest" or r <= at)]
+        return min(near)[2] if near else None
+
+    key = lambda r: tuple((v is not None, v) for v in r)
+    assert sorted((tuple(r) for r in got.drop("temperature_c").collect()), key=key) == sorted(
+        ((o, t, e, expected(o, t)) for o, t, e in flights), key=key)
+    assert got.where("weather_id <> temperature_c").isEmpty()
+
+
 def test_turnaround_window_is_inclusive_and_codeshares_multiply(spark):
     arr = datetime(2026, 3, 2, 10, 0)
     items = [{"flight_number": "IN1", "aircraft_icao24": "ABC123", "origin": "LHR", "destination": "DOH",
