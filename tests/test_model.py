@@ -107,6 +107,13 @@ def test_fit_matches_numpy_solution_of_the_objective(spark):
     assert "origin=<null>" in names
 
 
+def test_one_class_is_always_predicted(spark):
+    for late in (0, 1):
+        rows = _rows(spark, 40).withColumn("is_delayed", F.lit(late))
+        model, _ = clf.fit_delay_model(rows)
+        assert [r[0] for r in model.transform(rows).select("predicted_class").distinct().collect()] == [late]
+
+
 def test_round_trip_scores_identically(spark, tmp_path):
     rows = _rows(spark)
     model, _ = clf.fit_delay_model(rows)
