@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -237,7 +237,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         if batches:
             at = edges.parts.index(batches[0].column("part")[0].as_py())
             rows = _Sorted(pa.Table.from_batches(batches), at, edges).join()
-            while some := [row for row, _ in zip(rows, range(10_000), strict=False)]:
+            while some := list(islice(rows, 10_000)):
                 yield _batch(some, _ARROW)
 
     found = ordered.mapInArrow(build, _SCHEMA).checkpoint()

@@ -71,3 +71,9 @@ def test_nulls_repeated_rows_and_order(spark):
 
 def test_without_conversations(spark):
     assert prefix_trie.prefix_trie(frame(spark, [])).count() == 0
+
+
+def test_more_nodes_than_fit_one_batch(spark):
+    turns = [(1, turn, "user", str(turn)) for turn in range(25_000)]
+    found = prefix_trie.prefix_trie(frame(spark, turns)).select("depth").collect()
+    assert sorted(row.depth for row in found) == list(range(25_001))
