@@ -29,6 +29,8 @@ ISO_PATTERN = (
 )
 # The date and clock part of text of that shape, to the microsecond.
 ISO_CLOCK = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9:]+(?:[.,][0-9]{1,6})?)?)"
+# The usual form: a full clock to the second, at a fixed place.
+FULL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
 UNSEPARATED = r"^[0-9]{8}(?:[T ]|$)|^[0-9-]+[T ][0-9]{4}"
 
 # Zone names in use that the JVM knows differently or not at all.
@@ -64,14 +66,15 @@ def local_clock(text: Column) -> Column:
 
     Any offset or ``Z`` after the clock is ignored; a date alone is midnight;
     NULL, empty and malformed text (``junk``, ``2026``, impossible dates) is
-    NULL. One shape check and one extraction per value.
+    NULL. Text of the usual form needs one shape check and no extraction.
     """
     dated = F.regexp_replace(text, r"^([0-9]{4})([0-9]{2})([0-9]{2})(?=[T ]|$)", "$1-$2-$3")
     timed = F.regexp_replace(dated, r"^(.{10}[T ][0-9]{2})([0-9]{2})", "$1:$2")
     separated = F.regexp_replace(timed, r"^(.{10}[T ][0-9]{2}:[0-9]{2})([0-9]{2})", "$1:$2")
     iso = F.when(text.rlike(UNSEPARATED), separated).otherwise(text)
     clock = F.translate(F.regexp_extract(iso, ISO_CLOCK, 1), "T,", " .")
-    return F.when(iso.rlike(ISO_PATTERN), clock.try_cast("timestamp_ntz"))
+    usual = F.substring(text, 1, 19).try_cast("timestamp_ntz")
+    return F.when(text.rlike(FULL_CLOCK), usual).when(iso.rlike(ISO_PATTERN), clock.try_cast("timestamp_ntz"))
 
 
 def zone_offset_seconds(zone: Column) -> Column:

@@ -114,8 +114,13 @@ def _stage_zone(df: DataFrame, zone: str, prefix: str, zone_names: list[str]) ->
     )
 
 
+def _stage_clocks(df: DataFrame, *texts: str) -> DataFrame:
+    """Read each time text once into ``_<text>``, as its conversion names the clock several times."""
+    return df.withColumns({f"_{text}": local_clock(F.col(text)) for text in texts})
+
+
 def _utc(text: str, prefix: str) -> Column:
-    return local_to_utc(local_clock(F.col(text)), F.col(f"{prefix}_iana"), F.col(f"{prefix}_offset"))
+    return local_to_utc(F.col(f"_{text}"), F.col(f"{prefix}_iana"), F.col(f"{prefix}_offset"))
 
 
 def localize_timestamps(records: DataFrame, zone_names: list[str]) -> DataFrame:
@@ -129,7 +134,7 @@ def localize_timestamps(records: DataFrame, zone_names: list[str]) -> DataFrame:
                      F.col("arr_scheduled").alias("scheduled"), F.col("arr_actual").alias("actual")),
         )).alias("e"),
     ).select("poll_id", "position", "e.*")
-    staged = _stage_zone(endpoints, "timezone", "_z", zone_names)
+    staged = _stage_clocks(_stage_zone(endpoints, "timezone", "_z", zone_names), "scheduled", "actual")
     return staged.select(
         "poll_id", "position", "endpoint", "timezone", F.col("_z_ok").alias("zone_resolved"),
         _utc("scheduled", "_z").alias("scheduled_utc"),
@@ -154,6 +159,7 @@ def normalize_flight_records(records: DataFrame, zone_names: list[str], keep: tu
         .otherwise(F.lit("UNKNOWN"))
     )
     staged = _stage_zone(_stage_zone(records, "dep_timezone", "_dep", zone_names), "arr_timezone", "_arr", zone_names)
+    staged = _stage_clocks(staged, "dep_scheduled", "dep_actual", "arr_scheduled", "arr_actual")
     rows = staged.select(
         "poll_id", "position", *keep,
         number.alias("flight_number"),
