@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.numbering import number_sorted
+from flightlens.functions.sketch import key_sketch, split_by_sketch
 from flightlens.functions.times import floor_minutes_between, local_clock, local_to_utc, resolve_zone
 
 RECORD_COLUMNS = [
@@ -36,8 +37,14 @@ MAX_LENGTHS = [
 
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
-    """One row per ``poll_id``: a redelivered response repeats its whole row."""
-    return polls.dropDuplicates(["poll_id"])
+    """One row per ``poll_id``: a redelivered response repeats its whole row.
+
+    Responses are large and seldom repeated. So the ids are counted first, and only
+    responses whose id may occur again are sorted and shuffled.
+    """
+    repeated = polls.groupBy("poll_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    possible, single = split_by_sketch(polls, key_sketch(repeated, ["poll_id"]), ["poll_id"])
+    return single.unionByName(possible.dropDuplicates(["poll_id"]))
 
 
 def read_flight_feed(polls: DataFrame) -> DataFrame:

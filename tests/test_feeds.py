@@ -130,3 +130,11 @@ def test_offsets_of_a_day_or_more_are_unresolved(spark, zone):
     _, offset, ok = resolve_zone(F.col("zone"), known_zone_names(spark))
     row = df.select(offset.alias("o"), ok.alias("ok")).first()
     assert row["o"] is None and row["ok"] is False
+
+
+def test_only_repeated_responses_are_shuffled(spark):
+    # Made-up ids in 5 partitions of 20; the last response is the first one delivered again.
+    ids = spark.range(0, 100, 1, 5).select(F.when(F.col("id") == 99, 0).otherwise(F.col("id")).alias("poll_id"))
+    found = fd.distinct_polls(ids).select("poll_id", F.spark_partition_id().alias("part")).collect()
+    assert sorted(row.poll_id for row in found) == list(range(99))
+    assert all(row.part == row.poll_id // 20 for row in found if row.poll_id)
