@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.functions.sketch import key_sketch, split_by_sketch
 from flightlens.llm import decontaminate, exact_dedup, language, near_dedup, packing
-from flightlens.session import scratch_path
+from flightlens.session import checkpoint_dir, scratch_path
 
 #: A document goes if less than this share of its character n-grams is in use in its language.
 LEAST_LANGUAGE_SCORE = 0.3
@@ -20,6 +21,14 @@ LEAST_LANGUAGE_SCORE = 0.3
 NEAR_COPY = 0.8
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in ``dropped``; only texts that may be dropped are shuffled."""
+    checkpoint_dir(docs.sparkSession)
+    dropped = dropped.select("doc_id").checkpoint()
+    possible, others = split_by_sketch(docs, key_sketch(dropped, ["doc_id"]), ["doc_id"])
+    return others.unionByName(possible.join(dropped, "doc_id", "left_anti").select(docs.columns))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fill in missing languages; drop documents without letters or in no known language."""
     # Packed in one column, the documents' own columns can't clash with those found.
@@ -31,20 +40,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    dropped = exact_dedup.exact_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, exact_dedup.exact_duplicates(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of similar texts."""
-    dropped = near_dedup.near_duplicates(docs, NEAR_COPY).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, near_dedup.near_duplicates(docs, NEAR_COPY).where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = decontaminate.contained_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, leaks)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.functions.sketch import key_sketch, split_by_sketch
 from flightlens.llm.graph import connected_components
 from flightlens.llm.shingles import mix, shingle_rows
 from flightlens.session import checkpoint_dir
@@ -123,23 +124,41 @@ def _links_of_group(threshold: float):
     return links
 
 
+def shared_keys(distinct: DataFrame) -> DataFrame:
+    """``doc_id`` and ``key`` of all table keys that several documents have, and few others.
+
+    Documents that share a key share both its parts. There are far fewer parts than keys,
+    so keys are made only from parts that several documents have.
+    """
+    parts = distinct.select(
+        "doc_id", F.size("left").alias("half"), F.posexplode(F.concat("left", "right")).alias("place", "part")
+    )
+    shared = parts.groupBy("part").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    side = lambda where: F.collect_list(F.when(F.expr(where), F.col("part")))
+    halves = parts.join(shared, "part").groupBy("doc_id").agg(
+        side("place < half").alias("left"), side("place >= half").alias("right")
+    )
+    pair = F.transform("left", lambda a: F.transform("right", lambda b: a.bitwiseXOR(b)))
+    return halves.select("doc_id", F.explode(F.flatten(pair)).alias("key"))
+
+
 def similar_links(docs: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
     """Links ``a``, ``b`` that connect all documents of ``distinct`` whose sets are similar enough.
 
     Documents that share a table key, directly or through others, form a family.
-    Within it all full sets are compared, in blocks that spread over tasks.
+    Within it all full sets are compared, in blocks that spread over tasks. Only texts
+    that may be in a family are shuffled.
     """
-    pair = F.transform("left", lambda a: F.transform("right", lambda b: a.bitwiseXOR(b)))
-    keys = distinct.select("doc_id", F.explode(F.flatten(pair)).alias("key"))
+    keys = shared_keys(distinct)
     ends = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
     shared = keys.groupBy("key").agg(*ends).where("first < last")
     candidates = keys.join(shared, "key").where("doc_id > first").selectExpr("doc_id AS a", "first AS b")
     members = connected_components(candidates)
     blocks = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = members.join(blocks, "component").selectExpr("id AS doc_id", "component AS family", "blocks")
+    possible, _ = split_by_sketch(docs.select("doc_id", "text"), key_sketch(members, ["doc_id"]), ["doc_id"])
     sets = (
-        docs.select("doc_id", "text")
-        .join(members, "doc_id")
+        possible.join(members, "doc_id")
         .mapInArrow(_shingle_sets, "doc_id long, family long, blocks int, shingles array<long>")
     )
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")

@@ -52,6 +52,13 @@ def test_repeated_and_missing_ids(documents):
         (0, 0, True), (4, 4, True), (4, 4, True), (9, 4, False)]
 
 
+def test_keys_are_made_of_shared_parts_only(spark):
+    rows = [(1, [10, 20], [3, 4]), (2, [10, 21], [3, 5]), (3, [30, 31], [6, 7]), (4, [32, 33], [6, 8])]
+    distinct = spark.createDataFrame(rows, "doc_id long, left array<long>, right array<long>")
+    # 3 and 4 have a right part in common, but no left one.
+    assert sorted(near_dedup.shared_keys(distinct).collect()) == [(1, 10 ^ 3), (2, 10 ^ 3)]
+
+
 def test_shared_sizes():
     sets = [np.array([1, 2, 3]), np.array([2, 3, 9]), np.array([7]), np.array([], np.int64)]
     assert near_dedup.shared_sizes(sets)[0].tolist()[1:] == [2, 0, 0]

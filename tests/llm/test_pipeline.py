@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from flightlens.llm.near_dedup import MISSED, ROWS, collection_size
 from tests.llm.conftest import prose
@@ -31,6 +33,12 @@ def test_near_copies_share_four_fifths_of_their_shingles(documents):
     assert 2 * (1 - corpus_pipeline.NEAR_COPY**ROWS) ** collection_size(corpus_pipeline.NEAR_COPY) <= MISSED
 
 
+def test_only_dropped_documents_are_shuffled(spark):
+    docs = spark.range(0, 100, 1, 5).withColumnRenamed("id", "doc_id")
+    left = corpus_pipeline.without(docs, docs.where("doc_id % 10 = 3")).select("doc_id", F.spark_partition_id().alias("part"))
+    assert sorted(left.collect()) == [(i, i // 20) for i in range(100) if i % 10 != 3]
+
+
 def test_stages_keep_the_columns(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     docs = docs.selectExpr("*", "'own' AS score", "1 AS lang_pred", "2 AS kept")
