@@ -54,15 +54,25 @@ def read_flight_feed(polls: DataFrame) -> DataFrame:
     nothing; a field inside a NULL block is NULL.
     """
     good = distinct_polls(polls.where(F.col("error").isNull()))
-    exploded = good.select(
-        "poll_id", "airport_code", "direction", "polled_at", "landed_at",
-        F.col("pagination.offset").alias("page_offset"),
-        F.posexplode("data").alias("position", "r"),
-    )
+    return _records(good.select("*", F.posexplode("data").alias("position", "r")))
+
+
+def read_responses(polls: DataFrame) -> DataFrame:
+    """The records of ``read_flight_feed`` and, in the same pass, the failed responses.
+
+    ``polls`` must be distinct. A failed response is a row with its ``error`` and no ``position``.
+    """
+    data = F.when(F.col("error").isNull(), F.col("data"))
+    exploded = polls.select("*", F.posexplode_outer(data).alias("position", "r"))
+    return _records(exploded.where(F.col("position").isNotNull() | F.col("error").isNotNull()), "error")
+
+
+def _records(exploded: DataFrame, *keep: str) -> DataFrame:
+    """Flat columns of the record ``r`` in each row, beside its response's own."""
     r = lambda path: F.col(f"r.{path}")
     return exploded.select(
         "poll_id", F.col("position").cast("int"), "airport_code", "direction", "polled_at", "landed_at",
-        F.col("page_offset").cast("int"),
+        F.col("pagination.offset").cast("int").alias("page_offset"),
         r("flight_status").alias("flight_status"),
         r("departure.iata").alias("dep_iata"), r("departure.timezone").alias("dep_timezone"),
         r("departure.scheduled").alias("dep_scheduled"), r("departure.actual").alias("dep_actual"),
@@ -71,13 +81,16 @@ def read_flight_feed(polls: DataFrame) -> DataFrame:
         r("flight.iata").alias("flight_iata"), r("flight.icao").alias("flight_icao"),
         r("airline.name").alias("airline_name"),
         r("aircraft.registration").alias("aircraft_registration"),
-        r("aircraft.icao24").alias("aircraft_icao24"),
+        r("aircraft.icao24").alias("aircraft_icao24"), *keep,
     )
 
 
 def flight_poll_errors(polls: DataFrame) -> DataFrame:
     """Failed flight responses, once each, with the error as given."""
-    failed = distinct_polls(polls.where(F.col("error").isNotNull()))
+    return describe_errors(distinct_polls(polls.where(F.col("error").isNotNull())))
+
+
+def describe_errors(failed: DataFrame) -> DataFrame:
     return failed.select(
         "poll_id", "airport_code", "direction", "polled_at",
         F.col("error.code").alias("error_code"), F.col("error.message").alias("error_message"))
@@ -107,46 +120,35 @@ def combine_feeds(records: DataFrame, tracked: DataFrame) -> DataFrame:
                            "arrival_order")
 
 
-def _stage_zone(df: DataFrame, zone: str, prefix: str, zone_names: list[str]) -> DataFrame:
-    """Resolve a zone column once into ``<prefix>_iana``, ``<prefix>_offset`` and ``<prefix>_ok``.
+def _endpoints(zone_names: list[str]) -> Column:
+    """The departure and arrival of a raw record, their times as UTC instants.
 
-    Staging keeps the screening expression out of every time conversion that
-    uses it, which keeps generated code small.
+    One function converts both. Written out for every time, the conversions make a
+    method so long that the JVM never compiles it and interprets it for each record.
     """
-    iana, offset, resolved = resolve_zone(F.col(zone), zone_names)
-    return (
-        df.withColumn(f"{prefix}_iana", iana)
-        .withColumn(f"{prefix}_offset", offset)
-        .withColumn(f"{prefix}_ok", resolved)
-    )
-
+    def end(name: str, prefix: str) -> Column:
+        texts = [F.col(f"{prefix}_{c}").alias(c) for c in ("timezone", "scheduled", "actual")]
+        return F.struct(F.lit(name).alias("endpoint"), *texts)
 
-def _stage_clocks(df: DataFrame, *texts: str) -> DataFrame:
-    """Read each time text once into ``_<text>``, as its conversion names the clock several times."""
-    return df.withColumns({f"_{text}": local_clock(F.col(text)) for text in texts})
+    def read(e: Column) -> Column:
+        iana, offset, _ = resolve_zone(e["timezone"], zone_names)
+        clocks = [local_clock(e[c]).alias(c) for c in ("scheduled", "actual")]
+        return F.struct(e["endpoint"].alias("endpoint"), e["timezone"].alias("timezone"), iana.alias("iana"),
+                        offset.alias("offset"), *clocks)
 
+    def convert(e: Column) -> Column:
+        times = [local_to_utc(e[c], e["iana"], e["offset"]).alias(f"{c}_utc") for c in ("scheduled", "actual")]
+        resolved = e["iana"].isNotNull() | e["offset"].isNotNull()
+        return F.struct(e["endpoint"].alias("endpoint"), e["timezone"].alias("timezone"),
+                        resolved.alias("zone_resolved"), *times)
 
-def _utc(text: str, prefix: str) -> Column:
-    return local_to_utc(F.col(f"_{text}"), F.col(f"{prefix}_iana"), F.col(f"{prefix}_offset"))
+    return F.transform(F.transform(F.array(end("departure", "dep"), end("arrival", "arr")), read), convert)
 
 
 def localize_timestamps(records: DataFrame, zone_names: list[str]) -> DataFrame:
     """Each record's two endpoints with their times as UTC instants and whether the zone resolved."""
-    endpoints = records.select(
-        "poll_id", "position",
-        F.explode(F.array(
-            F.struct(F.lit("departure").alias("endpoint"), F.col("dep_timezone").alias("timezone"),
-                     F.col("dep_scheduled").alias("scheduled"), F.col("dep_actual").alias("actual")),
-            F.struct(F.lit("arrival").alias("endpoint"), F.col("arr_timezone").alias("timezone"),
-                     F.col("arr_scheduled").alias("scheduled"), F.col("arr_actual").alias("actual")),
-        )).alias("e"),
-    ).select("poll_id", "position", "e.*")
-    staged = _stage_clocks(_stage_zone(endpoints, "timezone", "_z", zone_names), "scheduled", "actual")
-    return staged.select(
-        "poll_id", "position", "endpoint", "timezone", F.col("_z_ok").alias("zone_resolved"),
-        _utc("scheduled", "_z").alias("scheduled_utc"),
-        _utc("actual", "_z").alias("actual_utc"),
-    )
+    return records.select("poll_id", "position", F.explode(_endpoints(zone_names)).alias("e")).select(
+        "poll_id", "position", "e.*")
 
 
 def _missing(c: Column) -> Column:
@@ -165,21 +167,21 @@ def normalize_flight_records(records: DataFrame, zone_names: list[str], keep: tu
         .when(~_missing(F.col("flight_icao")), F.col("flight_icao"))
         .otherwise(F.lit("UNKNOWN"))
     )
-    staged = _stage_zone(_stage_zone(records, "dep_timezone", "_dep", zone_names), "arr_timezone", "_arr", zone_names)
-    staged = _stage_clocks(staged, "dep_scheduled", "dep_actual", "arr_scheduled", "arr_actual")
-    rows = staged.select(
+    located = records.withColumn("_ends", _endpoints(zone_names))
+    departure, arrival = F.get("_ends", F.lit(0)), F.get("_ends", F.lit(1))
+    rows = located.select(
         "poll_id", "position", *keep,
         number.alias("flight_number"),
         F.col("airline_name").alias("airline"),
         F.col("dep_iata").alias("origin"),
         F.col("arr_iata").alias("destination"),
-        _utc("dep_scheduled", "_dep").alias("scheduled_departure"),
-        _utc("dep_actual", "_dep").alias("actual_departure"),
-        _utc("arr_scheduled", "_arr").alias("scheduled_arrival"),
-        _utc("arr_actual", "_arr").alias("actual_arrival"),
+        departure["scheduled_utc"].alias("scheduled_departure"),
+        departure["actual_utc"].alias("actual_departure"),
+        arrival["scheduled_utc"].alias("scheduled_arrival"),
+        arrival["actual_utc"].alias("actual_arrival"),
         "aircraft_registration", "aircraft_icao24",
         F.col("flight_status").alias("status"),
-        (~F.col("_dep_ok") | ~F.col("_arr_ok")).alias("zone_unresolved"),
+        (~departure["zone_resolved"] | ~arrival["zone_resolved"]).alias("zone_unresolved"),
     )
     return rows.withColumn(
         "delay_minutes", floor_minutes_between(F.col("scheduled_departure"), F.col("actual_departure"))

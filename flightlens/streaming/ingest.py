@@ -56,7 +56,7 @@ def start_flight_stream(
     zone_names, made = known_zone_names(spark), set()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_flight_polls(batch.sparkSession, tables, batch, batch_id, zone_names, hub, made)
+        apply_flight_polls(batch.sparkSession, tables, batch, batch_id, zone_names, hub, made, distinct=True)
 
     return _start(spark, landing, FLIGHT_POLLS_SCHEMA, apply, checkpoint, max_files_per_trigger, available_now,
                   processing_time)

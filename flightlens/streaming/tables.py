@@ -24,7 +24,7 @@ from flightlens.session import HUB, ensure_utc
 from flightlens.sources import feeds as fd
 from flightlens.sources import upkeep as up
 from flightlens.sources.tables import (
-    AIRPORT_COLUMNS, AIRPORTS_SCHEMA, FLIGHT_COLUMNS, FLIGHT_POLLS_SCHEMA, FLIGHTS_SCHEMA, WEATHER_POLLS_SCHEMA,
+    AIRPORT_COLUMNS, AIRPORTS_SCHEMA, FLIGHT_COLUMNS, FLIGHTS_SCHEMA, WEATHER_POLLS_SCHEMA,
     WEATHER_SCHEMA, find_paths, load_table, remove_folder,
 )
 
@@ -137,13 +137,20 @@ class StoredTables:
         return self.create(spark, flights, airports, weather)
 
 
+#: What the merge needs of a record's response.
+_OF_POLL = ("landed_at", "polled_at", "page_offset")
+
+
+def _checked(records: DataFrame, folder: str, zone_names: list[str], *keep: str) -> DataFrame:
+    """Normalize and check raw records once, store them in ``folder`` and read them back."""
+    checked = fd.with_validation(fd.normalize_flight_records(records, zone_names, keep=(*_OF_POLL, *keep)))
+    checked.write.mode("overwrite").parquet(folder)
+    return records.sparkSession.read.schema(checked.schema).parquet(folder)
+
+
 def write_records(polls: DataFrame, folder: str, zone_names: list[str]) -> DataFrame:
     """Normalize and check every record of the polls once, store them in ``folder`` and read them back."""
-    records = fd.read_flight_feed(polls)
-    normalized = fd.normalize_flight_records(records, zone_names, keep=("landed_at", "polled_at", "page_offset"))
-    checked = fd.with_validation(normalized)
-    checked.write.mode("overwrite").parquet(folder)
-    return polls.sparkSession.read.schema(checked.schema).parquet(folder)
+    return _checked(fd.read_flight_feed(polls), folder, zone_names)
 
 
 def _landed(polls: DataFrame, schema: T.StructType, folder: str) -> DataFrame:
@@ -154,24 +161,28 @@ def _landed(polls: DataFrame, schema: T.StructType, folder: str) -> DataFrame:
 
 def apply_flight_polls(
     spark: SparkSession, tables: StoredTables, polls: DataFrame, batch_id: int, zone_names: list[str],
-    hub: str = HUB, made: set[str] | None = None,
+    hub: str = HUB, made: set[str] | None = None, distinct: bool = False,
 ) -> None:
     """Apply one batch of flight poll responses to the stored tables, exactly once.
 
-    ``polls`` must not repeat polls of earlier batches. A batch that is in the current
-    snapshot already is skipped. ``made`` collects the folders this run wrote; those that
+    ``polls`` must not repeat polls of earlier batches; ``distinct`` says that they do not
+    repeat each other either. They are read once, as that updates the state of their stream.
+    A batch that is in the current snapshot already is skipped. ``made`` collects the folders this run wrote; those that
     neither the current snapshot nor the one before names are removed again.
     """
     ensure_utc(spark)
     made = set() if made is None else made
     version, work = f"batch-{batch_id}", f"_work/flights-{batch_id}"
     made.add(work)
-    fresh = _landed(polls, FLIGHT_POLLS_SCHEMA, tables.path(f"{work}/polls"))
+    of_response = ("airport_code", "direction", "error")
+    fresh = polls if distinct else polls.dropDuplicates(["poll_id"])
+    responses = _checked(fd.read_responses(fresh), tables.path(f"{work}/records"), zone_names, *of_response)
     old = tables.snapshot(spark)
     if old.batch_id >= batch_id:
         return
-    fd.flight_poll_errors(fresh).write.mode("overwrite").parquet(tables.path(f"poll_errors/batch_id={batch_id}"))
-    records = write_records(fresh, tables.path(f"{work}/records"), zone_names)
+    fd.describe_errors(responses.where(F.col("error").isNotNull())).write.mode("overwrite").parquet(
+        tables.path(f"poll_errors/batch_id={batch_id}"))
+    records = responses.where(F.col("position").isNotNull()).drop(*of_response)
     records.where(~F.col("valid")).write.mode("overwrite").parquet(tables.path(f"flight_rejects/batch_id={batch_id}"))
     valid = records.where(F.col("valid"))
     airports = f"airports/{version}"

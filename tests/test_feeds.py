@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.times import floor_minutes_between, known_zone_names, local_clock, local_to_utc, resolve_zone
 from flightlens.sources import feeds as fd
-from flightlens.sources.tables import WEATHER_POLLS_SCHEMA
+from flightlens.sources.tables import FLIGHT_POLLS_SCHEMA, WEATHER_POLLS_SCHEMA
 
 CASES = [
     ("2026-07-14T10:00:00+00:00", "Asia/Qatar", datetime(2026, 7, 14, 7, 0), True),
@@ -138,3 +138,13 @@ def test_only_repeated_responses_are_shuffled(spark):
     found = fd.distinct_polls(ids).select("poll_id", F.spark_partition_id().alias("part")).collect()
     assert sorted(row.poll_id for row in found) == list(range(99))
     assert all(row.part == row.poll_id // 20 for row in found if row.poll_id)
+
+
+def test_conversion_of_times_is_short_enough_to_be_compiled(spark):
+    # The JVM interprets methods of more than 8,000 bytes, for every record.
+    zones = known_zone_names(spark)
+    records = fd.read_responses(spark.createDataFrame([], FLIGHT_POLLS_SCHEMA))
+    debug = spark._jvm.org.apache.spark.sql.execution.debug.package
+    for converted in (fd.normalize_flight_records(records, zones), fd.localize_timestamps(records, zones)):
+        parts = debug.codegenStringSeq(converted.where("position >= 0")._jdf.queryExecution().executedPlan())
+        assert all(parts.apply(i)._3().maxMethodCodeSize() <= 8000 for i in range(parts.size()))

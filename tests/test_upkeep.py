@@ -73,6 +73,18 @@ def test_rows_without_departure_time_never_merge_and_replays_change_nothing(spar
     assert tables.flights(spark).count() == 2
 
 
+def test_failed_responses_are_logged_and_add_no_flights(spark, tmp_path):
+    # Made-up poll responses: the failed one has data all the same, the last one has none.
+    failed = _poll(2, 2, [_record("landed")])
+    polls = [_poll(1, 1, [_record("active")]), (*failed[:5], ("429", "too many"), *failed[6:]), _poll(3, 3, [])]
+    tables = _tables(spark, str(tmp_path / "t"))
+    apply_flight_polls(spark, tables, _polls(spark, polls), 0, known_zone_names(spark))
+    assert [(r.status, r.fetched_at.hour) for r in tables.flights(spark).collect()] == [("active", 1)]
+    errors = spark.read.parquet(str(tmp_path / "t/poll_errors")).collect()
+    assert [(r.poll_id, r.error_code, r.error_message) for r in errors] == [(2, "429", "too many")]
+    assert spark.read.parquet(str(tmp_path / "t/flight_rejects")).count() == 0
+
+
 def test_stream_equals_batch(spark, tmp_path):
     polls = [_poll(i, i, [_record(s, a, act, ic)]) for i, (s, a, act, ic) in enumerate([
         ("scheduled", None, None, None), ("active", "Q", "2026-04-10T10:20:00+00:00", "ABC123"),
