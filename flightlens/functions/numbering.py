@@ -8,11 +8,16 @@ partition, and a broadcast of the per-partition offsets (one row per partition).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.session import checkpoint_dir
 
+# About how many rows one task sorts: some 300 MB of short rows.
+ROWS_PER_TASK = 2_000_000
+
 
 def number_small(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number a result of bounded size (a limit, a dimension, a few groups)."""
@@ -22,13 +27,16 @@ def number_small(df: DataFrame, order: list[Column], name: str = "position") ->
 def number_sorted(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number an unbounded result in parallel.
 
-    The sorted frame is checkpointed to the shared checkpoint folder so that the
+    The rows are counted first, as the parts of the sort grow in number with them and
+    not in size. The sorted frame is checkpointed to the shared checkpoint folder so that the
     counting pass and the numbering pass see the same partitions.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(df.count() / ROWS_PER_TASK))
     sorted_df = (
-        df.orderBy(*order)
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
     )
